@@ -15,12 +15,14 @@ from cadence.operators.streams import build_stream
 from cadence.operators.temporal import multi_temporal_analysis, temporal_join
 from cadence.plans.staging import staged
 
-CUSTOMER = F.col("customer")
+
+def _customer():
+    return F.col("customer")
 
 
 def customer_stream(spark: SparkSession, root: str, name: str, revenue: str | None = None) -> DataFrame:
     s = staged(spark, root, name).where(F.col("customer").isNotNull())
-    return build_stream(s, revenue=revenue, person=CUSTOMER)
+    return build_stream(s, revenue=revenue, person=_customer())
 
 
 def signups(spark, root):
@@ -36,7 +38,7 @@ def purchases(spark, root):
 
 
 def _tj(cohort, target, join_type, window=None, cohort_filter="all"):
-    return temporal_join(cohort, target, join_type, window, cohort_filter, person=CUSTOMER)
+    return temporal_join(cohort, target, join_type, window, cohort_filter, person=_customer())
 
 
 def first_purchase_ever(spark: SparkSession, root: str) -> DataFrame:
@@ -106,7 +108,7 @@ def signup_multi_analysis(spark: SparkSession, root: str) -> DataFrame:
         [{"name": "purchase", "target": purchases(spark, root), "join_type": "first_after"},
          {"name": "model_use", "target": model_calls(spark, root), "join_type": "aggregate_after",
           "window": "7 days"}],
-        cohort_filter="first", person=CUSTOMER)
+        cohort_filter="first", person=_customer())
 
 
 def nth_purchase_cohort(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
