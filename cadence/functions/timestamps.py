@@ -49,7 +49,7 @@ def from_unixtimestamp(epochs: Column, fmt: str = "seconds") -> Column:
     """Epoch seconds, milliseconds or microseconds to a UTC ``timestamp_ntz``."""
     if fmt not in _EPOCH_FACTORS:
         raise ValueError(f"unknown epoch format {fmt!r}; use one of {sorted(_EPOCH_FACTORS)}")
-    micros = (epochs.cast("decimal(38,0)") * F.lit(_EPOCH_FACTORS[fmt])).try_cast("bigint")
+    micros = (epochs.cast("decimal(38,6)") * F.lit(_EPOCH_FACTORS[fmt])).try_cast("bigint")
     return F.timestamp_add("MICROSECOND", micros, F.expr(EPOCH_NTZ))
 
 

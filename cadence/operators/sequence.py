@@ -80,16 +80,20 @@ def ordered_sequence(
     added = ([number] if number else []) + list(previous) + list(following) + list(running)
     df = df.drop(*[c for c in added if c in df.columns])
 
-    B, RN, N, OFF = "__sq_b", "__sq_rn", "__sq_n", "__sq_off"
-    base = df.withColumn(B, _bucket(df, order, bucket_width))
+    B, RN, N, OFF, OK = "__sq_b", "__sq_rn", "__sq_n", "__sq_off", "__sq_ok"
     ok = F.col(order).isNotNull()
     for k in keys:
         ok = ok & F.col(k).isNotNull()
-    keyed = base.where(ok)
+    # Rows that cannot be sequenced (NULL key or order) get NULL outputs; they
+    # are spread over negative buckets by a hash so they never pile into one task.
+    spread = F.lit(-1) - F.pmod(F.xxhash64(*[F.col(c) for c in [order, *tiebreak, *keys]]), F.lit(4096))
+    base = df.withColumn(OK, ok)
+    base = base.withColumn(B, F.when(F.col(OK), _bucket(df, order, bucket_width)).otherwise(spread))
+    keyed = base.where(F.col(OK))
     part = keys + [B]
 
     w = Window.partitionBy(*part).orderBy(F.col(order), *[F.col(c) for c in tiebreak])
-    inner = keyed.withColumn(RN, F.row_number().over(w))
+    inner = base.withColumn(RN, F.row_number().over(w))
     for out, src in previous.items():
         inner = inner.withColumn(f"__sq_lag_{out}", F.lag(src).over(w))
     for out, src in following.items():
@@ -123,21 +127,17 @@ def ordered_sequence(
                              *(["__sq_next"] if following else []),
                              *[f"__sq_roff_{o}" for o in running])
 
-    res = inner.join(summary, part, "inner")
+    res = inner.join(summary, part, "left")
+    valid = F.col(OK)
+    outs = []
     if number:
-        res = res.withColumn(number, (F.col(OFF) + F.col(RN)).cast("bigint"))
+        outs.append(F.when(valid, F.col(OFF) + F.col(RN)).cast("bigint").alias(number))
     for out in previous:
-        res = res.withColumn(out, F.when(F.col(RN) == 1, F.col("__sq_prev")[out])
-                             .otherwise(F.col(f"__sq_lag_{out}")))
+        outs.append(F.when(valid, F.when(F.col(RN) == 1, F.col("__sq_prev")[out])
+                           .otherwise(F.col(f"__sq_lag_{out}"))).alias(out))
     for out in following:
-        res = res.withColumn(out, F.when(F.col(RN) == F.col(N), F.col("__sq_next")[out])
-                             .otherwise(F.col(f"__sq_lead_{out}")))
+        outs.append(F.when(valid, F.when(F.col(RN) == F.col(N), F.col("__sq_next")[out])
+                           .otherwise(F.col(f"__sq_lead_{out}"))).alias(out))
     for out in running:
-        res = res.withColumn(out, F.col(f"__sq_roff_{out}") + F.col(f"__sq_run_{out}"))
-
-    out_cols = list(df.columns) + added
-    res = res.select(*[c for c in out_cols])
-    rest = base.where(~ok)
-    dtypes = dict(res.dtypes)
-    rest = rest.select(*df.columns, *[F.lit(None).cast(dtypes[c]).alias(c) for c in added])
-    return res.unionByName(rest)
+        outs.append(F.when(valid, F.col(f"__sq_roff_{out}") + F.col(f"__sq_run_{out}")).alias(out))
+    return res.select(*df.columns, *outs)

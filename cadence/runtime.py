@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,3 +31,14 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of ``job`` under the checkpoint root."""
     rid = run_id or uuid.uuid4().hex[:12]
     return os.path.join(checkpoint_root(spark), "cadence", job, rid)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Cuts long lineage at a job-stage boundary: later stages plan against a
+    short scan, and a lost executor recomputes from the written files rather
+    than from the raw sources.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
