@@ -3,7 +3,9 @@
 Every source becomes rows with ``activity_id``, ``customer``,
 ``anonymous_customer_id``, ``ts`` and ``activity`` plus flat ``feature_*``
 columns.  Staging is 1:1 with its source apart from dropping exact repeated
-deliveries; it joins and aggregates nothing.  Each preset also declares the
+deliveries (``dedupe``; streams de-duplicate by key with state instead); it
+joins and aggregates nothing.  ``keep`` carries extra raw columns through,
+such as arrival times for incremental loads.  Each preset also declares the
 rules its output must satisfy (see ``STAGING_RULES``), which the fused audit
 in ``cadence.operators.audit`` checks in one pass per table.
 """
@@ -26,12 +28,12 @@ SIGNED_UP = "signed_up"
 EVENT_ACTIVITY = {"$pageview": VIEWED_PAGE, "$identify": IDENTIFY}
 
 
-def stage_event_data(raw: DataFrame) -> DataFrame:
+def stage_event_data(raw: DataFrame, dedupe: bool = True, keep: tuple = ()) -> DataFrame:
     """Product analytics events; unmapped event names keep their row with NULL activity."""
     activity = F.lit(None).cast("string")
     for event, name in reversed(list(EVENT_ACTIVITY.items())):
         activity = F.when(F.col("event") == event, F.lit(name)).otherwise(activity)
-    return raw.distinct().select(
+    return (raw.distinct() if dedupe else raw).select(
         F.col("uuid").alias("activity_id"),
         F.col("hash_email").alias("customer"),
         F.col("distinct_id").alias("anonymous_customer_id"),
@@ -39,12 +41,13 @@ def stage_event_data(raw: DataFrame) -> DataFrame:
         activity.alias("activity"),
         F.col("path").alias("feature_path"),
         F.col("session_id").alias("feature_session_id"),
+        *keep,
     )
 
 
-def stage_model_usage(raw: DataFrame) -> DataFrame:
+def stage_model_usage(raw: DataFrame, dedupe: bool = True, keep: tuple = ()) -> DataFrame:
     """Model calls as ``used_model``; source is 'API' only when the flag is true."""
-    return raw.distinct().select(
+    return (raw.distinct() if dedupe else raw).select(
         F.col("uuid").alias("activity_id"),
         F.col("email").alias("customer"),
         F.col("anonymous_customer_id"),
@@ -54,12 +57,13 @@ def stage_model_usage(raw: DataFrame) -> DataFrame:
         F.col("model").alias("feature_model"),
         F.col("completion_tokens").alias("feature_completion_tokens"),
         F.col("prompt_token").alias("feature_prompt_tokens"),
+        *keep,
     )
 
 
-def stage_payment_data(raw: DataFrame) -> DataFrame:
+def stage_payment_data(raw: DataFrame, dedupe: bool = True, keep: tuple = ()) -> DataFrame:
     """Payment webhooks as ``purchased_credits``; every status stays, refunds too."""
-    return raw.distinct().select(
+    return (raw.distinct() if dedupe else raw).select(
         F.col("unique_id").alias("activity_id"),
         F.col("email").alias("customer"),
         F.col("anonymous_customer_id"),
@@ -69,10 +73,11 @@ def stage_payment_data(raw: DataFrame) -> DataFrame:
         F.col("payment_status").alias("feature_payment_status"),
         F.col("total_amount").alias("feature_total_amount"),
         F.col("email").alias("feature_email"),
+        *keep,
     )
 
 
-def stage_signed_up_data(raw: DataFrame) -> DataFrame:
+def stage_signed_up_data(raw: DataFrame, dedupe: bool = True, keep: tuple = ()) -> DataFrame:
     """Sign-ups as ``signed_up``.  The device id is always NULL: sign-ups are
     not used as identity events, whatever the source column holds."""
     return raw.select(
@@ -82,6 +87,7 @@ def stage_signed_up_data(raw: DataFrame) -> DataFrame:
         F.lit(SIGNED_UP).alias("activity"),
         parse_iso_local(F.col("signedup_at")).alias("ts"),
         F.col("hash_email").alias("feature_email"),
+        *keep,
     )
 
 
