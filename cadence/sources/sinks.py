@@ -52,6 +52,12 @@ def _fs(spark: SparkSession, path: str):
     return jvm, fs, hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    _, fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def _read_text(spark: SparkSession, path: str) -> str | None:
     jvm, fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
