@@ -87,20 +87,18 @@ def ordered_sequence(
     # Rows that cannot be sequenced (NULL key or order) get NULL outputs; they
     # are spread over negative buckets by a hash so they never pile into one task.
     spread = F.lit(-1) - F.pmod(F.xxhash64(*[F.col(c) for c in [order, *tiebreak, *keys]]), F.lit(4096))
-    base = df.withColumn(OK, ok)
-    base = base.withColumn(B, F.when(F.col(OK), _bucket(df, order, bucket_width)).otherwise(spread))
-    keyed = base.where(F.col(OK))
+    base = df.select("*", ok.alias(OK),
+                     F.when(ok, _bucket(df, order, bucket_width)).otherwise(spread).alias(B))
     part = keys + [B]
 
     w = Window.partitionBy(*part).orderBy(F.col(order), *[F.col(c) for c in tiebreak])
-    inner = base.withColumn(RN, F.row_number().over(w))
-    for out, src in previous.items():
-        inner = inner.withColumn(f"__sq_lag_{out}", F.lag(src).over(w))
-    for out, src in following.items():
-        inner = inner.withColumn(f"__sq_lead_{out}", F.lead(src).over(w))
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for out, src in running.items():
-        inner = inner.withColumn(f"__sq_run_{out}", F.sum(F.coalesce(F.col(src), F.lit(0))).over(upto))
+    inner = base.select(
+        "*", F.row_number().over(w).alias(RN),
+        *[F.lag(src).over(w).alias(f"__sq_lag_{out}") for out, src in previous.items()],
+        *[F.lead(src).over(w).alias(f"__sq_lead_{out}") for out, src in following.items()],
+        *[F.sum(F.coalesce(F.col(src), F.lit(0))).over(upto).alias(f"__sq_run_{out}")
+          for out, src in running.items()])
 
     okey = F.struct(F.col(order), *[F.col(c) for c in tiebreak])
     aggs = [F.count(F.lit(1)).alias(N)]
@@ -110,18 +108,17 @@ def ordered_sequence(
         aggs.append(F.min_by(F.struct(*[F.col(s).alias(o) for o, s in following.items()]), okey).alias("__sq_first"))
     for out, src in running.items():
         aggs.append(F.sum(F.coalesce(F.col(src), F.lit(0))).alias(f"__sq_tot_{out}"))
-    summary = keyed.groupBy(*part).agg(*aggs)
+    # Aggregating the windowed rows reuses their (key, bucket) clustering: no extra shuffle.
+    summary = inner.where(F.col(OK)).groupBy(*part).agg(*aggs)
 
     ws = Window.partitionBy(*keys).orderBy(B) if keys else Window.orderBy(B)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn(OFF, F.coalesce(F.sum(N).over(before), F.lit(0)))
-    if previous:
-        summary = summary.withColumn("__sq_prev", F.lag("__sq_last").over(ws))
-    if following:
-        summary = summary.withColumn("__sq_next", F.lead("__sq_first").over(ws))
-    for out in running:
-        summary = summary.withColumn(f"__sq_roff_{out}",
-                                     F.coalesce(F.sum(f"__sq_tot_{out}").over(before), F.lit(0)))
+    summary = summary.select(
+        "*", F.coalesce(F.sum(N).over(before), F.lit(0)).alias(OFF),
+        *([F.lag("__sq_last").over(ws).alias("__sq_prev")] if previous else []),
+        *([F.lead("__sq_first").over(ws).alias("__sq_next")] if following else []),
+        *[F.coalesce(F.sum(f"__sq_tot_{out}").over(before), F.lit(0)).alias(f"__sq_roff_{out}")
+          for out in running])
     summary = summary.select(*part, N, OFF,
                              *(["__sq_prev"] if previous else []),
                              *(["__sq_next"] if following else []),

@@ -14,6 +14,7 @@ from cadence.functions import calendar as cal
 from cadence.operators.streams import build_stream
 from cadence.operators.temporal import multi_temporal_analysis, temporal_join
 from cadence.plans.staging import staged
+from cadence.runtime import materialize
 
 
 def _customer():
@@ -21,8 +22,9 @@ def _customer():
 
 
 def customer_stream(spark: SparkSession, root: str, name: str, revenue: str | None = None) -> DataFrame:
+    """A customer-keyed activity stream, persisted once so joins read a table."""
     s = staged(spark, root, name).where(F.col("customer").isNotNull())
-    return build_stream(s, revenue=revenue, person=_customer())
+    return materialize(build_stream(s, revenue=revenue, person=_customer()), name.replace("stage_", "stream_"))
 
 
 def signups(spark, root):

@@ -33,12 +33,15 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return os.path.join(checkpoint_root(spark), "cadence", job, rid)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` under the checkpoint folder and continue from the written copy.
 
     Cuts long lineage at a job-stage boundary: later stages plan against a
-    short scan, and a lost executor recomputes from the written files rather
-    than from the raw sources.
+    short Parquet scan (with column pruning and filter pushdown), and a lost
+    executor recomputes from the written files rather than from the raw
+    sources.  Unlike ``DataFrame.checkpoint``, the plan runs once.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "cadence", "_materialized", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
