@@ -1,14 +1,12 @@
-"""Writing tables: plain, clustered by partition columns, and versioned upserts.
+"""Writing tables: plain, clustered by partition columns, and keyed upserts.
 
-Parquet has no ``MERGE``.  Upserts therefore write a complete new version
-folder and then publish it by writing a small pointer file; readers always
-open the version the pointer names, so a version is never overwritten while
-it is being read, and a failed run leaves the previous version in place.
+Parquet has no ``MERGE``, so ``upsert`` is the declarative equivalent (anti
+join plus union) and callers write its result as a new table version; see
+``cadence.operators.incremental`` for the versioned, idempotent commits.
 """
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 from collections.abc import Sequence
@@ -16,9 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_POINTER = "_CURRENT"
-
-
 def write_table(df: DataFrame, path: str, *, partition_by: Sequence[str] = (),
                 sort_within: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet, optionally partitioned and sorted within files.
@@ -88,42 +83,6 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(tmp, hpath)
 
 
-class VersionedTable:
-    """A table kept as immutable version folders plus a pointer to the current one.
-
-    ``publish(df, tag)`` writes version ``tag`` and moves the pointer to it.
-    Re-publishing the same tag (a retried batch) rewrites that version from the
-    same inputs, so retries are idempotent.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def _pointer(self) -> dict | None:
-        text = _read_text(self.spark, os.path.join(self.root, _POINTER))
-        return json.loads(text) if text else None
-
-    def current_tag(self) -> str | None:
-        p = self._pointer()
-        return p["tag"] if p else None
-
-    def read(self, schema=None) -> DataFrame | None:
-        p = self._pointer()
-        if p is None:
-            return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(os.path.join(self.root, p["tag"]))
-
-    def publish(self, df: DataFrame, tag: str, **kw) -> DataFrame:
-        path = os.path.join(self.root, tag)
-        write_table(df, path, **kw)
-        _write_text(self.spark, os.path.join(self.root, _POINTER), json.dumps({"tag": tag}))
-        return self.spark.read.schema(df.schema).parquet(path)
-
-
 def upsert(current: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``current`` whose key is not in ``updates``, plus all of ``updates``.
 
