@@ -41,13 +41,18 @@ def identity_rows(staged: DataFrame, activity: str | None = None) -> DataFrame:
                     & F.col("ts").isNotNull()).select(*IDENTITY_COLUMNS)
 
 
-def identity_events(sources: Iterable[DataFrame]) -> DataFrame:
-    """Union of identity rows with ``identity_sequence`` per (device, customer) by (ts, id)."""
+def identity_union(sources: Iterable[DataFrame]) -> DataFrame:
+    """Identity rows of several sources as one table (no numbering)."""
     sources = list(sources)
     union = sources[0]
     for s in sources[1:]:
         union = union.unionByName(s)
-    return ordered_sequence(union, ["anonymous_customer_id", "customer"], "ts", ["activity_id"],
+    return union
+
+
+def identity_events(sources: Iterable[DataFrame]) -> DataFrame:
+    """Union of identity rows with ``identity_sequence`` per (device, customer) by (ts, id)."""
+    return ordered_sequence(identity_union(sources), ["anonymous_customer_id", "customer"], "ts", ["activity_id"],
                             number="identity_sequence")
 
 
@@ -99,28 +104,28 @@ def attribute(rows: DataFrame, windows: DataFrame) -> DataFrame:
     """Fill a missing ``customer`` from the device's window with start < ts <= end.
 
     A row that already names a customer keeps it; a NULL device matches nothing.
+    Rows to attribute and window starts go through one ordered sequence per
+    device; each row carries the latest window that started strictly before it
+    (rows sort before windows at equal times, and windows with the same start
+    by their end) and takes its customer if the row's time is within that
+    window's end.
     """
     need = F.col("customer").isNull() & F.col("anonymous_customer_id").isNotNull() & F.col("ts").isNotNull()
-    probes = rows.where(need).select(
-        F.col("anonymous_customer_id").alias("__dev"), F.col("ts").alias("__time"),
-        F.lit(0).alias("__kind"), F.col("activity_id").alias("__tie"), F.lit(0).alias("__w"),
-        F.lit(None).cast("string").alias("__cust"), F.lit(None).cast("timestamp_ntz").alias("__end"))
+    cols = rows.columns
+    probes = rows.where(need).select(*cols, F.lit(0).alias("__kind"), F.col("activity_id").alias("__tie"),
+                                     F.col("ts").alias("__time"),
+                                     F.lit(None).cast("struct<e:timestamp_ntz,c:string>").alias("__win"))
     wins = windows.where(F.col("anonymous_customer_id").isNotNull()).select(
-        F.col("anonymous_customer_id").alias("__dev"), F.col("window_start").alias("__time"),
-        F.lit(1).alias("__kind"), F.col("customer").alias("__tie"),
-        F.lit(1).alias("__w"), F.col("customer").alias("__cust"), F.col("window_end").alias("__end"))
-    seq = ordered_sequence(probes.unionByName(wins), ["__dev"], "__time", ["__kind", "__end", "__tie"],
-                           running={"__n": "__w"})
-    ranked = seq.where(F.col("__kind") == 1).select(
-        F.col("__dev").alias("w_dev"), F.col("__n").alias("w_rank"),
-        F.col("__cust").alias("w_cust"), F.col("__end").alias("w_end"))
-    found = (seq.where(F.col("__kind") == 0)
-             .select(F.col("__tie").alias("activity_id"), "__dev", "__time", "__n")
-             .join(ranked, (F.col("__dev") == F.col("w_dev")) & (F.col("__n") == F.col("w_rank")), "inner")
-             .where(F.col("__time") <= F.col("w_end"))
-             .select("activity_id", F.col("w_cust").alias("__resolved")))
-    out = rows.join(found, "activity_id", "left")
-    return out.withColumn("customer", F.coalesce(F.col("customer"), F.col("__resolved"))).drop("__resolved")
+        *[(F.col("anonymous_customer_id") if c == "anonymous_customer_id" else F.lit(None).cast(t)).alias(c)
+          for c, t in rows.dtypes],
+        F.lit(1).alias("__kind"), F.col("customer").alias("__tie"), F.col("window_start").alias("__time"),
+        F.struct(F.col("window_end").alias("e"), F.col("customer").alias("c")).alias("__win"))
+    seq = ordered_sequence(probes.unionByName(wins), ["anonymous_customer_id"], "__time",
+                           ["__kind", "__win", "__tie"], carry={"__w": "__win"})
+    found = seq.where(F.col("__kind") == 0).select(
+        *[F.coalesce(F.col("customer"), F.when(F.col("ts") <= F.col("__w.e"), F.col("__w.c"))).alias(c)
+          if c == "customer" else F.col(c) for c in cols])
+    return rows.where(~need).unionByName(found)
 
 
 def resolve(rows: DataFrame, windows: DataFrame) -> DataFrame:

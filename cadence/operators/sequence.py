@@ -57,6 +57,7 @@ def ordered_sequence(
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
     running: Mapping[str, str] | None = None,
+    carry: Mapping[str, str] | None = None,
     bucket_width: int | None = None,
 ) -> DataFrame:
     """Add sequence columns computed per ``keys`` in (``order``, ``tiebreak``) order.
@@ -66,6 +67,10 @@ def ordered_sequence(
     * ``following``: ``{out: src}`` - ``src`` of the next row (``lead``).
     * ``running``: ``{out: src}`` - running sum of ``src`` up to and including
       the row, NULL counting as 0.
+    * ``carry``: ``{out: src}`` - ``src`` of the latest row so far (this one
+      included) where it is not NULL: an exact as-of lookup.  Union probe rows
+      (``src`` NULL) with reference rows (``src`` set) and each probe carries the
+      latest reference row ordered before it.
 
     ``order`` is a timestamp, date or number; ``bucket_width`` is in its unit
     (microseconds for timestamps, default one day).  The ordering should be
@@ -75,9 +80,10 @@ def ordered_sequence(
     previous = dict(previous or {})
     following = dict(following or {})
     running = dict(running or {})
+    carry = dict(carry or {})
     keys = list(keys)
     tiebreak = list(tiebreak)
-    added = ([number] if number else []) + list(previous) + list(following) + list(running)
+    added = ([number] if number else []) + list(previous) + list(following) + list(running) + list(carry)
     df = df.drop(*[c for c in added if c in df.columns])
 
     B, RN, N, OFF, OK = "__sq_b", "__sq_rn", "__sq_n", "__sq_off", "__sq_ok"
@@ -98,7 +104,8 @@ def ordered_sequence(
         *[F.lag(src).over(w).alias(f"__sq_lag_{out}") for out, src in previous.items()],
         *[F.lead(src).over(w).alias(f"__sq_lead_{out}") for out, src in following.items()],
         *[F.sum(F.coalesce(F.col(src), F.lit(0))).over(upto).alias(f"__sq_run_{out}")
-          for out, src in running.items()])
+          for out, src in running.items()],
+        *[F.last(src, ignorenulls=True).over(upto).alias(f"__sq_car_{out}") for out, src in carry.items()])
 
     okey = F.struct(F.col(order), *[F.col(c) for c in tiebreak])
     aggs = [F.count(F.lit(1)).alias(N)]
@@ -108,6 +115,8 @@ def ordered_sequence(
         aggs.append(F.min_by(F.struct(*[F.col(s).alias(o) for o, s in following.items()]), okey).alias("__sq_first"))
     for out, src in running.items():
         aggs.append(F.sum(F.coalesce(F.col(src), F.lit(0))).alias(f"__sq_tot_{out}"))
+    for out, src in carry.items():
+        aggs.append(F.max_by(F.col(src), F.when(F.col(src).isNotNull(), okey)).alias(f"__sq_cl_{out}"))
     # Aggregating the windowed rows reuses their (key, bucket) clustering: no extra shuffle.
     summary = inner.where(F.col(OK)).groupBy(*part).agg(*aggs)
 
@@ -118,11 +127,13 @@ def ordered_sequence(
         *([F.lag("__sq_last").over(ws).alias("__sq_prev")] if previous else []),
         *([F.lead("__sq_first").over(ws).alias("__sq_next")] if following else []),
         *[F.coalesce(F.sum(f"__sq_tot_{out}").over(before), F.lit(0)).alias(f"__sq_roff_{out}")
-          for out in running])
+          for out in running],
+        *[F.last(f"__sq_cl_{out}", ignorenulls=True).over(before).alias(f"__sq_cp_{out}") for out in carry])
     summary = summary.select(*part, N, OFF,
                              *(["__sq_prev"] if previous else []),
                              *(["__sq_next"] if following else []),
-                             *[f"__sq_roff_{o}" for o in running])
+                             *[f"__sq_roff_{o}" for o in running],
+                             *[f"__sq_cp_{o}" for o in carry])
 
     res = inner.join(summary, part, "left")
     valid = F.col(OK)
@@ -137,4 +148,6 @@ def ordered_sequence(
                            .otherwise(F.col(f"__sq_lead_{out}"))).alias(out))
     for out in running:
         outs.append(F.when(valid, F.col(f"__sq_roff_{out}") + F.col(f"__sq_run_{out}")).alias(out))
+    for out in carry:
+        outs.append(F.when(valid, F.coalesce(F.col(f"__sq_car_{out}"), F.col(f"__sq_cp_{out}"))).alias(out))
     return res.select(*df.columns, *outs)

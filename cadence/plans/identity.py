@@ -28,14 +28,21 @@ def identity_person_stream(spark: SparkSession, root: str) -> DataFrame:
         staged(spark, root, "stage_signed_up_data")))
 
 
+def identity_rows_all(spark: SparkSession, root: str) -> DataFrame:
+    """All identity rows of the staged sources, without numbering."""
+    return idt.identity_union(idt.default_identity_sources(
+        staged(spark, root, "stage_payment_data"), staged(spark, root, "stage_event_data"),
+        staged(spark, root, "stage_signed_up_data")))
+
+
 def identity_change_detector(spark: SparkSession, root: str) -> DataFrame:
     """Per-device identity summary, written as a table."""
-    summary = idt.change_summary(identity_person_stream(spark, root))
+    summary = idt.change_summary(identity_rows_all(spark, root))
     return write_and_read(spark, summary, job_dir(spark, "identity_change_detector"))
 
 
 def windows_plan(spark: SparkSession, root: str) -> DataFrame:
-    return idt.time_windows(identity_person_stream(spark, root))
+    return idt.time_windows(identity_rows_all(spark, root))
 
 
 def identity_time_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -59,9 +66,9 @@ def activity_rows(stg: dict[str, DataFrame]) -> DataFrame:
 
 def resolve_from_staged(stg: dict[str, DataFrame]) -> DataFrame:
     """Identity windows (materialized: one row per device and customer), then resolution."""
-    events = idt.identity_events(idt.default_identity_sources(
+    events = idt.identity_union(idt.default_identity_sources(
         stg["stage_payment_data"], stg["stage_event_data"], stg["stage_signed_up_data"]))
-    windows = materialize(idt.time_windows(events))
+    windows = materialize(idt.time_windows(events), "identity_windows")
     return idt.resolve(activity_rows(stg), windows)
 
 
@@ -77,7 +84,7 @@ def resolve_identity(spark: SparkSession, root: str) -> DataFrame:
 
 def resolved_table(spark: SparkSession, root: str) -> DataFrame:
     """The resolved stream materialized once, for jobs that read it several times."""
-    return materialize(resolve_identity(spark, root))
+    return materialize(resolve_identity(spark, root), "resolved_stream")
 
 
 def build_person_streams_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:

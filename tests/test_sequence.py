@@ -47,3 +47,15 @@ def test_numeric_order(spark):
     df = spark.createDataFrame([("f", n) for n in [1, 2, 3, 5, 6, 2000, 2001]], "f string, line bigint")
     got = ordered_sequence(df, ["f"], "line", previous={"prev": "line"}, bucket_width=4)
     assert {r["line"]: r["prev"] for r in got.collect()} == {1: None, 2: 1, 3: 2, 5: 3, 6: 5, 2000: 6, 2001: 2000}
+
+
+def test_carry_is_an_as_of_lookup(spark):
+    rnd = random.Random(3)
+    base = dt.datetime(2024, 1, 1)
+    rows = [(f"k{rnd.randrange(3)}", base + dt.timedelta(hours=rnd.randrange(24 * 30)), f"r{i:04d}",
+             rnd.choice([None, None, f"v{i}"])) for i in range(800)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, id string, ref string")
+    got = ordered_sequence(df, ["k"], "ts", ["id"], carry={"last_ref": "ref"}, bucket_width=3600 * 1_000_000)
+    w = Window.partitionBy("k").orderBy("ts", "id").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("id", F.last("ref", ignorenulls=True).over(w).alias("last_ref"))
+    assert {r[0]: r[1] for r in got.select("id", "last_ref").collect()} == {r[0]: r[1] for r in want.collect()}
