@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from cadence.operators import identity as idt
 from cadence.operators.staging import (IDENTIFY, PURCHASED_CREDITS, SIGNED_UP, USED_MODEL,
                                        VIEWED_PAGE)
 from cadence.operators.streams import STREAM_COLUMNS, to_activity_rows
+from cadence.operators.incremental import VersionLog
 from cadence.operators.temporal import temporal_join
 from cadence.plans.staging import run_staging, staged
 from cadence.runtime import job_dir, materialize
 from cadence.sources.raw import read_raw
-from cadence.sources.sinks import write_and_read, write_table
+from cadence.sources.sinks import write_and_read
 
 STREAM_ACTIVITIES = (VIEWED_PAGE, IDENTIFY, USED_MODEL, PURCHASED_CREDITS, SIGNED_UP)
 
@@ -90,18 +92,20 @@ def resolved_table(spark: SparkSession, root: str) -> DataFrame:
 def build_person_streams_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Raw tables to the written activity stream, end to end.
 
-    Stages and validates the four sources (each written), builds identity
-    windows from the written staged tables, resolves identity, and writes the
-    stream partitioned by ``ts_date`` and ``activity``, sorted by time within
-    files.  The output folder is replaced on every run.
+    Stages and validates the four sources (each written under this run's
+    folder), builds identity windows from the written staged tables, resolves
+    identity, and publishes the stream as the next version of
+    ``out_dir/person_streams``, partitioned by ``ts_date`` and ``activity`` and
+    sorted by time within files.  A rerun publishes a new version that
+    replaces the previous one for readers; nothing earlier is deleted.
     """
-    stg = {n: run_staging(spark, root, n, os.path.join(out_dir, "staging", n)).table
+    run = os.path.join(out_dir, f"run={uuid.uuid4().hex[:12]}")
+    stg = {n: run_staging(spark, root, n, os.path.join(run, "staging", n)).table
            for n in ("stage_event_data", "stage_model_usage", "stage_payment_data", "stage_signed_up_data")}
     stream = resolve_from_staged(stg).withColumn("ts_date", F.to_date("ts"))
-    path = os.path.join(out_dir, "person_streams")
-    write_table(stream, path, partition_by=("ts_date", "activity"), sort_within=("ts",))
-    return (spark.read.parquet(path)
-            .select(*STREAM_COLUMNS, "ts_date"))
+    log = VersionLog(spark, os.path.join(out_dir, "person_streams"))
+    published = log.commit(log.latest() + 1, stream, partition_by=("ts_date", "activity"), sort_within=("ts",))
+    return published.select(*STREAM_COLUMNS, "ts_date")
 
 
 def build_person_streams(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +79,7 @@ def stage_external_app_events_job(spark: SparkSession, root: str, out_dir: str,
     path = os.path.join(out_dir, "app_events")
     write_table(parsed.good, path, partition_by=landing.PARTITION_COLUMNS, sort_within=("source_file", "line_number"))
     quarantine = write_and_read(spark, parsed.quarantine, os.path.join(out_dir, "quarantine"))
-    name = table_name or "app_events_" + os.path.basename(out_dir.rstrip("/"))
+    name = table_name or "app_events_" + re.sub(r"[^0-9A-Za-z_]", "_", os.path.basename(out_dir.rstrip("/")))
     table = landing.expose_table(spark, name, path)
     cols = [*landing.APP_EVENT_COLUMNS, "source_file", "line_number", *landing.PARTITION_COLUMNS]
     return landing.Parsed(table.select(*cols), quarantine)

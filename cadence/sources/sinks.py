@@ -15,9 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 def write_table(df: DataFrame, path: str, *, partition_by: Sequence[str] = (),
-                sort_within: Sequence[str] = (), mode: str = "overwrite") -> None:
+                sort_within: Sequence[str] = (), mode: str = "errorifexists") -> None:
     """Write ``df`` as Parquet, optionally partitioned and sorted within files.
 
+    By default the target must not exist yet: jobs write each result to a
+    fresh folder and never delete earlier output.
+
     Partitioned writes first cluster rows by the partition columns so each task
     writes few files; ``sort_within`` orders rows inside each file so that
     min/max statistics prune row groups for range filters.
@@ -70,17 +73,23 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def _write_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file atomically; returns False if it already exists.
+
+    The text is written to a temporary name and renamed into place, so a
+    reader sees either no file or the whole file.  An existing file is never
+    replaced.
+    """
     jvm, fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        return False
     tmp = jvm.org.apache.hadoop.fs.Path(path + "." + uuid.uuid4().hex[:8] + ".tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    return bool(fs.rename(tmp, hpath))
 
 
 def upsert(current: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
