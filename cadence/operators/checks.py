@@ -334,3 +334,49 @@ def moving_stdev_anomalies(metric: DataFrame, by: Sequence[str], period: str, va
     out = out.withColumn("__mean", F.avg("diff").over(trend)).withColumn("__sd", F.stddev_samp("diff").over(trend))
     z = F.when(F.col("__sd").isNotNull() & (F.col("__sd") != 0), (F.col("diff") - F.col("__mean")) / F.col("__sd"))
     return out.withColumn("z", z).drop("__v", "__mean", "__sd")
+
+
+def row_count_between(df: DataFrame, min_value=None, max_value=None, by: Sequence[str] = ()) -> DataFrame:
+    """Groups (or the table) whose row count ``n_rows`` lies outside the inclusive bounds."""
+    g = df.groupBy(*by).agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+    return accepted_range(g, "n_rows", min_value, max_value)
+
+
+def aggregation_equal(a: DataFrame, a_expr: Column, b: DataFrame, b_expr: Column, by: Sequence[str] = (),
+                      tolerance: float = 0.0, tolerance_percent: float | None = None) -> DataFrame:
+    """Groups whose aggregate on ``a`` differs from the one on ``b`` beyond the tolerance.
+
+    Groups join null-safely; a group missing on one side compares against NULL
+    and fails.  Returns ``value_a`` and ``value_b`` per failing group.
+    """
+    ga = a.groupBy(*by).agg(a_expr.cast("double").alias("value_a"))
+    gb = b.groupBy(*by).agg(b_expr.cast("double").alias("value_b"))
+    j = _null_safe_join(ga, gb, list(by)) if by else with_global(ga, gb)
+    limit = F.lit(tolerance)
+    if tolerance_percent is not None:
+        limit = F.greatest(limit, F.abs(F.col("value_b")) * F.lit(tolerance_percent))
+    ok = F.abs(F.col("value_a") - F.col("value_b")) <= limit
+    return j.where(~F.coalesce(ok, F.lit(False)))
+
+
+def column_pair(df: DataFrame, a: str, b: str, relation: str = "greater", or_equal: bool = False,
+                value_pairs: Sequence[tuple] | None = None) -> DataFrame:
+    """Rows failing a relation between two columns: 'greater' (A > B, or >=),
+    'equal', or 'in_set' (the (A, B) pair is one of ``value_pairs``).  NULL passes."""
+    if relation == "greater":
+        ok = (F.col(a) >= F.col(b)) if or_equal else (F.col(a) > F.col(b))
+    elif relation == "equal":
+        ok = F.col(a) == F.col(b)
+    elif relation == "in_set":
+        pair = F.struct(F.col(a).alias("a"), F.col(b).alias("b"))
+        ok = F.when(F.col(a).isNull() | F.col(b).isNull(), F.lit(None).cast("boolean")).otherwise(
+            pair.isin(*[F.struct(F.lit(x).alias("a"), F.lit(y).alias("b")) for x, y in value_pairs or []]))
+    else:
+        raise ValueError(f"unknown relation {relation!r}")
+    return df.where(~F.coalesce(ok, F.lit(True)))
+
+
+def multicolumn_sum_equal(df: DataFrame, columns: Sequence[str], total: float) -> DataFrame:
+    """One row (``total``) when the sum over all rows and the listed columns differs from ``total``."""
+    s = df.agg(sum((F.coalesce(F.sum(c), F.lit(0)) for c in columns), F.lit(0)).cast("double").alias("total"))
+    return s.where(F.col("total") != F.lit(float(total)))

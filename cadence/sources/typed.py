@@ -37,3 +37,25 @@ def load_signups(raw: DataFrame) -> DataFrame:
     clean = empty_to_null(raw)
     return clean.select("unique_id", "anonymous_customer_id", "customer",
                         parse_iso_local(F.col("signedup_at")).alias("signedup_ts"), "hash_email")
+
+
+def load_seed(spark, path: str, schema, timestamp_formats: dict[str, list[str]] | None = None) -> DataFrame:
+    """Typed load of a CSV file with a header: doubled quotes escape quotes and an
+    empty field is NULL.  Columns named in ``timestamp_formats`` are read as text
+    and parsed with the first of their formats that matches (``try_to_timestamp``),
+    then kept as ``timestamp_ntz`` wall clock."""
+    from pyspark.sql import types as T
+
+    formats = timestamp_formats or {}
+    text_schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in formats else f.dataType)
+                                for f in schema.fields])
+    raw = (spark.read.schema(text_schema).option("header", True).option("escape", '"')
+           .option("nullValue", "").option("emptyValue", None).option("mode", "PERMISSIVE").csv(path))
+    cols = []
+    for f in schema.fields:
+        if f.name in formats:
+            parsed = F.coalesce(*[F.try_to_timestamp(F.col(f.name), F.lit(fmt)) for fmt in formats[f.name]])
+            cols.append(F.to_timestamp_ntz(F.date_format(parsed, "yyyy-MM-dd HH:mm:ss.SSSSSS")).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return raw.select(*cols)
