@@ -4,7 +4,7 @@ Every source becomes rows with ``activity_id``, ``customer``,
 ``anonymous_customer_id``, ``ts`` and ``activity`` plus flat ``feature_*``
 columns.  Staging is 1:1 with its source apart from dropping exact repeated
 deliveries (``dedupe``; streams de-duplicate by key with state instead); it
-joins and aggregates nothing.  ``keep`` carries extra raw columns through,
+joins and aggregates nothing.  ``keep`` names extra raw columns to carry through,
 such as arrival times for incremental loads.  Each preset also declares the
 rules its output must satisfy (see ``STAGING_RULES``), which the fused audit
 in ``cadence.operators.audit`` checks in one pass per table.
@@ -28,12 +28,22 @@ SIGNED_UP = "signed_up"
 EVENT_ACTIVITY = {"$pageview": VIEWED_PAGE, "$identify": IDENTIFY}
 
 
+# Raw event columns staging reads; the wide ones (URL, properties) are not needed.
+EVENT_COLUMNS_STAGED = ("uuid", "hash_email", "distinct_id", "ts", "event", "path", "session_id")
+
+
 def stage_event_data(raw: DataFrame, dedupe: bool = True, keep: tuple = ()) -> DataFrame:
-    """Product analytics events; unmapped event names keep their row with NULL activity."""
+    """Product analytics events; unmapped event names keep their row with NULL activity.
+
+    Repeated deliveries are copies with the same ``uuid``, so de-duplicating
+    the projected columns is the same as de-duplicating whole rows, and the
+    scan never reads the wide URL and properties columns.
+    """
     activity = F.lit(None).cast("string")
     for event, name in reversed(list(EVENT_ACTIVITY.items())):
         activity = F.when(F.col("event") == event, F.lit(name)).otherwise(activity)
-    return (raw.distinct() if dedupe else raw).select(
+    src = raw.select(*EVENT_COLUMNS_STAGED, *keep)
+    return (src.distinct() if dedupe else src).select(
         F.col("uuid").alias("activity_id"),
         F.col("hash_email").alias("customer"),
         F.col("distinct_id").alias("anonymous_customer_id"),
@@ -41,7 +51,7 @@ def stage_event_data(raw: DataFrame, dedupe: bool = True, keep: tuple = ()) -> D
         activity.alias("activity"),
         F.col("path").alias("feature_path"),
         F.col("session_id").alias("feature_session_id"),
-        *keep,
+        *[F.col(k) for k in keep],
     )
 
 
@@ -57,7 +67,7 @@ def stage_model_usage(raw: DataFrame, dedupe: bool = True, keep: tuple = ()) ->
         F.col("model").alias("feature_model"),
         F.col("completion_tokens").alias("feature_completion_tokens"),
         F.col("prompt_token").alias("feature_prompt_tokens"),
-        *keep,
+        *[F.col(k) for k in keep],
     )
 
 
@@ -73,7 +83,7 @@ def stage_payment_data(raw: DataFrame, dedupe: bool = True, keep: tuple = ()) ->
         F.col("payment_status").alias("feature_payment_status"),
         F.col("total_amount").alias("feature_total_amount"),
         F.col("email").alias("feature_email"),
-        *keep,
+        *[F.col(k) for k in keep],
     )
 
 
@@ -87,7 +97,7 @@ def stage_signed_up_data(raw: DataFrame, dedupe: bool = True, keep: tuple = ())
         F.lit(SIGNED_UP).alias("activity"),
         parse_iso_local(F.col("signedup_at")).alias("ts"),
         F.col("hash_email").alias("feature_email"),
-        *keep,
+        *[F.col(k) for k in keep],
     )
 
 

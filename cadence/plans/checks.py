@@ -171,8 +171,8 @@ def check_line_numbers_sequential(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_arrival_order_in_session(spark: SparkSession, root: str) -> DataFrame:
-    ev = _ev(spark, root).distinct().where(F.col("session_id").isNotNull() & F.col("ts").isNotNull()) \
-        .select("uuid", "session_id", "ts", "received_at")
+    ev = _ev(spark, root).select("uuid", "session_id", "ts", "received_at").distinct() \
+        .where(F.col("session_id").isNotNull() & F.col("ts").isNotNull())
     return ck.strictly_increasing_after(ev, "ts", "received_at", ["session_id"], ["uuid"], "previous_received_at")
 
 

@@ -19,9 +19,17 @@ from cadence.sources.raw import read_raw
 API_DOCS_PATTERN = "/docs/api/[a-z]+"
 
 
-def events(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct stored events."""
-    return read_raw(spark, root, "event_data").distinct()
+def events(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Distinct stored events, optionally only some columns.
+
+    Repeated deliveries are copies sharing a ``uuid``, so de-duplicating the
+    projected columns (``uuid`` always included) keeps one row per event while
+    the scan reads only those columns.
+    """
+    ev = read_raw(spark, root, "event_data")
+    if columns:
+        ev = ev.select("uuid", *[c for c in columns if c != "uuid"])
+    return ev.distinct()
 
 
 def device_page_occurrence(spark: SparkSession, root: str) -> DataFrame:
@@ -59,8 +67,8 @@ def with_geo(df: DataFrame) -> DataFrame:
 
 def device_travel_distance(spark: SparkSession, root: str) -> DataFrame:
     """Distance and time between consecutive geo-located events of each device."""
-    ev = with_geo(events(spark, root).where(F.col("ts").isNotNull() & F.col("distinct_id").isNotNull())
-                  .select("uuid", "distinct_id", "ts", "properties"))
+    ev = with_geo(events(spark, root, "distinct_id", "ts", "properties")
+                  .where(F.col("ts").isNotNull() & F.col("distinct_id").isNotNull()))
     ev = ev.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("uuid", "distinct_id", "ts", "lat", "lon")
     seq = ordered_sequence(ev, ["distinct_id"], "ts", ["uuid"],
                            previous={"prev_uuid": "uuid", "prev_ts": "ts", "prev_lat": "lat", "prev_lon": "lon"})
@@ -74,7 +82,7 @@ def device_travel_distance(spark: SparkSession, root: str) -> DataFrame:
 
 def event_properties_extract(spark: SparkSession, root: str) -> DataFrame:
     """Typed browser, OS, screen width and location fields from the properties JSON."""
-    ev = events(spark, root).select("uuid", fj.parse(F.col("properties")).alias("v"))
+    ev = events(spark, root, "properties").select("uuid", fj.parse(F.col("properties")).alias("v"))
     v = F.col("v")
     return ev.select("uuid", fj.typed_field(v, "$browser", "string").alias("browser"),
                      fj.typed_field(v, "$os", "string").alias("os"),
@@ -86,7 +94,7 @@ def event_properties_extract(spark: SparkSession, root: str) -> DataFrame:
 def traffic_by_url(spark: SparkSession, root: str) -> DataFrame:
     """Events and devices by URL host, path and campaign source."""
     u = F.col("current_url")
-    return events(spark, root).groupBy(
+    return events(spark, root, "current_url", "distinct_id").groupBy(
         url_host(u).alias("url_host"), url_path(u).alias("url_path"),
         url_parameter(u, "utm_source").alias("utm_source")).agg(
         F.count(F.lit(1)).cast("bigint").alias("events"),
@@ -95,13 +103,13 @@ def traffic_by_url(spark: SparkSession, root: str) -> DataFrame:
 
 def url_pattern_position(spark: SparkSession, root: str, pattern: str = API_DOCS_PATTERN) -> DataFrame:
     """Where the first API-docs reference starts in each event URL (0 when none)."""
-    return events(spark, root).select(
+    return events(spark, root, "current_url").select(
         "uuid", regexp_instr(F.col("current_url"), pattern).cast("int").alias("match_position"))
 
 
 def page_view_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Page views keyed by MD5 of device and time, for streams without a source id."""
-    ev = events(spark, root).where(F.col("event") == "$pageview")
+    ev = events(spark, root, "distinct_id", "ts", "event").where(F.col("event") == "$pageview")
     key = surrogate_key([F.col("distinct_id"), F.col("ts")], null_text="",
                         dtypes=[ev.schema["distinct_id"].dataType, ev.schema["ts"].dataType])
     return ev.select("uuid", "distinct_id", "ts", key.alias("surrogate_key"))

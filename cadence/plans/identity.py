@@ -130,7 +130,7 @@ def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _utm_by_event(spark: SparkSession, root: str) -> DataFrame:
-    ev = read_raw(spark, root, "event_data").select("uuid", "current_url").dropDuplicates(["uuid"])
+    ev = read_raw(spark, root, "event_data").select("uuid", "current_url").distinct()
     return ev.select(F.col("uuid").alias("activity_id"), url_parameter(F.col("current_url"), "utm_source").alias("utm_source"))
 
 

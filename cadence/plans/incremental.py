@@ -28,7 +28,8 @@ LOOKBACK_DAYS = 7
 
 def identity_rows_with_arrival(spark: SparkSession, root: str) -> DataFrame:
     """Identity rows (payments and ``identify`` events) with an ``arrived_at`` column."""
-    ev = stage_event_data(read_raw(spark, root, "event_data"), keep=(F.col("received_at").alias("arrived_at"),))
+    ev = stage_event_data(read_raw(spark, root, "event_data"), keep=("received_at",)) \
+        .withColumnRenamed("received_at", "arrived_at")
     pay = stage_payment_data(read_raw(spark, root, "payment_data"))
     pay = pay.withColumn("arrived_at", F.col("ts"))
     rows = [idt.identity_rows(pay).join(pay.select("activity_id", "arrived_at"), "activity_id"),
