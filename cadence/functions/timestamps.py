@@ -61,3 +61,8 @@ def to_unixtimestamp(ts: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds with the fraction, as a double."""
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """``end - start`` in hours with the fraction, as a double (one division of microseconds)."""
+    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(3_600_000_000.0)

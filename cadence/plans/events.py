@@ -9,7 +9,7 @@ from cadence.functions import json as fj
 from cadence.functions.keys import surrogate_key
 from cadence.functions.numeric import haversine_distance
 from cadence.functions.text import regexp_instr
-from cadence.functions.timestamps import seconds_between
+from cadence.functions.timestamps import hours_between
 from cadence.functions.urls import url_host, url_parameter, url_path
 from cadence.operators.sequence import ordered_sequence
 from cadence.operators.staging import VIEWED_PAGE
@@ -77,7 +77,7 @@ def device_travel_distance(spark: SparkSession, root: str) -> DataFrame:
     km = haversine_distance(F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon"), "km")
     return seq.select("uuid", "distinct_id", "ts", "prev_uuid", miles.alias("distance_miles"),
                       km.alias("distance_km"),
-                      (seconds_between(F.col("prev_ts"), F.col("ts")) / 3600.0).alias("hours_since_prev"))
+                      hours_between(F.col("prev_ts"), F.col("ts")).alias("hours_since_prev"))
 
 
 def event_properties_extract(spark: SparkSession, root: str) -> DataFrame:

@@ -162,3 +162,14 @@ def last_touch_revenue_by_source(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("purchases"),
                  F.coalesce(F.sum(F.coalesce("revenue_impact", F.lit(0))), F.lit(0))
                  .cast("decimal(28,2)").alias("revenue")))
+
+
+def daily_activity_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and activity of the resolved stream: rows, distinct people, known customers, revenue."""
+    s = resolve_identity(spark, root)
+    person = F.coalesce(F.col("customer"), F.col("anonymous_customer_id"))
+    return s.groupBy(F.to_date("ts").alias("date_day"), "activity").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_distinct(person).cast("bigint").alias("people"),
+        F.count_distinct("customer").cast("bigint").alias("customers"),
+        F.coalesce(F.sum("revenue_impact"), F.lit(0)).cast("decimal(28,2)").alias("revenue"))

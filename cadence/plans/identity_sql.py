@@ -151,3 +151,10 @@ SELECT t.utm_source, count(*) AS purchases,
 FROM p LEFT JOIN t ON t.pid = p.activity_id AND t.rn = 1
 GROUP BY t.utm_source
 """
+
+DAILY_ACTIVITY_COUNTS_SQL = ACTIVITY_ROWS_CTE + """
+SELECT CAST(ts AS DATE) AS date_day, activity, count(*) AS rows,
+       count(DISTINCT coalesce(customer, anonymous_customer_id)) AS people, count(DISTINCT customer) AS customers,
+       CAST(coalesce(sum(revenue_impact), 0) AS DECIMAL(28,2)) AS revenue
+FROM resolved GROUP BY 1, 2
+"""

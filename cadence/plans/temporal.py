@@ -158,3 +158,20 @@ def weekly_retention(spark: SparkSession, root: str, weeks: int = RETENTION_WEEK
             .select("cohort_week", "week_offset", F.col("cohort_size").cast("bigint"),
                     F.coalesce("active_customers", F.lit(0)).cast("bigint").alias("active_customers"),
                     (F.coalesce("active_customers", F.lit(0)) / F.col("cohort_size")).alias("retention")))
+
+
+def repeat_purchase_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's purchases with the previous purchase and the days and hours since it.
+
+    The first purchase of a customer has no previous one.  Ordered per
+    customer by (time, id) with the skew-safe sequence.
+    """
+    from cadence.functions.timestamps import hours_between
+    from cadence.operators.sequence import ordered_sequence
+    p = purchases(spark, root).select("activity_id", "customer", "ts", "revenue_impact", "activity_occurrence")
+    seq = ordered_sequence(p, ["customer"], "ts", ["activity_id"],
+                           previous={"previous_activity_id": "activity_id", "previous_ts": "ts"})
+    return seq.select("activity_id", "customer", "ts", "revenue_impact", "activity_occurrence",
+                      "previous_activity_id", "previous_ts",
+                      F.datediff(F.col("ts"), F.col("previous_ts")).alias("days_since_previous"),
+                      hours_between(F.col("previous_ts"), F.col("ts")).alias("hours_since_previous"))

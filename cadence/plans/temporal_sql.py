@@ -181,3 +181,13 @@ SELECT s.cohort_week, k.week_offset, CAST(s.cohort_size AS BIGINT) AS cohort_siz
        coalesce(a.active, 0) / s.cohort_size AS retention
 FROM sizes s CROSS JOIN k LEFT JOIN act a ON a.cohort_week = s.cohort_week AND a.week_offset = k.week_offset
 """
+
+REPEAT_PURCHASE_INTERVALS_SQL = CUSTOMER_STREAMS_SQL + """
+SELECT activity_id, customer, ts, revenue_impact, activity_occurrence, previous_activity_id, previous_ts,
+       CAST(date_diff('day', CAST(previous_ts AS DATE), CAST(ts AS DATE)) AS INTEGER) AS days_since_previous,
+       (epoch_us(ts) - epoch_us(previous_ts)) / 3600000000.0 AS hours_since_previous
+FROM (
+  SELECT *, lag(activity_id) OVER w AS previous_activity_id, lag(ts) OVER w AS previous_ts
+  FROM st WHERE activity = 'purchased_credits'
+  WINDOW w AS (PARTITION BY customer ORDER BY ts, activity_id))
+"""

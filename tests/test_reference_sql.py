@@ -64,6 +64,7 @@ CASES = {
     "traffic_by_url": (events.traffic_by_url, events_sql.TRAFFIC_BY_URL_SQL),
     "url_pattern_position": (events.url_pattern_position, events_sql.URL_PATTERN_POSITION_SQL),
     "page_view_surrogate_keys": (events.page_view_surrogate_keys, events_sql.PAGE_VIEW_SURROGATE_KEYS_SQL),
+    "daily_activity_counts": (identity.daily_activity_counts, identity_sql.DAILY_ACTIVITY_COUNTS_SQL),
 }
 for _name in dir(checks_sql):
     if _name.endswith("_SQL"):

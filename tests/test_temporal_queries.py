@@ -24,6 +24,7 @@ CASES = {
     "nth_purchase_cohort": temporal_sql.NTH_PURCHASE_COHORT_SQL,
     "weekly_signup_conversion": temporal_sql.WEEKLY_SIGNUP_CONVERSION_SQL,
     "weekly_retention": temporal_sql.WEEKLY_RETENTION_SQL,
+    "repeat_purchase_intervals": temporal_sql.REPEAT_PURCHASE_INTERVALS_SQL,
 }
 
 
