@@ -15,7 +15,10 @@ reduced to *counting targets before a probe time*:
   before it (probes sort before targets at equal time for strict bounds,
   after them for inclusive bounds);
 * the picked target is then fetched by an equi-join on (person, rank), and
-  aggregates come from rank differences and running revenue sums.
+  aggregates come from rank differences and running revenue sums;
+* "latest target before a bound" joins need no count at all: cohort rows
+  ride through the sequence as probes and carry the latest target ordered
+  before them (an as-of lookup), so they are never joined back.
 
 "Ever" joins need no order at all and use a per-person aggregate, which Spark
 combines map-side before the shuffle.  Bounds: comparisons with the cohort
@@ -127,6 +130,31 @@ def _probe_counts(c: DataFrame, t: DataFrame, probes: Mapping[str, tuple[Column,
     return c.join(counts, "activity_id", "left"), ranked
 
 
+def _carry_latest(c: DataFrame, t: DataFrame, time: Column, inclusive: Column) -> DataFrame:
+    """Each cohort row with ``__pick``: the person's latest target before ``time``.
+
+    Cohort rows enter one ordered sequence per person as probes that keep
+    all their columns; targets carry their payload, and each probe carries
+    the latest target ordered before it (strictly, or including equal times
+    when ``inclusive``).  No join back to the cohort is needed.
+    """
+    payload = F.struct(*_PAYLOAD)
+    ptype = t.select(payload.alias("p")).schema["p"].dataType.simpleString()
+    probes = c.where(F.col("join_key").isNotNull()).select(
+        *c.columns, time.alias("__time"), F.when(inclusive, F.lit(2)).otherwise(F.lit(0)).alias("__kind"),
+        F.col("activity_id").alias("__tie"), F.lit(None).cast(ptype).alias("__t"))
+    dtypes = dict(c.dtypes)
+    targets = t.select(*[F.col("join_key") if col == "join_key" else F.lit(None).cast(dtypes[col]).alias(col)
+                         for col in c.columns],
+                       F.col("t_ts").alias("__time"), F.lit(1).alias("__kind"), F.col("t_id").alias("__tie"),
+                       payload.alias("__t"))
+    seq = ordered_sequence(probes.unionByName(targets), ["join_key"], "__time", ["__kind", "__tie"],
+                           carry={"__pick": "__t"})
+    found = seq.where(F.col("__kind") != 1).select(*c.columns, "__pick")
+    unkeyed = c.where(F.col("join_key").isNull()).select(*c.columns, F.lit(None).cast(ptype).alias("__pick"))
+    return found.unionByName(unkeyed)
+
+
 def _fetch(c: DataFrame, ranked: DataFrame, rank: Column, prefix: str) -> DataFrame:
     """Attach the target at ``rank`` of the row's person, columns prefixed."""
     want = f"{prefix}want"
@@ -187,28 +215,32 @@ def _match(c: DataFrame, t: DataFrame, join_type: str, w) -> DataFrame:
                         F.when(has, (F.col("l_t_cum") - F.col("f_t_prevcum")).cast(_SUM_TYPE))
                         .otherwise(F.lit(0).cast(_SUM_TYPE)).alias("__revsum"))
 
-    # Picks located by a probe count.
-    if join_type == "last_before":
-        probes, rank = {"hi": (ts, strict)}, F.col("__p_hi")
-    elif join_type == "first_after":
-        probes, rank = {"lo": (ts, incl)}, F.coalesce(F.col("__p_lo"), F.lit(0)) + 1
-    elif join_type == "last_after":
-        probes, rank = {"hi": (_shift(ts, w, 1), incl)}, F.col("__p_hi")
-    elif join_type == "first_in_between":
-        probes, rank = {"lo": (ts, incl)}, F.coalesce(F.col("__p_lo"), F.lit(0)) + 1
-    else:  # last_in_between
-        probes, rank = {"hi": (F.coalesce(nxt, F.expr(_MAX_TS)), nxt.isNull())}, F.col("__p_hi")
+    # "Latest target before a bound": carried through one sequence, no joins.
+    if join_type in ("last_before", "last_after", "last_in_between"):
+        if join_type == "last_before":
+            j = _carry_latest(c, t, ts, strict)
+        elif join_type == "last_after":
+            j = _carry_latest(c, t, _shift(ts, w, 1), incl)
+        else:
+            j = _carry_latest(c, t, F.coalesce(nxt, F.expr(_MAX_TS)), nxt.isNull())
+        pick = F.col("__pick")
+        tts = pick["t_ts"]
+        m = pick.isNotNull()
+        if join_type == "last_before" and w is not None:
+            m = m & (tts >= _shift(ts, w, -1))
+        if join_type in ("last_after", "last_in_between"):
+            m = m & (tts > ts)
+        return j.select(*c.columns, pick.alias("__t"), F.coalesce(m, F.lit(False)).alias("__m"))
+
+    # "Earliest target after a bound": the target ranked one past the count before it.
+    probes, rank = {"lo": (ts, incl)}, F.coalesce(F.col("__p_lo"), F.lit(0)) + 1
     j, ranked = _probe_counts(c, t, probes)
     j = _fetch(j, ranked, rank, "p_")
     pick = _pick_struct("p_")
     tts = F.col("p_t_ts")
     m = F.col("p_t_id").isNotNull()
-    if join_type == "last_before" and w is not None:
-        m = m & (tts >= _shift(ts, w, -1))
     if join_type == "first_after" and w is not None:
         m = m & (tts <= _shift(ts, w, 1))
-    if join_type in ("last_after", "last_in_between"):
-        m = m & (tts > ts)
     if join_type == "first_in_between":
         m = m & (nxt.isNull() | (tts < nxt))
     return j.select(*c.columns, pick.alias("__t"), F.coalesce(m, F.lit(False)).alias("__m"))
