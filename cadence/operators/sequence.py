@@ -35,16 +35,17 @@ def epoch_micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), ts)
 
 
-def _bucket(df: DataFrame, order: str, width: int | None) -> Column:
+def _bucket(df: DataFrame, order: str, width: int | None, descending: bool = False) -> Column:
     dtype = df.schema[order].dataType
+    sign = -1 if descending else 1
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
         col = F.col(order)
         if isinstance(dtype, T.TimestampType):
             col = col.cast("timestamp_ntz")
-        return F.floor(epoch_micros(col) / F.lit(width or DAY_MICROS))
+        return F.floor(epoch_micros(col) * sign / F.lit(width or DAY_MICROS))
     if isinstance(dtype, T.DateType):
-        return F.floor(F.datediff(F.col(order), F.lit("1970-01-01").cast("date")) / F.lit(width or 1))
-    return F.floor(F.col(order) / F.lit(width or 1024))
+        return F.floor(F.datediff(F.col(order), F.lit("1970-01-01").cast("date")) * sign / F.lit(width or 1))
+    return F.floor(F.col(order) * sign / F.lit(width or 1024))
 
 
 def ordered_sequence(
@@ -59,6 +60,7 @@ def ordered_sequence(
     running: Mapping[str, str] | None = None,
     carry: Mapping[str, str] | None = None,
     bucket_width: int | None = None,
+    descending: bool = False,
 ) -> DataFrame:
     """Add sequence columns computed per ``keys`` in (``order``, ``tiebreak``) order.
 
@@ -72,6 +74,10 @@ def ordered_sequence(
       (``src`` NULL) with reference rows (``src`` set) and each probe carries the
       latest reference row ordered before it.
 
+    With ``descending`` the sequence runs from the latest row to the earliest
+    (``order`` and every ``tiebreak`` column descending); "previous" and
+    "carry" then look towards later rows.
+
     ``order`` is a timestamp, date or number; ``bucket_width`` is in its unit
     (microseconds for timestamps, default one day).  The ordering should be
     total - make ``tiebreak`` end in a unique column.  Rows with a NULL key or
@@ -94,10 +100,12 @@ def ordered_sequence(
     # are spread over negative buckets by a hash so they never pile into one task.
     spread = F.lit(-1) - F.pmod(F.xxhash64(*[F.col(c) for c in [order, *tiebreak, *keys]]), F.lit(4096))
     base = df.select("*", ok.alias(OK),
-                     F.when(ok, _bucket(df, order, bucket_width)).otherwise(spread).alias(B))
+                     F.when(ok, _bucket(df, order, bucket_width, descending)).otherwise(spread).alias(B))
     part = keys + [B]
 
-    w = Window.partitionBy(*part).orderBy(F.col(order), *[F.col(c) for c in tiebreak])
+    direction = (lambda c: F.col(c).desc()) if descending else (lambda c: F.col(c).asc())
+    w = Window.partitionBy(*part).orderBy(direction(order), *[direction(c) for c in tiebreak])
+    last_by, first_by = (F.min_by, F.max_by) if descending else (F.max_by, F.min_by)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inner = base.select(
         "*", F.row_number().over(w).alias(RN),
@@ -110,13 +118,13 @@ def ordered_sequence(
     okey = F.struct(F.col(order), *[F.col(c) for c in tiebreak])
     aggs = [F.count(F.lit(1)).alias(N)]
     if previous:
-        aggs.append(F.max_by(F.struct(*[F.col(s).alias(o) for o, s in previous.items()]), okey).alias("__sq_last"))
+        aggs.append(last_by(F.struct(*[F.col(s).alias(o) for o, s in previous.items()]), okey).alias("__sq_last"))
     if following:
-        aggs.append(F.min_by(F.struct(*[F.col(s).alias(o) for o, s in following.items()]), okey).alias("__sq_first"))
+        aggs.append(first_by(F.struct(*[F.col(s).alias(o) for o, s in following.items()]), okey).alias("__sq_first"))
     for out, src in running.items():
         aggs.append(F.sum(F.coalesce(F.col(src), F.lit(0))).alias(f"__sq_tot_{out}"))
     for out, src in carry.items():
-        aggs.append(F.max_by(F.col(src), F.when(F.col(src).isNotNull(), okey)).alias(f"__sq_cl_{out}"))
+        aggs.append(last_by(F.col(src), F.when(F.col(src).isNotNull(), okey)).alias(f"__sq_cl_{out}"))
     # Aggregating the windowed rows reuses their (key, bucket) clustering: no extra shuffle.
     summary = inner.where(F.col(OK)).groupBy(*part).agg(*aggs)
 

@@ -16,9 +16,10 @@ reduced to *counting targets before a probe time*:
   after them for inclusive bounds);
 * the picked target is then fetched by an equi-join on (person, rank), and
   aggregates come from rank differences and running revenue sums;
-* "latest target before a bound" joins need no count at all: cohort rows
-  ride through the sequence as probes and carry the latest target ordered
-  before them (an as-of lookup), so they are never joined back.
+* picks need no count at all: cohort rows ride through the sequence as
+  probes and carry the latest target before them, or - with the sequence run
+  from the latest row down - the earliest target after them (an as-of
+  lookup), so they are never joined back.
 
 "Ever" joins need no order at all and use a per-person aggregate, which Spark
 combines map-side before the shuffle.  Bounds: comparisons with the cohort
@@ -130,18 +131,22 @@ def _probe_counts(c: DataFrame, t: DataFrame, probes: Mapping[str, tuple[Column,
     return c.join(counts, "activity_id", "left"), ranked
 
 
-def _carry_latest(c: DataFrame, t: DataFrame, time: Column, inclusive: Column) -> DataFrame:
-    """Each cohort row with ``__pick``: the person's latest target before ``time``.
+def _carry_latest(c: DataFrame, t: DataFrame, time: Column, inclusive: Column, forward: bool = False) -> DataFrame:
+    """Each cohort row with ``__pick``: the person's latest target before ``time``
+    or, with ``forward``, the earliest target after it.
 
     Cohort rows enter one ordered sequence per person as probes that keep
     all their columns; targets carry their payload, and each probe carries
-    the latest target ordered before it (strictly, or including equal times
-    when ``inclusive``).  No join back to the cohort is needed.
+    the nearest target on its side (strictly, or including equal times when
+    ``inclusive``).  Looking forward runs the sequence from the latest row
+    down.  No join back to the cohort is needed.
     """
     payload = F.struct(*_PAYLOAD)
     ptype = t.select(payload.alias("p")).schema["p"].dataType.simpleString()
+    # Probe rank against targets (rank 1) at equal times: after them when inclusive.
+    before, after = (2, 0) if forward else (0, 2)
     probes = c.where(F.col("join_key").isNotNull()).select(
-        *c.columns, time.alias("__time"), F.when(inclusive, F.lit(2)).otherwise(F.lit(0)).alias("__kind"),
+        *c.columns, time.alias("__time"), F.when(inclusive, F.lit(after)).otherwise(F.lit(before)).alias("__kind"),
         F.col("activity_id").alias("__tie"), F.lit(None).cast(ptype).alias("__t"))
     dtypes = dict(c.dtypes)
     targets = t.select(*[F.col("join_key") if col == "join_key" else F.lit(None).cast(dtypes[col]).alias(col)
@@ -149,7 +154,7 @@ def _carry_latest(c: DataFrame, t: DataFrame, time: Column, inclusive: Column) -
                        F.col("t_ts").alias("__time"), F.lit(1).alias("__kind"), F.col("t_id").alias("__tie"),
                        payload.alias("__t"))
     seq = ordered_sequence(probes.unionByName(targets), ["join_key"], "__time", ["__kind", "__tie"],
-                           carry={"__pick": "__t"})
+                           carry={"__pick": "__t"}, descending=forward)
     found = seq.where(F.col("__kind") != 1).select(*c.columns, "__pick")
     unkeyed = c.where(F.col("join_key").isNull()).select(*c.columns, F.lit(None).cast(ptype).alias("__pick"))
     return found.unionByName(unkeyed)
@@ -164,10 +169,6 @@ def _fetch(c: DataFrame, ranked: DataFrame, rank: Column, prefix: str) -> DataFr
     return c.join(r, cond, "left").drop(prefix + "join_key", want)
 
 
-def _pick_struct(prefix: str) -> Column:
-    return F.struct(*[F.col(prefix + x).alias(x) for x in _PAYLOAD])
-
-
 def _match(c: DataFrame, t: DataFrame, join_type: str, w) -> DataFrame:
     ts = F.col("ts")
     nxt = F.col("next_cohort_ts") if "next_cohort_ts" in c.columns else None
@@ -232,13 +233,11 @@ def _match(c: DataFrame, t: DataFrame, join_type: str, w) -> DataFrame:
             m = m & (tts > ts)
         return j.select(*c.columns, pick.alias("__t"), F.coalesce(m, F.lit(False)).alias("__m"))
 
-    # "Earliest target after a bound": the target ranked one past the count before it.
-    probes, rank = {"lo": (ts, incl)}, F.coalesce(F.col("__p_lo"), F.lit(0)) + 1
-    j, ranked = _probe_counts(c, t, probes)
-    j = _fetch(j, ranked, rank, "p_")
-    pick = _pick_struct("p_")
-    tts = F.col("p_t_ts")
-    m = F.col("p_t_id").isNotNull()
+    # "Earliest target after the cohort time": carried from the later side.
+    j = _carry_latest(c, t, ts, strict, forward=True)
+    pick = F.col("__pick")
+    tts = pick["t_ts"]
+    m = pick.isNotNull()
     if join_type == "first_after" and w is not None:
         m = m & (tts <= _shift(ts, w, 1))
     if join_type == "first_in_between":

@@ -59,3 +59,18 @@ def test_carry_is_an_as_of_lookup(spark):
     w = Window.partitionBy("k").orderBy("ts", "id").rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("id", F.last("ref", ignorenulls=True).over(w).alias("last_ref"))
     assert {r[0]: r[1] for r in got.select("id", "last_ref").collect()} == {r[0]: r[1] for r in want.collect()}
+
+
+def test_descending_carry_looks_forward(spark):
+    rnd = random.Random(5)
+    base = dt.datetime(2024, 1, 1)
+    rows = [(f"k{rnd.randrange(3)}", base + dt.timedelta(hours=rnd.randrange(24 * 30)), f"r{i:04d}",
+             rnd.choice([None, None, f"v{i}"])) for i in range(800)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, id string, ref string")
+    got = ordered_sequence(df, ["k"], "ts", ["id"], carry={"next_ref": "ref"}, number="n", descending=True,
+                           bucket_width=3600 * 1_000_000)
+    w = Window.partitionBy("k").orderBy(F.col("ts").desc(), F.col("id").desc())
+    want = df.select("id", F.last("ref", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+                     .alias("next_ref"), F.row_number().over(w).alias("n"))
+    assert {r[0]: (r[1], r[2]) for r in got.select("id", "next_ref", "n").collect()} == \
+        {r[0]: (r[1], r[2]) for r in want.collect()}
