@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -13,8 +14,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for written tables and checkpoints.
 
     On a cluster this is ``spark.checkpoint.dir``, a folder every executor can
-    reach.  Only when the session names none (a local run or a test) does this
-    create a fresh scratch folder and register it as the checkpoint folder.
+    reach.  A local run that names none gets a fresh scratch folder; on a
+    cluster each executor would write that to its own disk, so it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="run-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -62,3 +62,13 @@ def test_tables_by_pattern_read_the_matching_staged_tables(spark, data_dir):
     want = sum(staging.staged(spark, root, n).count()
                for n in ("stage_event_data", "stage_payment_data", "stage_signed_up_data"))
     assert got.count() == want
+
+
+def test_cluster_session_without_shared_folder_is_refused():
+    from types import SimpleNamespace as Fake
+
+    from cadence.runtime import checkpoint_root
+    context = Fake(getCheckpointDir=lambda: None, master="spark://host:7077")
+    session = Fake(sparkContext=context, conf=Fake(get=lambda key, default=None: default))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)
