@@ -4,6 +4,7 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from cadence.plans import identity, incremental, loads, staging
