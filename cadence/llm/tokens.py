@@ -24,6 +24,13 @@ KNOWN = 700_000
 """Words whose ids a worker remembers."""
 
 
+def visible_bytes() -> dict[int, int]:
+    """The character that stands for each byte in ``.json`` vocabularies: itself where it can be seen, else one from 256 on."""
+    seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = (256 + i for i in range(256))
+    return {b: b if b in seen else next(rest) for b in range(256)}
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, fast for text with common words.
 
@@ -39,10 +46,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
-        letters = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        rest = (256 + i for i in range(256))
-        #: Byte-level vocabularies write each byte as a visible character; the others follow from 256 on.
-        self.visible = {b: b if b in letters else next(rest) for b in range(256)}
+        self.visible = visible_bytes()
 
     def _ids(self, chunk: str) -> bytes:
         if PLAIN.fullmatch(chunk, 1) and chunk[0] == " ":
@@ -98,3 +102,15 @@ class RankEncoder:
 def encoder(path: str) -> Callable[[str | None], bytes]:
     """The encoder of a tokenizer file, kept for as long as the worker lives."""
     return RankEncoder(path) if path.endswith(".tiktoken") else Encoder(path)
+
+
+@lru_cache(maxsize=2)
+def vocabulary(path: str) -> list[bytes]:
+    """The bytes that each id of a tokenizer file stands for."""
+    if path.endswith(".tiktoken"):
+        encoding = encoder(path).encoding
+        return [encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)]
+    tokenizer = encoder(path).tokenizer
+    hidden = {chr(c): b for b, c in visible_bytes().items()}
+    words = sorted((i, t) for t, i in tokenizer.get_vocab().items())
+    return [bytes(hidden[c] for c in t) if all(c in hidden for c in t) else t.encode() for _, t in words]
