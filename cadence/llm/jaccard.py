@@ -170,13 +170,15 @@ def _tasks(members: DataFrame) -> DataFrame:
 
 
 def link_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
+    """(doc_id, n_shingles, component_id, text_hash, kept) for every row of ``docs`` (doc_id, text).
 
     Two texts are linked when the Jaccard similarity of their sets of
     ``words``-word shingles is at least ``percent`` / 100.  ``component_id`` is
     the smallest doc_id that links reach, the text's own included.  Null and
     blank texts have no shingles and no links; their component is their own id.
     Rows without an id take part, and the smallest id still names them.
+    ``kept`` marks the row with that id, told apart by its ``text_hash``, and
+    texts without shingles.
     Repeated rows come back as often as they came; other columns are ignored.
     Shingles and sets are told apart by 64-bit hashes.
     """
@@ -198,9 +200,11 @@ def link_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     links = links.repartition("task").sortWithinPartitions("task").mapInArrow(_multiplied(words, percent), "a long, b long")
 
     roots = connected_components(links).withColumnRenamed("id", "set_id")
-    least = materialize(sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
+    least = materialize(sets.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")).alias("least"))
                         .join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")), "least")
-    named = materialize(least.groupBy("root").agg(F.min("least").alias("component_id")).join(least, "root")
-                        .select("set_id", "component_id"), "named")
-    return sets.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    named = materialize(least.groupBy("root").agg(F.min("least").alias("best")).join(least, "root")
+                        .select("set_id", "best"), "named")
+    blank = F.col("n_shingles") == 0
+    return sets.select("doc_id", "text_hash", "n_shingles", "set_id").join(named, "set_id", "left").select(
+        "doc_id", "n_shingles", F.when(blank, F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("component_id"), "text_hash",
+        (blank | (F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & F.col("text_hash").eqNullSafe(F.col("best.text_hash")))).alias("kept"))

@@ -133,10 +133,11 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     words in repeated windows.  They and the outliers are not ``kept``.  The
     estimates use only texts that pass the base rules.  Null languages and
     sources are groups of their own; null and empty texts fail.  Repeated rows
-    come back as often as they came; other columns are ignored.
+    come back as often as they came; other columns are ignored.  ``text_hash``
+    tells rows with the same id apart.
     """
-    stats = docs.select("doc_id", "lang", "source", text_statistics(F.col("text")).alias("t")).select(
-        "doc_id", "lang", "source", "t.counts.n_words", "t.word_chars", "t.n_symbols", "t.n_dup_lines", "t.counts.n_repeat_words")
+    stats = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "lang", "source", text_statistics(F.col("text")).alias("t")).select(
+        "doc_id", "text_hash", "lang", "source", "t.counts.n_words", "t.word_chars", "t.n_symbols", "t.n_dup_lines", "t.counts.n_repeat_words")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     stats = materialize(stats.withColumn("base_failed", failed), "statistics")
     scaled = stats.select("*", *_transformed())
@@ -157,4 +158,4 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     judged = _distance(good, fit).select(*stats.columns, "distance").unionByName(
         stats.where("base_failed").withColumn("distance", F.lit(None).cast("double")))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                         (~F.col("base_failed") & F.coalesce(F.col("distance") <= CUTOFF, F.lit(False))).alias("kept"), "distance")
+                         (~F.col("base_failed") & F.coalesce(F.col("distance") <= CUTOFF, F.lit(False))).alias("kept"), "distance", "text_hash")

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadence.llm.batches import slices
 from cadence.llm.shingles import shingles
@@ -191,8 +192,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
     return _calibrated(model, sample.where("part >= 7")) if known else model
 
 
-def toxic_passages(docs: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, toxicity, passages) for every row of ``docs`` (doc_id, text).
+def toxic_passages(docs: DataFrame, model: Model, carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``carried`` columns, toxicity and passages for every row of ``docs``, which has a ``text``.
 
     ``toxicity`` lies between 0 and 1.  ``passages`` lists the character range
     and score of each maximal segment that chance explains with less than 5 %;
@@ -208,9 +209,9 @@ def toxic_passages(docs: DataFrame, model: Model) -> DataFrame:
                 at = [m.span() for m in WORD.finditer(lowered(text))] if segments else []
                 spans.append([{"start": at[a][0], "end": at[b - 1][1], "score": s} for a, b, s in segments])
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array(spans, kind)],
-                                             names=["doc_id", "toxicity", "passages"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carried), pa.array(scores, pa.float64()), pa.array(spans, kind)],
+                                             names=[*carried, "toxicity", "passages"])
 
-    key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {key}, toxicity double, passages array<struct<start: long, end: long, score: double>>")
+    schema = T.StructType([docs.schema[c] for c in carried]).add("toxicity", "double").add(
+        "passages", "array<struct<start: long, end: long, score: double>>")
+    return docs.select(*dict.fromkeys([*carried, "text"])).mapInArrow(run, schema)

@@ -41,7 +41,7 @@ def copies(rng, n, length, edits):
 
 def found(spark, rows, words, percent):
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS root", "2 AS set_id", "3 AS task")
-    return sorted((tuple(r) for r in jaccard.link_texts(docs, words, percent).collect()), key=str)
+    return sorted((tuple(r) for r in jaccard.link_texts(docs, words, percent).select("doc_id", "n_shingles", "component_id").collect()), key=str)
 
 
 @pytest.mark.parametrize("words,percent", [(3, 90), (5, 80)])
