@@ -212,6 +212,6 @@ def toxic_passages(docs: DataFrame, model: Model, carried: tuple[str, ...] = ("d
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carried), pa.array(scores, pa.float64()), pa.array(spans, kind)],
                                              names=[*carried, "toxicity", "passages"])
 
-    schema = T.StructType([docs.schema[c] for c in carried]).add("toxicity", "double").add(
-        "passages", "array<struct<start: long, end: long, score: double>>")
+    found = T.StructType.fromDDL("toxicity double, passages array<struct<start: long, end: long, score: double>>")
+    schema = T.StructType([*(docs.schema[c] for c in carried), *found])
     return docs.select(*dict.fromkeys([*carried, "text"])).mapInArrow(run, schema)
