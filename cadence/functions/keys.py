@@ -6,14 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Text form of timestamps inside keys: always six fraction digits.
-KEY_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+from cadence.operators.sequence import EPOCH_NTZ
 
 
 def key_text(col: Column, dtype: T.DataType | None = None) -> Column:
-    """Stable text of a value for hashing; timestamps get a fixed-width format."""
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return F.date_format(col, KEY_TIMESTAMP_FORMAT)
+    """Stable text of a value for hashing; no session setting changes it.
+
+    Timestamps read 'yyyy-MM-dd HH:mm:ss.SSSSSS', instants in UTC.
+    """
+    if isinstance(dtype, T.TimestampType):
+        col, dtype = F.timestamp_add("MICROSECOND", F.unix_micros(col), F.expr(EPOCH_NTZ)), T.TimestampNTZType()
+    if isinstance(dtype, T.TimestampNTZType):
+        text = col.cast("string")  # leaves out trailing zeros of the fraction, and a whole second's point
+        return F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
     return col.cast("string")
 
 

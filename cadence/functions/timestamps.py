@@ -15,11 +15,11 @@ from cadence.operators.sequence import EPOCH_NTZ, epoch_micros
 
 # 'yyyy-MM-dd HH:mm:ss.SSS Z' or ISO 'yyyy-MM-ddTHH:mm:ss.SSSZ', both in UTC.
 UTC_MILLIS_TEXT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-                   r"( [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3} Z|T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}Z)$")
+                   r"( [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3} Z|T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}Z)\z")
 # ISO local time 'yyyy-MM-ddTHH:mm:ss' with an optional fraction of up to six digits.
-ISO_LOCAL_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
+ISO_LOCAL_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?\z"
 # 'yyyy-MM-dd HH:mm:ss.SSSSSS'.
-MICROS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{6}$"
+MICROS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{6}\z"
 
 
 def _checked_cast(col: Column, pattern: str, body: Column | None = None) -> Column:
@@ -46,10 +46,10 @@ _EPOCH_FACTORS = {"seconds": 1_000_000, "milliseconds": 1_000, "microseconds": 1
 
 
 def from_unixtimestamp(epochs: Column, fmt: str = "seconds") -> Column:
-    """Epoch seconds, milliseconds or microseconds to a UTC ``timestamp_ntz``."""
+    """Epoch seconds, milliseconds or microseconds to a UTC ``timestamp_ntz``; NULL when out of range."""
     if fmt not in _EPOCH_FACTORS:
         raise ValueError(f"unknown epoch format {fmt!r}; use one of {sorted(_EPOCH_FACTORS)}")
-    micros = (epochs.cast("decimal(38,6)") * F.lit(_EPOCH_FACTORS[fmt])).try_cast("bigint")
+    micros = F.try_multiply(epochs.try_cast("decimal(30,6)"), F.lit(_EPOCH_FACTORS[fmt])).try_cast("bigint")
     return F.timestamp_add("MICROSECOND", micros, F.expr(EPOCH_NTZ))
 
 

@@ -203,6 +203,19 @@ def sequential_values(df: DataFrame, column: str, by: Sequence[str] = (), interv
     return seq.where(F.col(previous_name).isNotNull() & (F.col(column) != F.col(previous_name) + interval))
 
 
+def monotonic(df: DataFrame, order: str, value: str, by: Sequence[str] = (), tiebreak: Sequence[str] = (), *,
+              decreasing: bool = False, strictly: bool = False, step=None, previous_name: str = "previous") -> DataFrame:
+    """Rows (in ``order``) whose ``value`` breaks the trend from the previous row's.
+
+    Values must not fall, or with ``decreasing`` not rise; with ``strictly``
+    equal ones fail too.  ``step`` demands exactly that difference instead.
+    """
+    seq = ordered_sequence(df, list(by), order, list(tiebreak), previous={previous_name: value})
+    change = (F.col(previous_name) - F.col(value)) if decreasing else (F.col(value) - F.col(previous_name))
+    ok = (change == step) if step is not None else (change > 0) if strictly else (change >= 0)
+    return seq.where(~ok)
+
+
 def strictly_increasing_after(df: DataFrame, order: str, value: str, by: Sequence[str],
                               tiebreak: Sequence[str], previous_name: str) -> DataFrame:
     """Rows (in ``order``) whose ``value`` is not greater than the previous row's."""
@@ -274,6 +287,40 @@ def distinct_proportion(df: DataFrame, column: str, at_least: float, at_most: fl
     return g.where((F.col("proportion") < at_least) | (F.col("proportion") > at_most))
 
 
+def distinct_count(df: DataFrame, column: str, relation: str, other: int | tuple[DataFrame, str]) -> DataFrame:
+    """One row (distinct_count, compared_with) unless the distinct non-NULL values are as many as expected.
+
+    ``relation`` is 'equal', 'less' or 'greater', and ``other`` a number or
+    another table's column.
+    """
+    count = lambda d, c, name: d.agg(F.count_distinct(c).cast("bigint").alias(name))
+    found = count(df, column, "distinct_count")
+    both = with_global(found, count(*other, "compared_with")) if isinstance(other, tuple) else \
+        found.withColumn("compared_with", F.lit(other).cast("bigint"))
+    a, b = F.col("distinct_count"), F.col("compared_with")
+    return both.where(~{"equal": a == b, "less": a < b, "greater": a > b}[relation])
+
+
+def missing_periods(df: DataFrame, column: str, start, end, seconds: int, exclude=None) -> DataFrame:
+    """``period_start`` of each period without a row, from ``start`` up to but excluding ``end``.
+
+    Periods include their start but not their end.  ``exclude`` is a condition
+    on ``period_start`` for periods that may be empty.
+    """
+    period = lambda t: F.floor(F.timestamp_diff("SECOND", F.lit(start).cast("timestamp_ntz"), t) / seconds)
+    present = df.where((F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end))).select(period(F.col(column)).alias("period")).distinct()
+    n = -(-int((end - start).total_seconds()) // seconds)
+    empty = df.sparkSession.range(n).withColumnRenamed("id", "period").join(present, "period", "left_anti").select(
+        F.timestamp_add("SECOND", F.col("period") * seconds, F.lit(start).cast("timestamp_ntz")).alias("period_start"))
+    return empty if exclude is None else empty.where(~exclude)
+
+
+def quantile_at_most(df: DataFrame, value: str, share: float, limit: float, by: Sequence[str], name: str = "quantile") -> DataFrame:
+    """Groups whose exact ``share`` quantile of ``value``, interpolated between neighbours, is above ``limit``."""
+    g = df.groupBy(*by).agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"), F.percentile(value, share).alias(name))
+    return g.where(F.col(name) > limit)
+
+
 def statistics_in_ranges(df: DataFrame, column: str, by: Sequence[str], ranges: dict) -> DataFrame:
     """One row per (group, statistic) outside its inclusive range, with the value.
 

@@ -25,16 +25,21 @@ def generate_series(spark: SparkSession, upper_bound: int, num_partitions: int |
         F.col("id").alias("generated_number"))
 
 
+def _spine_type(datepart: str) -> str:
+    return "timestamp_ntz" if datepart in ("hour", "minute") else "date"
+
+
 def spine_from_bounds(bounds: DataFrame, start: str, end: str, datepart: str = "day",
                       end_inclusive: bool = False) -> DataFrame:
-    """Expand a one-row frame of (start, end) dates into one row per ``datepart``.
+    """Expand a one-row frame of (start, end) into one row per ``datepart``.
 
-    The column is ``date_<datepart>``; the end is excluded unless
-    ``end_inclusive``.
+    The column is ``date_<datepart>``: a time for hours and minutes, else a
+    date.  The end is excluded unless ``end_inclusive``.
     """
+    kind = _spine_type(datepart)
     step = F.expr(f"INTERVAL {_INTERVALS[datepart]}")
-    s, e = F.col(start), F.col(end)
-    seq = F.when(s <= e, F.sequence(s, e, step)).otherwise(F.array().cast("array<date>"))
+    s, e = F.col(start).cast(kind), F.col(end).cast(kind)
+    seq = F.when(s <= e, F.sequence(s, e, step)).otherwise(F.array().cast(f"array<{kind}>"))
     out = bounds.select(F.explode(seq).alias("__d"), e.alias("__e"))
     if not end_inclusive:
         out = out.where(F.col("__d") < F.col("__e"))
@@ -43,7 +48,9 @@ def spine_from_bounds(bounds: DataFrame, start: str, end: str, datepart: str = "
 
 def date_spine(spark: SparkSession, datepart: str, start_date, end_date) -> DataFrame:
     """``date_<datepart>`` from ``start_date`` up to but excluding ``end_date``."""
-    bounds = spark.range(1).select(cal.as_date(start_date).alias("s"), cal.as_date(end_date).alias("e"))
+    kind = _spine_type(datepart)
+    bound = lambda v: cal.as_date(v) if kind == "date" else (v if isinstance(v, Column) else F.lit(v)).cast(kind)
+    bounds = spark.range(1).select(bound(start_date).alias("s"), bound(end_date).alias("e"))
     return spine_from_bounds(bounds, "s", "e", datepart)
 
 
@@ -58,8 +65,13 @@ def base_dates(spark: SparkSession, start_date=None, end_date=None, n_dateparts:
         spine = date_spine(spark, datepart, start_date, end_date)
     elif n_dateparts is not None and as_of is not None:
         today = cal.as_date(as_of)
-        start = F.add_months(today, -n_dateparts) if datepart == "month" else \
-            F.date_sub(today, n_dateparts * (7 if datepart == "week" else 1))
+        months = {"month": 1, "quarter": 3, "year": 12}.get(datepart)
+        if months:
+            start = F.add_months(today, -n_dateparts * months)
+        elif datepart in ("day", "week"):
+            start = F.date_sub(today, n_dateparts * (7 if datepart == "week" else 1))
+        else:
+            start = today.cast("timestamp_ntz") - F.expr(f"INTERVAL {n_dateparts} {datepart}")
         bounds = spark.range(1).select(start.alias("s"), F.date_add(today, 1).alias("e"))
         spine = spine_from_bounds(bounds, "s", "e", datepart)
     else:
@@ -68,59 +80,35 @@ def base_dates(spark: SparkSession, start_date=None, end_date=None, n_dateparts:
     return spine.select(F.col(col).cast("timestamp_ntz").alias(col))
 
 
-def _prior_year(d: Column) -> Column:
-    return F.add_months(d, -12)
+def _period(d: Column, unit: str, months: int) -> Column:
+    """First and last day, length in days, and days gone by of the period that ``d`` lies in."""
+    first = F.trunc(d, unit)
+    last = F.date_sub(F.add_months(first, months), 1)
+    return F.struct(first.alias("first_day"), last.alias("last_day"), (F.datediff(last, first) + 1).alias("days"),
+                    (F.datediff(d, first) + 1).alias("day_number"))
 
 
 def date_dimension_from_days(days: DataFrame, col: str = "date_day") -> DataFrame:
-    """Calendar attributes for each date: day, week, ISO week, month, quarter, year.
+    """What reports group a date by, and the dates to compare it with.
 
-    Prior-year attributes: the prior-year date is one calendar year back; the
-    prior year-over-year date is 364 days back (same weekday), which also
-    gives the prior-year weeks; prior-year months use the calendar year.
+    ``week`` (Monday to Sunday), ``month``, ``quarter`` and ``year`` are structs:
+    a ``label`` that sorts by time, and the period's first and last day, its
+    length, and the date's number in it.  ``a_year_ago`` has the same date one
+    year earlier (February 28 for the 29th), and the same weekday 52 weeks
+    earlier, which suits figures that depend on the weekday.
     """
     d = F.col(col)
-    py = _prior_year(d)
-    pyoy = F.date_sub(d, 364)
+    monday = cal.iso_week_start(d)
+    named = lambda label, period: F.struct(label.alias("label"), *(period[f].alias(f) for f in ("first_day", "last_day", "days", "day_number")))
+    week = F.struct(monday.alias("first_day"), F.date_add(monday, 6).alias("last_day"), F.lit(7).alias("days"),
+                    (F.datediff(d, monday) + 1).alias("day_number"))
     return days.select(
-        d.alias("date_day"),
-        F.date_sub(d, 1).alias("prior_date_day"),
-        F.date_add(d, 1).alias("next_date_day"),
-        py.alias("prior_year_date_day"),
-        pyoy.alias("prior_year_over_year_date_day"),
-        cal.day_of_week(d, isoweek=False).alias("day_of_week"),
-        cal.day_of_week(d, isoweek=True).alias("day_of_week_iso"),
-        cal.day_name(d, short=False).alias("day_of_week_name"),
-        cal.day_name(d, short=True).alias("day_of_week_name_short"),
-        cal.day_of_month(d).alias("day_of_month"),
-        cal.day_of_year(d).alias("day_of_year"),
-        cal.week_start(d).alias("week_start_date"),
-        cal.week_end(d).alias("week_end_date"),
-        cal.week_start(pyoy).alias("prior_year_week_start_date"),
-        cal.week_end(pyoy).alias("prior_year_week_end_date"),
-        cal.week_of_year(d).alias("week_of_year"),
-        cal.iso_week_start(d).alias("iso_week_start_date"),
-        cal.iso_week_end(d).alias("iso_week_end_date"),
-        cal.iso_week_start(pyoy).alias("prior_year_iso_week_start_date"),
-        cal.iso_week_end(pyoy).alias("prior_year_iso_week_end_date"),
-        cal.iso_week_of_year(d).alias("iso_week_of_year"),
-        cal.week_of_year(pyoy).alias("prior_year_week_of_year"),
-        cal.iso_week_of_year(pyoy).alias("prior_year_iso_week_of_year"),
-        F.month(d).alias("month_of_year"),
-        cal.month_name(d, short=False).alias("month_name"),
-        cal.month_name(d, short=True).alias("month_name_short"),
-        F.trunc(d, "month").alias("month_start_date"),
-        F.last_day(d).alias("month_end_date"),
-        F.trunc(py, "month").alias("prior_year_month_start_date"),
-        F.last_day(py).alias("prior_year_month_end_date"),
-        F.quarter(d).alias("quarter_of_year"),
-        F.trunc(d, "quarter").alias("quarter_start_date"),
-        F.date_sub(F.add_months(F.trunc(d, "quarter"), 3), 1).alias("quarter_end_date"),
-        F.year(d).alias("year_number"),
-        F.trunc(d, "year").alias("year_start_date"),
-        F.make_date(F.year(d), F.lit(12), F.lit(31)).alias("year_end_date"),
-        cal.iso_year_week(d).alias("iso_year_week"),
-    )
+        d.alias("date_day"), cal.day_name(d, short=False).alias("weekday"), (F.weekday(d) >= 5).alias("is_weekend"),
+        named(cal.iso_year_week(d), week).alias("week"),
+        named(F.date_format(d, "yyyy-MM"), _period(d, "month", 1)).alias("month"),
+        named(F.concat(F.year(d), F.lit("-Q"), F.quarter(d)), _period(d, "quarter", 3)).alias("quarter"),
+        named(F.year(d).cast("string"), _period(d, "year", 12)).alias("year"),
+        F.struct(F.add_months(d, -12).alias("date"), F.date_sub(d, 364).alias("weekday")).alias("a_year_ago"))
 
 
 def date_dimension(spark: SparkSession, start_date, end_date) -> DataFrame:

@@ -7,19 +7,22 @@ passes.  ``AS_OF`` pins the clock for recency checks so runs are reproducible.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.functions.timestamps import parse_utc_millis
+from cadence.functions.timestamps import parse_utc_millis, seconds_between
 from cadence.operators import checks as ck
 from cadence.operators import series
 from cadence.operators.audit import audit
 from cadence.operators.staging import STAGING_RULES
 from cadence.plans.loads import app_events
 from cadence.plans.staging import staged
+from cadence.plans.temporal import weekly_retention
 from cadence.plans.usage import KNOWN_MODELS
-from cadence.sources.landing import first_landings
+from cadence.runtime import materialize
+from cadence.sources.landing import file_schema_gate, first_landings
 from cadence.sources.raw import read_raw
 
 AS_OF = dt.datetime(2025, 7, 1)
@@ -220,6 +223,41 @@ def check_daily_payments_present(spark: SparkSession, root: str, start=PERIOD[0]
     return days.join(present, "date_day", "left_anti")
 
 
+def check_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rules on numbers of distinct models, webhook types, event names and customers that fail."""
+    usage, pay, signups = _mu(spark, root), read_raw(spark, root, "payment_data"), read_raw(spark, root, "signed_up_data")
+    rules = {"models": (usage, "model", "equal", len(KNOWN_MODELS)), "webhook_types": (pay, "webhook_type", "less", 5),
+             "event_names": (_ev(spark, root), "event", "greater", 6), "customers": (usage, "email", "equal", (signups, "customer"))}
+    failed = [ck.distinct_count(*rule).select(F.lit(name).alias("rule"), "distinct_count", "compared_with") for name, rule in rules.items()]
+    return reduce(DataFrame.union, failed)
+
+
+def check_retention_never_rises(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks in which more of a sign-up week's customers were active than the week before: a sign of missing data."""
+    weekly = materialize(weekly_retention(spark, root).select("cohort_week", "week_offset", "active_customers"), "retention")
+    return ck.monotonic(weekly, "week_offset", "active_customers", ["cohort_week"], decreasing=True, previous_name="previous_active_customers").select(
+        "cohort_week", "week_offset", "active_customers", "previous_active_customers")
+
+
+def check_event_collection_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Two-hour periods in which the collector received nothing, except during maintenance on Sundays from 2 to 4."""
+    start, end = (dt.datetime.combine(day, dt.time()) for day in PERIOD)
+    upkeep = (F.weekday("period_start") == 6) & (F.hour("period_start") == 2)
+    return ck.missing_periods(_ev(spark, root), "received_at", start, end, 7200, upkeep)
+
+
+def check_arrival_lag_quantile(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which more than 5% of events took over a minute to reach the collector."""
+    events = _ev(spark, root).where("ts IS NOT NULL").select("uuid", "ts", "received_at").dropDuplicates(["uuid"]).select(
+        F.to_date("ts").alias("date_day"), seconds_between(F.col("ts"), F.col("received_at")).alias("lag"))
+    return ck.quantile_at_most(events, "lag", 0.95, 60, ["date_day"], "lag_p95").withColumnRenamed("n_rows", "n_events")
+
+
+def landed_file_schema_gate(spark: SparkSession, root: str) -> DataFrame:
+    """How each landed file's header and value types differ from the declared columns."""
+    return file_schema_gate(first_landings(read_raw(spark, root, "landing_lines")))
+
+
 def check_daily_revenue_reconciles(spark: SparkSession, root: str, tolerance: float = 0.01) -> DataFrame:
     raw = read_raw(spark, root, "payment_data").withColumn("ts", parse_utc_millis(F.col("created_at")))
     a = raw.where(F.col("ts").isNotNull()).groupBy(F.to_date("ts").alias("date_day")).agg(

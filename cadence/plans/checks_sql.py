@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB) for the data checks: each statement returns the violations."""
 
 from cadence.plans.staging_sql import PAYMENT_TS_SQL, STAGED_CTES
+from cadence.plans.temporal_sql import WEEKLY_RETENTION_SQL
 
 CHECK_USAGE_EMAIL_NOT_NULL_SQL = "SELECT * FROM model_usage WHERE email IS NULL"
 
@@ -235,3 +236,48 @@ SELECT model, date_day, metric, diff, z FROM (
   SELECT *, CASE WHEN sd IS NOT NULL AND sd <> 0 THEN (diff - mean) / sd END AS z FROM stats)
 WHERE date_day >= DATE '2025-06-17' AND abs(z) > 3
 """
+
+CHECK_DISTINCT_COUNTS_SQL = """
+WITH n AS (
+  SELECT 'models' AS rule, count(DISTINCT model) AS distinct_count, 5 AS compared_with FROM model_usage
+  UNION ALL SELECT 'webhook_types', count(DISTINCT webhook_type), 5 FROM payment_data
+  UNION ALL SELECT 'event_names', count(DISTINCT event), 6 FROM event_data
+  UNION ALL SELECT 'customers', count(DISTINCT email), (SELECT count(DISTINCT customer) FROM signed_up_data) FROM model_usage)
+SELECT * FROM n WHERE NOT CASE rule WHEN 'webhook_types' THEN distinct_count < compared_with
+  WHEN 'event_names' THEN distinct_count > compared_with ELSE distinct_count = compared_with END
+"""
+
+CHECK_RETENTION_NEVER_RISES_SQL = f"""
+WITH w AS ({WEEKLY_RETENTION_SQL}),
+p AS (SELECT cohort_week, week_offset, active_customers,
+             lag(active_customers) OVER (PARTITION BY cohort_week ORDER BY week_offset) AS previous_active_customers FROM w)
+SELECT * FROM p WHERE active_customers > previous_active_customers
+"""
+
+CHECK_EVENT_COLLECTION_GAPS_SQL = """
+SELECT g AS period_start
+FROM generate_series(TIMESTAMP '2025-01-01', TIMESTAMP '2025-06-30 22:00:00', INTERVAL 2 HOUR) AS t(g)
+WHERE NOT (dayofweek(g) = 0 AND hour(g) = 2)
+  AND g NOT IN (SELECT time_bucket(INTERVAL 2 HOUR, received_at, TIMESTAMP '2025-01-01') FROM event_data WHERE received_at IS NOT NULL)
+"""
+
+CHECK_ARRIVAL_LAG_QUANTILE_SQL = """
+WITH e AS (SELECT DISTINCT uuid, ts, received_at FROM event_data WHERE ts IS NOT NULL)
+SELECT CAST(ts AS DATE) AS date_day, count(*) AS n_events,
+       quantile_cont((epoch_us(received_at) - epoch_us(ts)) / 1e6, 0.95) AS lag_p95
+FROM e GROUP BY 1 HAVING lag_p95 > 60
+"""
+
+LANDED_FILE_SCHEMA_GATE_SQL = r"""
+WITH firsts AS (SELECT source_file, min(landed_at) AS landed_at FROM landing_lines GROUP BY 1),
+l AS (SELECT source_file, line_number, string_split(regexp_replace(line, '\r$', ''), '|') AS f FROM landing_lines JOIN firsts USING (source_file, landed_at)),
+h AS (SELECT source_file, max(CASE WHEN line_number = 1 AND f <> [''] THEN f END) AS h,
+        count(*) FILTER (line_number > 1 AND (
+          (f[2] IS NOT NULL AND NOT (regexp_full_match(f[2], '-?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL))
+          OR (f[3] IS NOT NULL AND NOT (regexp_full_match(f[3], '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6}') AND TRY_CAST(f[3] AS TIMESTAMP) IS NOT NULL))))
+          AS mistyped_lines FROM l GROUP BY 1),
+d AS (SELECT *, ['app_id', 'domain_sessionidx', 'etl_tstamp', 'contexts'] AS want, coalesce(h, []) AS got FROM h)
+SELECT source_file, len(got) AS column_count, len(list_filter(want, lambda c: NOT list_contains(got, c))) AS missing_columns,
+       len(list_filter(got, lambda c: NOT list_contains(want, c))) AS unexpected_columns, got = want AS schema_matches, mistyped_lines
+FROM d
+"""

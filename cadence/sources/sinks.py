@@ -22,12 +22,12 @@ def write_table(df: DataFrame, path: str, *, partition_by: Sequence[str] = (),
     fresh folder and never delete earlier output.
 
     Partitioned writes first cluster rows by the partition columns so each task
-    writes few files; ``sort_within`` orders rows inside each file so that
+    writes few files, and a large partition is split over several tasks; ``sort_within`` orders rows inside each file so that
     min/max statistics prune row groups for range filters.
     """
     out = df
     if partition_by:
-        out = out.repartition(*[F.col(c) for c in partition_by])
+        out = out.hint("rebalance", *partition_by)
     if partition_by or sort_within:
         out = out.sortWithinPartitions(*partition_by, *sort_within)
     writer = out.write.mode(mode)

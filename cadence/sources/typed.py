@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.timestamps import parse_iso_local, parse_utc_millis
 from cadence.operators.reshape import empty_to_null
+from cadence.operators.sequence import EPOCH_NTZ
 
 
 @dataclass
@@ -39,11 +41,18 @@ def load_signups(raw: DataFrame) -> DataFrame:
                         parse_iso_local(F.col("signedup_at")).alias("signedup_ts"), "hash_email")
 
 
+def _utc_instant(text: Column, fmt: str) -> Column:
+    """The instant that ``text`` names, in UTC unless the format has a zone; NULL when it does not match."""
+    if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", fmt)):
+        text, fmt = F.concat(text, F.lit(" +0000")), fmt + " Z"
+    return F.try_to_timestamp(text, F.lit(fmt))
+
+
 def load_seed(spark, path: str, schema, timestamp_formats: dict[str, list[str]] | None = None) -> DataFrame:
     """Typed load of a CSV file with a header: doubled quotes escape quotes and an
     empty field is NULL.  Columns named in ``timestamp_formats`` are read as text
-    and parsed with the first of their formats that matches (``try_to_timestamp``),
-    then kept as ``timestamp_ntz`` wall clock."""
+    and parsed with the first of their formats that matches.  They become UTC wall
+    clock (``timestamp_ntz``); text without a zone already is."""
     from pyspark.sql import types as T
 
     formats = timestamp_formats or {}
@@ -54,8 +63,8 @@ def load_seed(spark, path: str, schema, timestamp_formats: dict[str, list[str]]
     cols = []
     for f in schema.fields:
         if f.name in formats:
-            parsed = F.coalesce(*[F.try_to_timestamp(F.col(f.name), F.lit(fmt)) for fmt in formats[f.name]])
-            cols.append(F.to_timestamp_ntz(F.date_format(parsed, "yyyy-MM-dd HH:mm:ss.SSSSSS")).alias(f.name))
+            parsed = F.coalesce(*[_utc_instant(F.col(f.name), fmt) for fmt in formats[f.name]])
+            cols.append(F.timestamp_add("MICROSECOND", F.unix_micros(parsed), F.expr(EPOCH_NTZ)).alias(f.name))
         else:
             cols.append(F.col(f.name))
     return raw.select(*cols)

@@ -1,5 +1,6 @@
 """Jobs that write tables: reruns, restarts, quarantine and catalog reads."""
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
@@ -8,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadence.plans import identity, incremental, loads, staging
-from cadence.sources.raw import read_raw
+from cadence.sources.raw import LANDING_LINES, read_raw
+from cadence.sources.sinks import write_table
+from cadence.streaming import landed
 
 
 def _rows(df, cols=None):
@@ -73,3 +76,34 @@ def test_cluster_session_without_shared_folder_is_refused():
     session = Fake(sparkContext=context, conf=Fake(get=lambda key, default=None: default))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_root(session)
+
+
+def _landing(spark, folder, rows):
+    """One source file with made-up lines."""
+    spark.createDataFrame(rows, LANDING_LINES).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_a_landing_over_many_source_files_loses_no_line(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    source, target, quarantine, checkpoint = (os.path.join(work, p) for p in ("source", "target", "quarantine", "checkpoint"))
+    name, first, second = "year=2025/month=01/day=02/events-a.csv", dt.datetime(2025, 1, 2), dt.datetime(2025, 1, 3)
+    record = "app|1|2025-01-02 00:00:00.000000|{}"
+    for part in range(10):
+        _landing(spark, source, [(name, part * 10 + i + 2, record, first) for i in range(10)])
+    _landing(spark, source, [("only-header.csv", 1, "app_id|domain_sessionidx|etl_tstamp|contexts", first)])
+    landed.run_landed_ingest(spark, source, target, quarantine, checkpoint, max_files_per_trigger=4)
+    _landing(spark, source, [(f, i + 2, record, second) for f in (name, "only-header.csv") for i in range(4)])
+    landed.run_landed_ingest(spark, source, target, quarantine, checkpoint, max_files_per_trigger=4)
+    lines = [r.line_number for r in landed.read_ingested(spark, target).collect()]
+    assert sorted(lines) == list(range(2, 102))
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "table")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    try:
+        write_table(spark.range(200_000, numPartitions=8).select("id", F.lit("hot").alias("day")), path, partition_by=["day"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len([f for f in os.listdir(os.path.join(path, "day=hot")) if f.endswith(".parquet")]) > 2
+    assert spark.read.parquet(path).count() == 200_000
