@@ -16,6 +16,7 @@ Both steps are exact: no link is missed, and none is found below the threshold.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -44,6 +45,25 @@ def size_classes(percent: int) -> list[int]:
     return ends
 
 
+@lru_cache
+def block_counts(percent: int, size_class: int) -> tuple[int, int]:
+    """How many grams linked sets can differ in where the larger is of ``size_class``, and how many spare blocks to cut.
+
+    Even the smallest set that may have a partner in the class should usually
+    leave no more blocks than those empty: the expected number and one deviation.
+    """
+    ends = size_classes(percent)
+    most, spare = (100 - percent) * 2 * (ends[size_class + 1] - 1) // (100 + percent), 1
+    while most:
+        blocks = most + 1 + spare
+        load = ends[max(0, size_class - 1)] / blocks
+        none = math.exp(-load)
+        if spare >= blocks * none + math.sqrt(blocks * none * (1 - (1 + load) * none)):
+            break
+        spare += 1 + spare // 20
+    return most, spare
+
+
 def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of whole column blocks; two sets at ``percent`` similarity or more, unless equal, share at least one.
 
@@ -59,14 +79,13 @@ def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     own = int(np.searchsorted(ends, len(grams), "right")) - 1
     keys = []
     for size_class in (own, own + 1):
-        most = (100 - percent) * 2 * (ends[size_class + 1] - 1) // (100 + percent)
+        most, spare = block_counts(percent, size_class)
         if not most:
             continue
-        spare = 1 + most // 25
         blocks, seed = most + 1 + spare, size_class << 8
         while True:
             seed += 1
-            mixed = mix(grams + STEP * np.uint64(seed))
+            mixed = mix(grams + np.uint64(int(STEP) * seed % 2**64))
             block = ((mixed >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
             order = np.argsort(block, kind="stable")
             starts = np.flatnonzero(np.diff(block[order], prepend=np.uint64(blocks)))

@@ -74,3 +74,11 @@ def test_similar_sets_share_a_block():
                 other = base[gone:]
                 if 100 * len(other) >= percent * n and gone:
                     assert set(jaccard.block_keys(np.unique(base), percent)) & set(jaccard.block_keys(np.unique(other), percent))
+
+
+def test_sets_of_any_size_are_cut_few_times():
+    rng = np.random.default_rng(2)
+    for percent in (80, 90):
+        for n in (1, 2, 3, 5, 8, 13, 100, 1000, 5000, 20_000):
+            grams = np.unique(rng.integers(0, 2**63, n).astype(np.uint64))
+            assert len(jaccard.block_keys(grams, percent)) < 2 * n + 20
