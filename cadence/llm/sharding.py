@@ -57,12 +57,13 @@ def permuted(spark: SparkSession, number: Column, n: int, seed: int) -> Column:
 def shuffled_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Every row of ``docs`` (doc_id, text, ...) with its ``row_number``, ``shard`` and ``slot``.
 
-    Rows are numbered by doc_id and then text, nulls first, so the result does
-    not depend on how the input is stored.  The shards' sizes differ by one row
+    Rows are numbered by doc_id and then a hash of the text, nulls first, so the
+    result does not depend on how the input is stored.  The shards' sizes differ by one row
     at most, and slots count from 0 without gaps.  Rows alike in both columns
     are interchangeable.  Columns called like a new one give way to it.
     """
-    rows, n = numbered(docs.drop("row_number", "shard", "slot", "part", "place", "before"), "doc_id", "text")
+    rows = docs.drop("row_number", "shard", "slot", "part", "place", "before", "text_hash").withColumn("text_hash", F.xxhash64("text"))
+    rows, n = numbered(rows, "doc_id", "text_hash")
     at = permuted(docs.sparkSession, F.col("row_number"), n, seed)
-    return rows.withColumn("slot", at).withColumn("shard", (F.col("slot") % shards).cast("int")).withColumn(
+    return rows.drop("text_hash").withColumn("slot", at).withColumn("shard", (F.col("slot") % shards).cast("int")).withColumn(
         "slot", F.floor(F.col("slot") / shards).cast("long"))
