@@ -113,7 +113,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = 2) -> No
     key = docs.schema["doc_id"].dataType.simpleString()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, last, part = encoder(tokenizer), np.array([end], "<u4").tobytes(), TaskContext.get().partitionId()
+        ids_of, last, part = encoder(tokenizer).many, np.array([end], "<u4").tobytes(), TaskContext.get().partitionId()
         held: list[tuple[object, bytes]] = []
         before = n = 0
 
@@ -125,8 +125,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = 2) -> No
 
         for batch in slices(batches, "text"):
             kind = batch.schema.types[0]
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                held.append((doc_id, ids_of(text) + last))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), ids_of(batch.column(1).to_pylist())):
+                held.append((doc_id, ids + last))
                 n += len(held[-1][1]) // 4
                 if n >= BLOCK:
                     yield block()

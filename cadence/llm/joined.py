@@ -88,9 +88,9 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     rows = docs.select("doc_id", "text")
 
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = encoder(tokenizer)
+        ids_of = encoder(tokenizer).many
         for batch in slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array([ids_of(t) for t in batch.column("text").to_pylist()], pa.binary())],
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(ids_of(batch.column("text").to_pylist()), pa.binary())],
                                              names=[*batch.schema.names[:-1], "ids"])
 
     def halved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -62,9 +62,9 @@ def pack_texts(docs: DataFrame, tokenizer: str, size: int = 1024, end: int = 0)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Checksums of the whole sequences that a text fills, and the ids that are left."""
-        ids_of, last = encoder(tokenizer), np.array([end], "<u4").tobytes()
+        ids_of, last = encoder(tokenizer).many, np.array([end], "<u4").tobytes()
         for batch in slices(batches, "text"):
-            ids = [ids_of(text) + last for text in batch.column("text").to_pylist()]
+            ids = [i + last for i in ids_of(batch.column("text").to_pylist())]
             full = [[zlib.crc32(i[at : at + 4 * size]) for at in range(0, len(i) - 4 * size + 1, 4 * size)] for i in ids]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([zlib.crc32(i) for i in ids], pa.int64()),

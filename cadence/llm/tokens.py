@@ -8,20 +8,18 @@ give the same ids, the second several times faster.
 from __future__ import annotations
 
 import base64
-import re
-from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
-CUT = re.compile(r" (?=[!-~À-ÖØ-öø-ɏ])")
-"""A space before a visible character always starts a new piece, so what follows can be encoded by itself."""
-PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+")
-SPECIAL = re.compile(r"<\|\w+\|>")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How byte-level tokenizers split text before they merge."""
 KNOWN = 700_000
-"""Words whose ids a worker remembers."""
+"""Pieces of text whose ids a worker remembers."""
+VISIBLE = np.isin(np.arange(256), np.arange(33, 127))
+LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+"""Bytes that are visible ASCII characters, and those that are ASCII letters."""
 
 
 def visible_bytes() -> dict[int, int]:
@@ -32,10 +30,10 @@ def visible_bytes() -> dict[int, int]:
 
 
 class Encoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, fast for text with common words.
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    The tokenizer must split text like a byte-level one does, before a space
-    that leads a word.  Each distinct word is encoded once and then remembered.
+    The tokenizer must split text like a byte-level one does: a new piece starts
+    at a space that leads a visible character, and where a letter ends a word.
     """
 
     def __init__(self, path: str) -> None:
@@ -44,43 +42,51 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.model = self.tokenizer.model
-        self.known: dict[str, bytes] = {}
-        self.visible = visible_bytes()
-
-    def _ids(self, chunk: str) -> bytes:
-        if PLAIN.fullmatch(chunk, 1) and chunk[0] == " ":
-            found = [t.id for t in self.model.tokenize(chunk.encode().decode("latin-1").translate(self.visible))]
-        else:
-            found = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        return np.array(found, "<u4").tobytes()
+        self.path = path
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[bytes, bytes] = {}
 
     def __call__(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers; a null text has none."""
-        if not text:
-            return b""
-        if "<|" in text and SPECIAL.search(text):
-            return self.whole(text)
-        first, *words = CUT.split(text)
-        known = self.known
-        try:
-            return (self._ids(first) if first else b"") + b"".join(map(known.__getitem__, words))
-        except KeyError:
-            if len(known) > KNOWN:
-                known.clear()
-            out = [self._ids(first) if first else b""]
-            for word in words:
-                ids = known.get(word)
-                if ids is None:
-                    ids = self._ids(" " + word)
-                    if len(word) < 64:
-                        known[word] = ids
-                out.append(ids)
-            return b"".join(out)
-
-    def whole(self, text: str) -> bytes:
-        """The same ids without the memory."""
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
+
+    def many(self, texts: list[str | None]) -> list[bytes]:
+        """The same for each of ``texts``, several times faster: each distinct piece is encoded once and then remembered."""
+        whole = {i: self(text) for i, text in enumerate(texts) if text and any(s in text for s in self.special)}
+        raw = [b"" if i in whole else (text or "").encode() for i, text in enumerate(texts)]
+        data = np.frombuffer(b"".join(raw), np.uint8)
+        if not len(data):
+            return [whole.get(i, b"") for i in range(len(texts))]
+        edges = np.cumsum([0, *map(len, raw)])
+        cut = np.zeros(len(data) + 1, bool)
+        cut[:-2] = (data[:-1] == 32) & VISIBLE[data[1:]]
+        cut[edges[1:] - 1] = False  # a text's last space doesn't lead the next text
+        cut[1:-1] |= LETTER[data[:-1]] & ~LETTER[data[1:]] & (data[1:] < 128)
+        cut[edges] = True
+        offsets = np.flatnonzero(cut)
+        pieces = pa.BinaryArray.from_buffers(
+            pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
+        ids = self._ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        each = np.asarray(pieces.indices).tolist()
+        places = np.searchsorted(offsets, edges).tolist()
+        return [whole[i] if i in whole else b"".join(map(ids.__getitem__, each[a:b])) for i, (a, b) in enumerate(zip(places, places[1:]))]
+
+    def _ids(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece; new ones that lead with a space are encoded in one go, and cut by their lengths."""
+        if len(self.known) > KNOWN:
+            self.known.clear()
+        new = [p for p in pieces if p not in self.known]
+        led = [p for p in new if p[0] == 32 and len(p) > 1 and VISIBLE[p[1]]]
+        rest = list(set(new).difference(led))
+        found = {p: np.array(e.ids, "<u4").tobytes() for p, e in zip(
+            rest, self.tokenizer.encode_batch_fast([p.decode() for p in rest], add_special_tokens=False))}
+        if led:
+            data = self(b"".join(led).decode())
+            ends = np.cumsum(token_sizes(self.path)[np.frombuffer(data, "<u4")])
+            ends = (np.searchsorted(ends, np.cumsum([len(p) for p in led])) + 1).tolist()
+            found.update((p, data[4 * a : 4 * b]) for p, a, b in zip(led, [0, *ends], ends))
+        self.known.update((p, i) for p, i in found.items() if len(p) < 64)
+        return [found[p] if p in found else self.known[p] for p in pieces]
 
 
 class RankEncoder:
@@ -97,9 +103,13 @@ class RankEncoder:
         """The ids of ``text`` as little-endian unsigned 32-bit integers; a null text has none."""
         return self.encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
 
+    def many(self, texts: list[str | None]) -> list[bytes]:
+        """The same for each of ``texts``."""
+        return [self(text) for text in texts]
+
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Callable[[str | None], bytes]:
+def encoder(path: str) -> Encoder | RankEncoder:
     """The encoder of a tokenizer file, kept for as long as the worker lives."""
     return RankEncoder(path) if path.endswith(".tiktoken") else Encoder(path)
 
@@ -114,3 +124,9 @@ def vocabulary(path: str) -> list[bytes]:
     hidden = {chr(c): b for b, c in visible_bytes().items()}
     words = sorted((i, t) for t, i in tokenizer.get_vocab().items())
     return [bytes(hidden[c] for c in t) if all(c in hidden for c in t) else t.encode() for _, t in words]
+
+
+@lru_cache(maxsize=2)
+def token_sizes(path: str) -> np.ndarray:
+    """How many bytes each id of a tokenizer file stands for."""
+    return np.array([len(word) for word in vocabulary(path)])

@@ -18,11 +18,16 @@ ODD = ["a  b", "a \n b", "x\x1c y \x85 z", "  lead", " lead", "  x é", "it's 't
 
 def test_encoders_equal_the_tokenizer():
     plain = Tokenizer.from_file(FILE + ".json")
-    for text in ODD:
-        want = plain.encode(text, add_special_tokens=False).ids
-        for kind in (".json", ".tiktoken"):
-            for _ in range(2):  # the second time from memory
-                assert np.frombuffer(encoder(FILE + kind)(text), "<u4").tolist() == want, (kind, text)
+    rng = random.Random(2)
+    mixed = ["".join(rng.choice([*ODD, " ", " a", "\n"]) for _ in range(rng.randrange(6))) for _ in range(500)]
+    texts = [*ODD, *mixed]
+    want = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    for kind in (".json", ".tiktoken"):
+        encode = encoder(FILE + kind)
+        assert [np.frombuffer(encode(text), "<u4").tolist() for text in texts] == want
+        for _ in range(2):  # the second time from memory
+            assert [np.frombuffer(ids, "<u4").tolist() for ids in encode.many(texts)] == want
+        assert encode.many([]) == [] and encode.many([None, ""]) == [b"", b""] and encode.many([None, "a ", " b", None])[0] == b""
 
 
 def test_sequences_are_full_and_their_costs_near():
