@@ -75,18 +75,22 @@ class Encoder:
         """The ids of each piece; new ones that lead with a space are encoded in one go, and cut by their lengths."""
         if len(self.known) > KNOWN:
             self.known.clear()
-        new = [p for p in pieces if p not in self.known]
-        led = [p for p in new if p[0] == 32 and len(p) > 1 and VISIBLE[p[1]]]
-        rest = list(set(new).difference(led))
-        found = {p: np.array(e.ids, "<u4").tobytes() for p, e in zip(
-            rest, self.tokenizer.encode_batch_fast([p.decode() for p in rest], add_special_tokens=False))}
+        found = list(map(self.known.get, pieces))
+        led, rest = [], []
+        for i, piece in enumerate(pieces):
+            if found[i] is None:
+                (led if piece[0] == 32 and len(piece) > 1 and 32 < piece[1] < 127 else rest).append(i)
+        for i, e in zip(rest, self.tokenizer.encode_batch_fast([pieces[i].decode() for i in rest], add_special_tokens=False)):
+            found[i] = np.array(e.ids, "<u4").tobytes()
         if led:
-            data = self(b"".join(led).decode())
+            data = self(b"".join([pieces[i] for i in led]).decode())
             ends = np.cumsum(token_sizes(self.path)[np.frombuffer(data, "<u4")])
-            ends = (np.searchsorted(ends, np.cumsum([len(p) for p in led])) + 1).tolist()
-            found.update((p, data[4 * a : 4 * b]) for p, a, b in zip(led, [0, *ends], ends))
-        self.known.update((p, i) for p, i in found.items() if len(p) < 64)
-        return [found[p] if p in found else self.known[p] for p in pieces]
+            ends = 4 * np.searchsorted(ends, np.cumsum([len(pieces[i]) for i in led])) + 4
+            start = 0
+            for i, end in zip(led, ends.tolist()):
+                found[i], start = data[start:end], end
+        self.known.update((pieces[i], found[i]) for i in led + rest if len(pieces[i]) < 64)
+        return found
 
 
 class RankEncoder:
