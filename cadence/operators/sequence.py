@@ -5,14 +5,15 @@ task; a single monitoring device or enterprise customer then becomes one huge
 task.  ``ordered_sequence`` computes the same row numbers, previous/next
 values and running sums in two levels instead:
 
-1. rows are split into (key, order bucket) groups - a day of time, or a range
+1. rows are split into (key, order bucket) groups - a minute of time, or a range
    of numbers - and the window runs inside each group in parallel;
 2. a small per-(key, bucket) summary (row count, last row, first row, sums) is
    scanned per key to give each bucket its offset and its neighbours' edge rows;
 3. the summary is joined back on (key, bucket) to finish each row.
 
-The summary has at most one row per non-empty (key, bucket), so its per-key
-scan is tiny even for the hottest key.  Results are exact, not approximate.
+The summary has at most one row per non-empty (key, bucket), half a million for
+a key that is busy every minute of a year, so its per-key scan stays small even
+for the hottest key.  Only rows of one key within one minute share a task.  Results are exact, not approximate.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DAY_MICROS = 86_400_000_000
+MINUTE_MICROS = 60_000_000
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -42,7 +43,7 @@ def _bucket(df: DataFrame, order: str, width: int | None, descending: bool = Fal
         col = F.col(order)
         if isinstance(dtype, T.TimestampType):
             col = col.cast("timestamp_ntz")
-        return F.floor(epoch_micros(col) * sign / F.lit(width or DAY_MICROS))
+        return F.floor(epoch_micros(col) * sign / F.lit(width or MINUTE_MICROS))
     if isinstance(dtype, T.DateType):
         return F.floor(F.datediff(F.col(order), F.lit("1970-01-01").cast("date")) * sign / F.lit(width or 1))
     return F.floor(F.col(order) * sign / F.lit(width or 1024))
@@ -79,7 +80,7 @@ def ordered_sequence(
     "carry" then look towards later rows.
 
     ``order`` is a timestamp, date or number; ``bucket_width`` is in its unit
-    (microseconds for timestamps, default one day).  The ordering should be
+    (microseconds for timestamps, default one minute).  The ordering should be
     total - make ``tiebreak`` end in a unique column.  Rows with a NULL key or
     NULL ``order`` value get NULL in every added column.
     """

@@ -9,7 +9,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cadence.operators.sequence import ordered_sequence
+from cadence.operators.sequence import _bucket, ordered_sequence
 
 
 def _rows():
@@ -74,3 +74,18 @@ def test_descending_carry_looks_forward(spark):
                      .alias("next_ref"), F.row_number().over(w).alias("n"))
     assert {r[0]: (r[1], r[2]) for r in got.select("id", "next_ref", "n").collect()} == \
         {r[0]: (r[1], r[2]) for r in want.collect()}
+
+
+def test_busy_day_is_split(spark):
+    """All rows of one key lie within a day: many groups share the work, and the numbers are those of one window."""
+    rnd = random.Random(9)
+    base = dt.datetime(2024, 1, 1)
+    rows = [("hot", base + dt.timedelta(seconds=rnd.randrange(86_400)), f"r{i:04d}", i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, id string, v int")
+    groups, largest = df.groupBy(_bucket(df, "ts", None).alias("b")).count().agg(F.count("*"), F.max("count")).first()
+    assert groups > 1000 and largest < 15
+    got = ordered_sequence(df, ["k"], "ts", ["id"], number="n", previous={"prev_id": "id"}, running={"cum": "v"})
+    w = Window.partitionBy("k").orderBy("ts", "id")
+    want = df.select("id", F.row_number().over(w).alias("n"), F.lag("id").over(w).alias("prev_id"),
+                     F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"))
+    assert {tuple(r) for r in got.select("id", "n", "prev_id", "cum").collect()} == {tuple(r) for r in want.collect()}
