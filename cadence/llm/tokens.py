@@ -15,8 +15,8 @@ import pyarrow as pa
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How byte-level tokenizers split text before they merge."""
-KNOWN = 700_000
-"""Pieces of text whose ids a worker remembers."""
+KNOWN = 300_000
+"""Pieces of text whose ids a worker remembers; beyond that it keeps those that it still meets."""
 VISIBLE = np.isin(np.arange(256), np.arange(33, 127))
 LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 """Bytes that are visible ASCII characters, and those that are ASCII letters."""
@@ -74,7 +74,7 @@ class Encoder:
     def _ids(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of each piece; new ones that lead with a space are encoded in one go, and cut by their lengths."""
         if len(self.known) > KNOWN:
-            self.known.clear()
+            self.known = {piece: self.known[piece] for piece in pieces if piece in self.known}
         found = list(map(self.known.get, pieces))
         led, rest = [], []
         for i, piece in enumerate(pieces):

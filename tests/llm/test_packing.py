@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from cadence.llm import packing
+from cadence.llm import packing, tokens
 from cadence.llm.tokens import encoder
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k")
@@ -30,6 +30,13 @@ def test_encoders_equal_the_tokenizer():
         assert encode.many([]) == [] and encode.many([None, ""]) == [b"", b""] and encode.many([None, "a ", " b", None])[0] == b""
 
 
+def test_a_full_memory_changes_nothing(monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN", 5)
+    encode = tokens.Encoder(FILE + ".json")
+    for text in ODD * 2:
+        assert encode.many([text, "a b", text]) == [encode(text), encode("a b"), encode(text)]
+
+
 def test_sequences_are_full_and_their_costs_near():
     rng = random.Random(3)
     lengths = [rng.randrange(1, 300) for _ in range(500)]
