@@ -123,7 +123,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = 2) -> No
                  pa.array([[len(x) // 4 for _, x in held]], pa.list_(pa.int64())), pa.array([b"".join(x for _, x in held)], pa.binary())],
                 names=["part", "before", "doc_ids", "lengths", "ids"])
 
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1_000_000):  # encoding takes many times a text's memory
             kind = batch.schema.types[0]
             for doc_id, ids in zip(batch.column(0).to_pylist(), ids_of(batch.column(1).to_pylist())):
                 held.append((doc_id, ids + last))
