@@ -26,8 +26,10 @@ GROUP = 200
 """A group counts as much as its language once it has so many texts, and a language as much as the whole."""
 CUTOFF = 30.0
 """Squared distance beyond which a text goes; chance takes fewer than two texts in 100,000 of a normal distribution beyond it."""
-NOISE = {"length": 1.0, "word": 0.08, "symbols": 0.25, "lines": 0.15, "repeats": 0.15}
-"""Transformed statistics, and the deviation of each that is harmless even where all other texts agree."""
+NOISE = {"word": 0.08, "symbols": 0.25, "lines": 0.15, "repeats": 0.15}
+"""Transformed statistics, and the deviation of each that is harmless even where all other texts agree.
+
+Length is none of them: long texts are as good as others, and the base rules reject short ones."""
 
 
 def _let(value: Column, body) -> Column:
@@ -70,7 +72,7 @@ def text_statistics(text: Column) -> Column:
 def _transformed() -> list[Column]:
     """The statistics on scales on which clean texts spread evenly, in units of ``NOISE``."""
     n = F.greatest("n_words", F.lit(1))
-    values = {"length": F.log1p("n_words"), "word": F.log(F.greatest("word_chars", F.lit(1)) / n),
+    values = {"word": F.log(F.greatest("word_chars", F.lit(1)) / n),
               "symbols": F.log1p(100 * F.col("n_symbols") / F.greatest("word_chars", F.lit(1))),
               "lines": F.sqrt(F.col("n_dup_lines") / n), "repeats": F.col("n_repeat_words") / n}
     return [(v / NOISE[k]).alias(k) for k, v in values.items()]

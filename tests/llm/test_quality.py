@@ -36,3 +36,10 @@ def test_outliers_go_and_their_like_stay(spark):
     kept = {r.doc_id for r in quality_rules(spark.createDataFrame(rows, COLUMNS)).where("kept").collect()}
     assert kept == set(range(300))
     assert quality_rules(spark.createDataFrame([], COLUMNS)).count() == 0
+
+
+def test_a_clean_text_may_have_any_length(spark):
+    rng = random.Random(3)
+    words = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randrange(2, 9))) for _ in range(n))
+    rows = [(i, words(rng.randrange(60, 400)), "en", "s") for i in range(300)] + [(300, words(900_000), "en", "s")]  # the last has 5 MB
+    assert quality_rules(spark.createDataFrame(rows, COLUMNS)).where("kept").count() == 301
