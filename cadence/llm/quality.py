@@ -1,9 +1,10 @@
 """Rejects texts whose statistics are unlike those of their language and source.
 
 Each (language, source) group gets a robust centre and scatter: the mean and
-covariance of the share of its texts with the smallest determinant, found by
-repeated concentration steps.  A text far from that centre, in Mahalanobis
-distance, is an outlier.  Junk among the texts hardly moves the estimates.
+covariance of the half of its distinct texts with the smallest determinant,
+found by repeated concentration steps.  A text far from that centre, in
+Mahalanobis distance, is an outlier.  Neither junk among the texts nor a text
+with many copies moves the estimates much.
 Everything is a column expression or an aggregate that Spark combines before
 the shuffle.
 """
@@ -19,8 +20,10 @@ from cadence.runtime import materialize
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
-SHARE = 0.75
-"""Share of a group's texts that the estimates rest on."""
+SHARE = 0.5
+"""Share of a group's distinct texts that the estimates rest on."""
+SPREAD = 2.11
+"""A normal distribution of four statistics has so many times the covariance of its nearest ``SHARE``."""
 STEPS = 4
 GROUP = 200
 """A group counts as much as its language once it has so many texts, and a language as much as the whole."""
@@ -96,14 +99,14 @@ def _pooled(groups: DataFrame, wide: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _factors(moments: DataFrame) -> DataFrame:
-    """The mean and the Cholesky factor of the covariance, which has ``NOISE`` added; one narrow row for each group."""
+    """The mean and the Cholesky factor of the covariance, scaled by ``SPREAD`` and with ``NOISE`` added; one narrow row for each group."""
     p = len(NOISE)
     at = lambda i, j: i * (i + 1) // 2 + j
     rows = moments.withColumn("mean", F.transform("sums", lambda s: s / F.col("n")))
     for i in range(p):
         for j in range(i + 1):
-            cov = F.col("products")[at(i, j)] / F.col("n") - F.col("mean")[i] * F.col("mean")[j] + F.lit(float(i == j))
-            rest = reduce(Column.__sub__, (F.col(f"f{i}{k}") * F.col(f"f{j}{k}") for k in range(j)), cov)
+            cov = F.col("products")[at(i, j)] / F.col("n") - F.col("mean")[i] * F.col("mean")[j]
+            rest = reduce(Column.__sub__, (F.col(f"f{i}{k}") * F.col(f"f{j}{k}") for k in range(j)), SPREAD * cov + F.lit(float(i == j)))
             rows = rows.withColumn(f"f{i}{j}", F.sqrt(F.greatest(rest, F.lit(1e-6))) if i == j else rest / F.col(f"f{j}{j}"))
     return rows.select("lang", "source", "mean", F.array(*(F.col(f"f{i}{j}") for i in range(p) for j in range(i + 1))).alias("factor"))
 
@@ -133,7 +136,8 @@ def quality_rules(docs: DataFrame) -> DataFrame:
 
     ``base_failed`` marks texts under 50 words or with more than half of their
     words in repeated windows.  They and the outliers are not ``kept``.  The
-    estimates use only texts that pass the base rules.  Null languages and
+    estimates use only texts that pass the base rules, and each text once in
+    its group, but every row is judged.  Null languages and
     sources are groups of their own; null and empty texts fail.  Repeated rows
     come back as often as they came; other columns are ignored.  ``text_hash``
     tells rows with the same id apart.
@@ -146,7 +150,7 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     good = scaled.where("NOT base_failed")
 
     # Start from each statistic's distance to its median, and then concentrate.
-    narrow = good.select("lang", "source", *NOISE)
+    narrow = materialize(good.select("lang", "source", "text_hash", *NOISE).dropDuplicates(["lang", "source", "text_hash"]).drop("text_hash"), "distinct")
     middle = narrow.groupBy("lang", "source").agg(F.array(*(F.percentile_approx(a, 0.5) for a in NOISE)).alias("mean"))
     p = len(NOISE)
     unit = F.array(*(F.lit(float(i == j)) for i in range(p) for j in range(i + 1)))

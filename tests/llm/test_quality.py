@@ -43,3 +43,14 @@ def test_a_clean_text_may_have_any_length(spark):
     words = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randrange(2, 9))) for _ in range(n))
     rows = [(i, words(rng.randrange(60, 400)), "en", "s") for i in range(300)] + [(300, words(900_000), "en", "s")]  # the last has 5 MB
     assert quality_rules(spark.createDataFrame(rows, COLUMNS)).where("kept").count() == 301
+
+
+def test_copies_of_junk_hide_no_junk(spark):
+    rng = random.Random(4)
+    clean = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randrange(2, 9))) for _ in range(rng.randrange(60, 400)))
+    menu = clean().replace(" ", " ### ")
+    rows = [(i, clean(), "en", "s") for i in range(300)] + [(1000 + i, menu, "en", "s") for i in range(200)]
+    rows += [(2000 + i, clean().replace(" ", " ### "), "en", "s") for i in range(20)]
+    got = quality_rules(spark.createDataFrame(rows, COLUMNS))
+    assert got.count() == 520
+    assert {r.doc_id for r in got.where("kept").collect()} == set(range(300))
