@@ -107,6 +107,10 @@ class RankEncoder:
         """The ids of ``text`` as little-endian unsigned 32-bit integers; a null text has none."""
         return self.encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
 
+    def ordinary(self, text: str | None) -> bytes:
+        """The same, but ``<|endoftext|>`` is text like any other and never gives its own id."""
+        return self.encoding.encode_to_numpy(text or "", disallowed_special=()).astype("<u4").tobytes()
+
     def many(self, texts: list[str | None]) -> list[bytes]:
         """The same for each of ``texts``."""
         return [self(text) for text in texts]
