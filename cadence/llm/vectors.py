@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,16 +78,13 @@ def link_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     counts the other rows linked directly, ``component_id`` is the smallest
     vec_id that links reach, and ``kept`` marks the rows that have it.  Vectors
     that are null, empty, zero, or hold a null or non-finite component have no
-    links, nor have those of another width than the most common one.  Equal
-    vectors are compared as one, and each row counts.  Rows without an id take
-    part, and the smallest id still names them; other columns are ignored.
+    links.  Vectors of each width are compared among themselves.  Equal vectors
+    are compared as one, and each row counts.  Rows without an id take part, and
+    the smallest id still names them; other columns are ignored.
     """
     good = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("embedding", lambda v: v != 0)
-    rows = vectors.select("vec_id", F.when(good, F.col("embedding")).alias("embedding")).withColumn(
-        "same", F.when(F.col("embedding").isNotNull(), F.xxhash64("embedding")))
-    widths = rows.groupBy(F.size("embedding").alias("width")).count().where("width > 0").orderBy(F.desc("count"), "width").first()
-    width = widths.width if widths else 1
-    rows = materialize(rows.withColumn("same", F.when(F.size("embedding") == width, F.col("same"))), "vectors")
+    rows = materialize(vectors.select("vec_id", F.when(good, F.col("embedding")).alias("embedding")).withColumn(
+        "same", F.when(F.col("embedding").isNotNull(), F.xxhash64("embedding"))), "vectors")
     distinct = rows.where("same IS NOT NULL").groupBy("same").agg(
         F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("least"))
 
@@ -94,20 +92,23 @@ def link_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                found = buckets(_matrix(batch.column("embedding"), width))
-                yield pa.RecordBatch.from_arrays([*batch.columns, lists(found.ravel(), np.full(len(found), found.shape[1]))],
-                                                 names=[*batch.schema.names, "buckets"])
+            widths = np.asarray(pc.list_value_length(batch.column("embedding")))
+            for width in np.unique(widths).tolist():
+                alike = batch.filter(pa.array(widths == width))
+                found = buckets(_matrix(alike.column("embedding"), width))
+                yield pa.RecordBatch.from_arrays(
+                    [*alike.columns, pa.array(np.full(len(found), width), pa.int32()), lists(found.ravel(), np.full(len(found), found.shape[1]))],
+                    names=[*batch.schema.names, "width", "buckets"])
 
     hashes = materialize(distinct.mapInArrow(
-        hashed, f"same long, embedding {value}, copies long, least {key}, buckets array<long>"), "hashes")
-    placed = hashes.select("same", F.explode("buckets").alias("bucket"))
-    sizes = materialize(placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select(
-        "bucket", F.ceil(F.col("n") / ROWS_PER_BLOCK).alias("blocks")), "sizes")
+        hashed, f"same long, embedding {value}, copies long, least {key}, width int, buckets array<long>"), "hashes")
+    placed = hashes.select("same", "width", F.explode("buckets").alias("bucket"))
+    sizes = materialize(placed.groupBy("width", "bucket").agg(F.count("*").alias("n")).where("n > 1").select(
+        "width", "bucket", F.ceil(F.col("n") / ROWS_PER_BLOCK).alias("blocks")), "sizes")
     # A bucket of several blocks is compared two blocks at a time.
-    tasks = (placed.join(sizes, "bucket").withColumn("own", F.pmod(F.xxhash64("same"), F.col("blocks")))
+    tasks = (placed.join(sizes, ["width", "bucket"]).withColumn("own", F.pmod(F.xxhash64("same"), F.col("blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .select("same", "bucket", "own", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("task"),
+             .select("same", "bucket", "own", F.xxhash64("width", "bucket", F.least("own", "other"), F.greatest("own", "other")).alias("task"),
                      (F.col("own") != F.col("other")).alias("across")))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +116,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
         for _, group in sorted_groups(batches, "task"):
             if group.num_rows < 2:
                 continue
-            x = _matrix(group.column("embedding"), width)
+            x = _matrix(group.column("embedding"), len(group.column("embedding")[0]))
             same, copies, own = (np.asarray(group.column(c)) for c in ("same", "copies", "own"))
             linked = x @ x.T >= least
             np.fill_diagonal(linked, False)

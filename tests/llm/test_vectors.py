@@ -14,12 +14,12 @@ def at_cosine(rng, x, cosine):
 
 
 def brute(rows, least):
-    good = {i: np.array(v, float) for i, v in rows if v and None not in v and np.isfinite(v).all() and any(v) and len(v) == 64}
+    good = {i: np.array(v, float) for i, v in rows if v and None not in v and np.isfinite(v).all() and any(v)}
     unit = {i: v / np.linalg.norm(v) for i, v in good.items()}
     name, links = {i: i for i, _ in rows}, {i: 0 for i, _ in rows}
     for i in unit:
         for j in unit:
-            if i < j and unit[i] @ unit[j] >= least:
+            if i < j and len(unit[i]) == len(unit[j]) and unit[i] @ unit[j] >= least:
                 links[i], links[j] = links[i] + 1, links[j] + 1
                 a, b = sorted((name[i], name[j]))
                 name = {k: a if n == b else n for k, n in name.items()}
@@ -35,6 +35,9 @@ def test_links_equal_brute_force(spark, monkeypatch):
             rows += [base, *(at_cosine(rng, base, cosine) for _ in range(3))]
     crowd = rng.normal(size=64)
     rows += [crowd + rng.normal(size=64) * 0.1 for _ in range(40)] + [crowd] * 5
+    for width in (1, 48, 100):  # the first 48 components of a vector are another vector
+        other = rng.normal(size=width)
+        rows += [other, other, other + rng.normal(size=width) * 0.01, crowd[:width]]
     rows = [(i, np.float32(v).tolist()) for i, v in enumerate(rows)]
     rows += [(900, None), (901, []), (902, [0.0] * 64), (903, [float("nan")] * 64), (904, [None] * 64), (905, [1.0] * 3),
              (906, [float("inf")] * 64), (907, [1e38] * 64), (908, [1e-38] * 64)]
