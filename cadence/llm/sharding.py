@@ -36,8 +36,13 @@ def feistel(x: Column, left: int, right: int, seed: int) -> Column:
 
 
 def _walk(spark: SparkSession, n: int, left: int, right: int, seed: int) -> int:
-    """The most passes that any row number needs: those outside the table, fewer than its square root, are followed in."""
-    outside, passes = spark.range(n, left * right).select(F.col("id").alias("x")), 1
+    """The most passes that any row number needs: spare ones, fewer than the table's square root, are followed in.
+
+    Only those that a number inside the table maps to are followed.  They come
+    back in, while others may map among themselves for ever.
+    """
+    spare, passes = spark.range(n, left * right).select(F.col("id").alias("x")), 1
+    outside = spare.subtract(spare.select(feistel(F.col("x"), left, right, seed).alias("x")))
     while not outside.isEmpty():
         outside = outside.select(feistel(F.col("x"), left, right, seed).alias("x")).where(F.col("x") >= n)
         passes += 1

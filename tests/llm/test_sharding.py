@@ -14,6 +14,12 @@ def test_permutation(spark, n):
         assert sum(abs(a - b) for a, b in zip(got, got[1:])) / n > n / 5  # neighbours part
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_spare_numbers_may_map_among_themselves(spark, seed):
+    got = [r[0] for r in spark.range(3).select(permuted(spark, F.col("id"), 3, seed)).collect()]
+    assert sorted(got) == [0, 1, 2]
+
+
 def test_shards_are_even_and_repeatable(spark):
     rows = [(i, f"text {i}") for i in range(203)] + [(None, "a"), (None, None), (7, "text 7"), (9, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS part", "2 AS slot")
