@@ -19,6 +19,7 @@ from cadence.llm.huffman import read_tokens, write_tokens
 from cadence.llm.jaccard import link_texts
 from cadence.llm.joined import decode, encode_texts
 from cadence.llm.packing import pack_texts
+from cadence.llm.patterns import pack_by_patterns
 from cadence.llm.quality import quality_rules
 from cadence.llm.sharding import shuffled_shards
 from cadence.llm.tokens import vocabulary
@@ -100,3 +101,8 @@ def document_encodings(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 1024 tokens."""
     return pack_texts(table(spark, root, "documents"), tokenizer(), size=1024, end=0)
+
+
+def pattern_packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document lies in as few training sequences of 2048 tokens as can be, cut only where it is longer."""
+    return pack_by_patterns(table(spark, root, "documents"), tokenizer("word_bpe_49k.json"), size=2048, end=0)
