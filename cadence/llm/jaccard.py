@@ -106,13 +106,18 @@ def _described(words: int, percent: int):
             sets = [shingles(text, words) for text in batch.column("text").to_pylist()]
             sizes = np.array([len(grams) for grams in sets])
             keys = [block_keys(grams, percent) for grams in sets]
-            whole = [np.add.reduce(mix(grams + STEP)) for grams in sets]
+            whole = _signed(mix(np.array([np.add.reduce(mix(grams + STEP)) for grams in sets], np.uint64)))
+            # Texts that agree on a block here are linked at once, and only the first of them carries the block on.
+            row = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+            found, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+            met = np.unique(np.stack([row, row[first][which]], 1)[np.not_equal(whole[row], whole[row[first][which]])], axis=0)
+            order = np.argsort(first)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()),
-                 pa.array(np.searchsorted(size_classes(percent), sizes, "right"), pa.int32()),
-                 pa.array(_signed(mix(np.array(whole, np.uint64)))),
-                 lists(_signed(np.concatenate(keys)), np.array([len(k) for k in keys]))],
-                names=["doc_id", "text_hash", "n_shingles", "size_class", "set_id", "blocks"])
+                 pa.array(np.searchsorted(size_classes(percent), sizes, "right"), pa.int32()), pa.array(whole),
+                 lists(_signed(found[order]), np.bincount(row[first], minlength=len(keys))),
+                 lists(whole[met[:, 1]], np.bincount(met[:, 0], minlength=len(keys)))],
+                names=["doc_id", "text_hash", "n_shingles", "size_class", "set_id", "blocks", "near"])
     return run
 
 
@@ -156,7 +161,7 @@ def _multiplied(words: int, percent: int):
                 continue
             texts = rows.column("text")
             sets = [shingles(texts[int(i)].as_py(), words) for i in first]
-            size, shared = np.array([len(s) for s in sets], np.float64), overlaps(sets)
+            size, shared = np.array([len(s) for s in sets]), overlaps(sets).astype(np.int64)
             linked = 100 * shared >= percent * (size[:, None] + size - shared)
             if pairs := spanning_links(linked):
                 a, b = np.array(pairs).T
@@ -204,11 +209,12 @@ def link_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     sets = materialize(texts.select("doc_id", "text_hash", F.col("text").cast("binary").alias("text")).mapInArrow(
         _described(words, percent),
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, n_shingles long, size_class int, set_id long, blocks array<long>"), "sets")
-    keyed = sets.select("set_id", F.explode("blocks").alias("block"))
-    shared = materialize(keyed.groupBy("block").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
-                         .where("a <> b").select("block", "a"), "shared")
-    grouped = connected_components(keyed.join(shared, "block").select("a", F.col("set_id").alias("b")))
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, n_shingles long, size_class int, set_id long, blocks array<long>, near array<long>"), "sets")
+    keyed = sets.select("set_id", F.explode("blocks").alias("block")).where(
+        "set_id IS NOT NULL AND block IS NOT NULL").repartition("block")  # both readers then need the same filter and share one exchange
+    shared = keyed.groupBy("block").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b").select("block", "a")
+    grouped = connected_components(keyed.join(shared, "block").select("a", F.col("set_id").alias("b")).union(
+        sets.select("set_id", F.explode("near"))))
 
     one = F.min(F.struct("doc_id", "text_hash", "n_shingles", "size_class"))  # a text to stand for each set
     members = materialize(sets.join(grouped.withColumnRenamed("id", "set_id"), "set_id").groupBy("set_id", "root")

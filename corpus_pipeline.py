@@ -19,30 +19,36 @@ from cadence.runtime import job_dir
 
 def _chosen(docs: DataFrame, verdict: DataFrame, how: str) -> DataFrame:
     """The rows of ``docs`` that ``verdict`` (doc_id, text_hash) has, or with ``left_anti`` the others."""
-    right = verdict.select(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"))
-    return docs.join(right, F.col("doc_id").eqNullSafe(F.col("of")) & F.xxhash64("text").eqNullSafe(F.col("hash")), how)
+    rows = docs.select(F.struct("*").alias("row"))  # one column, so that no name of its own can clash
+    return rows.join(verdict.select("doc_id", "text_hash"), F.col("row.doc_id").eqNullSafe(F.col("doc_id")) &
+                     F.xxhash64("row.text").eqNullSafe(F.col("text_hash")), how).select("row.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops short, repetitive and outlying documents."""
+    """Drops short, repetitive and outlying documents, null and empty ones among them.  Repeated rows share their fate."""
     return _chosen(docs, quality_rules(docs).where("NOT kept"), "left_anti")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops toxic documents, as the labels teach them."""
+    """Drops toxic documents, as the labels teach them.  Null and empty texts are not toxic, and repeated rows share their fate."""
     model = learn(docs, queries.table(spark, sf_dir, "labels"))
-    return toxic_passages(docs, model, tuple(docs.columns)).where(F.col("toxicity") < queries.TOXIC).select(docs.columns)
+    rows = docs.select("text", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
+    return toxic_passages(rows, model, ("row", "text")).where(F.col("toxicity") < queries.TOXIC).select(
+        *(c if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group that shares four fifths of its five-word shingles."""
+    """Keeps one document of each group that shares four fifths of its five-word shingles.
+
+    Null and empty texts resemble nothing and stay; of repeated rows one stays.
+    """
     kept = _chosen(docs, link_texts(docs, words=5, percent=80).where("kept"), "left_semi")
-    again = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
-    return kept.withColumn("again", again).where("again = 1").select(docs.columns)
+    turn = F.row_number().over(Window.partitionBy("row.doc_id", F.xxhash64("row.text")).orderBy("row.doc_id"))
+    return kept.select(F.struct("*").alias("row")).withColumn("turn", turn).where("turn = 1").select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of text in sequences of 1024 tokens."""
+    """The place of every piece of text in sequences of 1024 tokens; a null or empty text is an end mark."""
     return pack_texts(docs, queries.tokenizer("byte_bpe_50k.tiktoken"))
 
 
