@@ -8,6 +8,8 @@ zone).  Invalid calendar values (month 13) still come back NULL from
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,3 +68,8 @@ def seconds_between(start: Column, end: Column) -> Column:
 def hours_between(start: Column, end: Column) -> Column:
     """``end - start`` in hours with the fraction, as a double (one division of microseconds)."""
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(3_600_000_000.0)
+
+
+def wall_clock(t: dt.datetime) -> Column:
+    """A literal ``timestamp_ntz`` that reads like ``t`` whatever the session time zone is."""
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")

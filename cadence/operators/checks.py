@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.functions.timestamps import wall_clock
 from cadence.operators.sequence import ordered_sequence
 
 
@@ -307,11 +308,11 @@ def missing_periods(df: DataFrame, column: str, start, end, seconds: int, exclud
     Periods include their start but not their end.  ``exclude`` is a condition
     on ``period_start`` for periods that may be empty.
     """
-    period = lambda t: F.floor(F.timestamp_diff("SECOND", F.lit(start).cast("timestamp_ntz"), t) / seconds)
-    present = df.where((F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end))).select(period(F.col(column)).alias("period")).distinct()
+    period = lambda t: F.floor(F.timestamp_diff("SECOND", wall_clock(start), t) / seconds)
+    present = df.where((F.col(column) >= wall_clock(start)) & (F.col(column) < wall_clock(end))).select(period(F.col(column)).alias("period")).distinct()
     n = -(-int((end - start).total_seconds()) // seconds)
     empty = df.sparkSession.range(n).withColumnRenamed("id", "period").join(present, "period", "left_anti").select(
-        F.timestamp_add("SECOND", F.col("period") * seconds, F.lit(start).cast("timestamp_ntz")).alias("period_start"))
+        F.timestamp_add("SECOND", F.col("period") * seconds, wall_clock(start)).alias("period_start"))
     return empty if exclude is None else empty.where(~exclude)
 
 

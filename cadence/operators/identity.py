@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from cadence.operators.sequence import ordered_sequence
 from cadence.operators.staging import IDENTIFY
 from cadence.operators.streams import STREAM_COLUMNS, number_occurrences
+from cadence.runtime import materialize
 
 WINDOW_OPEN = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 WINDOW_CLOSE = "TIMESTAMP_NTZ'2200-01-01 00:00:00'"
@@ -133,3 +134,25 @@ def resolve(rows: DataFrame, windows: DataFrame) -> DataFrame:
     base = rows.select(*[c for c in STREAM_COLUMNS if c in rows.columns and c not in
                          ("activity_occurrence", "activity_repeated_at")])
     return number_occurrences(attribute(base, windows)).select(*STREAM_COLUMNS)
+
+
+def relabelled(rows: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Devices whose windows differ between two states, and their ``rows`` that the new state gives another customer.
+
+    A device differs if any window was added, removed or changed.  Rows that
+    name a customer themselves keep it in both states and never count.
+    """
+    device = "anonymous_customer_id"
+    whole = F.struct(*[c for c in WINDOW_COLUMNS if c != device])
+    state = lambda windows, of: windows.select(device, whole.alias("window"), F.lit(of).alias("of"))
+    differ = state(before, 0).unionByName(state(after, 1)).groupBy(device, "window").agg(
+        F.count_if(F.col("of") == 0).alias("old"), F.count_if(F.col("of") == 1).alias("new")).groupBy(device).agg(
+        F.sum("old").alias("windows_before"), F.sum("new").alias("windows_after"), F.bool_or(F.col("old") != F.col("new")).alias("differs"))
+    changed = materialize(differ.where("differs").drop("differs"), "changed_devices")
+
+    open_ = rows.where(F.col("customer").isNull()).select("activity_id", device, "customer", "ts").join(changed.select(device), device, "left_semi")
+    once = attribute(open_, before).withColumnRenamed("customer", "was").withColumn("customer", F.lit(None).cast("string"))
+    moved = attribute(once, after).where(~F.col("customer").eqNullSafe(F.col("was")))
+    found = moved.groupBy(device).agg(F.count("*").alias("relabelled_rows"), F.min("ts").alias("relabelled_from"), F.max("ts").alias("relabelled_to"))
+    return changed.join(found, device, "left").select(device, "windows_before", "windows_after", F.coalesce("relabelled_rows", F.lit(0)).cast("bigint").alias("relabelled_rows"),
+                                                      "relabelled_from", "relabelled_to")

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.functions.timestamps import parse_utc_millis, seconds_between
+from cadence.functions.timestamps import parse_utc_millis, seconds_between, wall_clock
 from cadence.operators import checks as ck
 from cadence.operators import series
 from cadence.operators.audit import audit
@@ -152,12 +152,12 @@ def check_uuid_unique_proportion(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_usage_recency_by_model(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    cutoff = F.timestamp_add("DAY", F.lit(-1), F.lit(as_of).cast("timestamp_ntz"))
+    cutoff = F.timestamp_add("DAY", F.lit(-1), wall_clock(as_of))
     return ck.recency(_mu(spark, root), "ts", cutoff, ["model"], "latest_ts")
 
 
 def check_recent_data_per_app(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    cutoff = F.timestamp_add("DAY", F.lit(-3), F.lit(as_of).cast("timestamp_ntz"))
+    cutoff = F.timestamp_add("DAY", F.lit(-3), wall_clock(as_of))
     return ck.recency(app_events(spark, root), "etl_tstamp", cutoff, ["app_id"], "latest_etl_tstamp")
 
 

@@ -158,3 +158,31 @@ SELECT CAST(ts AS DATE) AS date_day, activity, count(*) AS rows,
        CAST(coalesce(sum(revenue_impact), 0) AS DECIMAL(28,2)) AS revenue
 FROM resolved GROUP BY 1, 2
 """
+
+# What was known before April: identity rows and stream rows that had arrived by then.
+IDENTITY_STITCHING_AUDIT_SQL = ACTIVITY_ROWS_CTE + """
+, late AS (SELECT DISTINCT uuid FROM event_data WHERE received_at >= TIMESTAMP '2025-04-01'),
+first_before AS (
+  SELECT * FROM ident WHERE (activity = 'identify' OR ts < TIMESTAMP '2025-04-01') AND activity_id NOT IN (SELECT uuid FROM late)
+  QUALIFY row_number() OVER (PARTITION BY anonymous_customer_id, customer ORDER BY ts, activity_id) = 1),
+old AS (
+  SELECT anonymous_customer_id, customer, ts AS identity_timestamp,
+         CASE WHEN row_number() OVER w = 1 THEN TIMESTAMP '1970-01-01' ELSE ts - INTERVAL 30 MINUTE END AS window_start,
+         coalesce(lead(ts) OVER w - INTERVAL 30 MINUTE, TIMESTAMP '2200-01-01') AS window_end
+  FROM first_before WINDOW w AS (PARTITION BY anonymous_customer_id ORDER BY ts, activity_id)),
+changed AS (
+  SELECT DISTINCT anonymous_customer_id FROM (
+    (SELECT * FROM old EXCEPT SELECT * FROM windows) UNION ALL (SELECT * FROM windows EXCEPT SELECT * FROM old))),
+moved AS (
+  SELECT a.anonymous_customer_id, a.ts FROM act a
+  LEFT JOIN old o ON a.anonymous_customer_id = o.anonymous_customer_id AND a.ts > o.window_start AND a.ts <= o.window_end
+  LEFT JOIN windows n ON a.anonymous_customer_id = n.anonymous_customer_id AND a.ts > n.window_start AND a.ts <= n.window_end
+  WHERE a.customer IS NULL AND (a.activity IN ('viewed_page', 'identify') OR a.ts < TIMESTAMP '2025-04-01')
+    AND a.activity_id NOT IN (SELECT uuid FROM late) AND o.customer IS DISTINCT FROM n.customer)
+SELECT c.anonymous_customer_id,
+       (SELECT count(*) FROM old o WHERE o.anonymous_customer_id = c.anonymous_customer_id) AS windows_before,
+       (SELECT count(*) FROM windows w WHERE w.anonymous_customer_id = c.anonymous_customer_id) AS windows_after,
+       count(m.ts) AS relabelled_rows, min(m.ts) AS relabelled_from, max(m.ts) AS relabelled_to
+FROM changed c LEFT JOIN moved m ON m.anonymous_customer_id = c.anonymous_customer_id
+GROUP BY c.anonymous_customer_id
+"""

@@ -13,11 +13,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.functions.timestamps import wall_clock
 from cadence.operators import checks as ck
 from cadence.operators import identity as idt
 from cadence.operators import incremental as inc
+from cadence.operators.keyed import KeyedTable
 from cadence.operators.staging import IDENTIFY, stage_event_data, stage_payment_data
-from cadence.plans.identity import windows_plan
+from cadence.plans.identity import activity_rows, windows_plan
+from cadence.plans.staging import staged_all
 from cadence.runtime import job_dir
 from cadence.sources.raw import read_raw
 
@@ -37,17 +40,17 @@ def identity_rows_with_arrival(spark: SparkSession, root: str) -> DataFrame:
     return rows[0].unionByName(rows[1])
 
 
-def _split(rows: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:
-    before = F.col("arrived_at") < F.lit(cutoff).cast("timestamp_ntz")
+def _split(rows: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    before = F.col("arrived_at") < wall_clock(cutoff)
     return rows.where(before).drop("arrived_at"), rows.where(~before).drop("arrived_at")
 
 
-def _history(spark: SparkSession, out_dir: str, batches: list[DataFrame]) -> inc.VersionLog:
-    """Identity history: each batch's rows appended (by activity id) as a new version."""
-    log = inc.VersionLog(spark, os.path.join(out_dir, "history"))
-    for n, b in enumerate(batches, start=1):
-        inc.upsert_batch(log, n, b, ["activity_id"])
-    return log
+def _history(spark: SparkSession, out_dir: str, batches: list[DataFrame]) -> KeyedTable:
+    """Identity history by device: each batch's rows added by activity id as a new version."""
+    history = KeyedTable(spark, os.path.join(out_dir, "history"), ["anonymous_customer_id", "activity_id"], ["anonymous_customer_id"])
+    for n, batch in enumerate(batches, start=1):
+        history.upsert(n, batch)
+    return history
 
 
 def identity_change_detector_incremental_job(spark: SparkSession, root: str, out_dir: str,
@@ -56,39 +59,50 @@ def identity_change_detector_incremental_job(spark: SparkSession, root: str, out
     batch; touched devices are recomputed from full history and upserted."""
     b1, b2 = _split(identity_rows_with_arrival(spark, root), cutoff)
     history = _history(spark, out_dir, [b1, b2])
-    log = inc.VersionLog(spark, os.path.join(out_dir, "summary"))
-    inc.apply_batch(log, 1, lambda prev: idt.change_summary(history.read(1)))
-    return inc.apply_batch(log, 2, lambda prev: inc.refresh_change_summary(
-        prev, history.read(2), inc.touched_devices(b2)))
+    summary = KeyedTable(spark, os.path.join(out_dir, "summary"), ["anonymous_customer_id"])
+    summary.upsert(1, idt.change_summary(history.read(1)))
+    return inc.refresh_change_summary(summary, 2, history, inc.touched_devices(b2))
 
 
 def identity_change_detector_incremental(spark: SparkSession, root: str) -> DataFrame:
     return identity_change_detector_incremental_job(spark, root, job_dir(spark, "identity_change_detector_incremental"))
 
 
-def identity_time_windows_incremental_job(spark: SparkSession, root: str, out_dir: str, cutoff=CUTOFF,
-                                          as_of=AS_OF, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Run 1: windows from rows arrived before ``cutoff``.  Run 2: rebuild all
-    windows of devices touched by the batch or active in the lookback, from
-    full history, and upsert them by (device, customer)."""
+def maintained_windows(spark: SparkSession, root: str, out_dir: str, cutoff=CUTOFF, as_of=AS_OF,
+                       lookback_days: int = LOOKBACK_DAYS) -> KeyedTable:
+    """Identity windows in two versions.  Version 1 comes from rows arrived before
+    ``cutoff``.  Version 2 rebuilds all windows of devices touched by the rest or
+    active in the lookback, from full history, and upserts them by (device, customer)."""
     b1, b2 = _split(identity_rows_with_arrival(spark, root), cutoff)
     history = _history(spark, out_dir, [b1, b2])
-    log = inc.VersionLog(spark, os.path.join(out_dir, "windows"))
-    inc.apply_batch(log, 1, lambda prev: idt.time_windows(history.read(1)))
-    since = F.timestamp_add("DAY", F.lit(-lookback_days), F.lit(as_of).cast("timestamp_ntz"))
+    windows = KeyedTable(spark, os.path.join(out_dir, "windows"), ["anonymous_customer_id", "customer"], ["anonymous_customer_id"])
+    windows.upsert(1, idt.time_windows(history.read(1)))
+    since = F.timestamp_add("DAY", F.lit(-lookback_days), wall_clock(as_of))
+    recent = history.read(2).where(F.col("ts") >= since)
+    inc.refresh_time_windows(windows, 2, history, inc.touched_devices(b2).unionByName(inc.touched_devices(recent)).distinct())
+    return windows
 
-    def run2(prev):
-        full = history.read(2)
-        recent = full.where(F.col("ts") >= since)
-        touched = inc.touched_devices(b2).unionByName(inc.touched_devices(recent)).distinct()
-        return inc.refresh_time_windows(prev, full, touched)
-    return inc.apply_batch(log, 2, run2)
+
+def identity_time_windows_incremental_job(spark: SparkSession, root: str, out_dir: str, cutoff=CUTOFF) -> DataFrame:
+    return maintained_windows(spark, root, out_dir, cutoff).read(2)
 
 
 def identity_time_windows_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Identity windows after a first load and one batch of later rows."""
     return identity_time_windows_incremental_job(spark, root, job_dir(spark, "identity_time_windows_incremental"))
 
 
+def identity_stitching_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Devices whose identity windows the later rows changed, and how much of their earlier activity got another customer."""
+    windows = maintained_windows(spark, root, job_dir(spark, "identity_stitching_audit"))
+    parts = windows.changed_parts(1, 2)  # all other devices have the same windows
+    arrived = stage_event_data(read_raw(spark, root, "event_data"), keep=("received_at",)).select(
+        "activity_id", F.col("received_at").alias("arrived_at"))
+    rows = activity_rows(staged_all(spark, root)).join(arrived, "activity_id", "left").where(
+        F.coalesce("arrived_at", "ts") < wall_clock(CUTOFF)).drop("arrived_at")
+    return idt.relabelled(rows, windows.read(1, parts), windows.read(2, parts))
+
+
 def check_incremental_windows_equal_full(spark: SparkSession, root: str) -> DataFrame:
     """Windows maintained incrementally compared with a full rebuild, as sets."""
     return ck.equality(identity_time_windows_incremental(spark, root), windows_plan(spark, root))
@@ -105,11 +119,11 @@ def incremental_event_load_job(spark: SparkSession, root: str, out_dir: str, run
     schema = ev.schema
     ev = ev.withColumn("__day", F.to_date("received_at")).where(F.col("__day").isNotNull())
     days = [r[0] for r in ev.select("__day").distinct().collect()]
-    log = inc.VersionLog(spark, out_dir)
+    table = KeyedTable(spark, out_dir, ["uuid"])
     out = None
     for end in runs:
         arrived = [d for d in days if end is None or d < end.date()]
-        out = inc.upsert_pending(log, ev, "__day", arrived, ["uuid"])
+        out = inc.upsert_pending(table, ev, "__day", arrived)
     return out.select(*schema.names)
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.functions import json as fj
@@ -14,8 +15,9 @@ from cadence.operators import reshape
 from cadence.plans.staging import staged
 from cadence.runtime import job_dir
 from cadence.sources import landing, typed
+from cadence.sources.external import AppEventTable
 from cadence.sources.raw import RAW_SCHEMAS, read_raw
-from cadence.sources.sinks import write_and_read, write_table
+from cadence.sources.sinks import path_exists, write_and_read, write_table
 
 STAGED_NAMES = ("stage_event_data", "stage_model_usage", "stage_payment_data", "stage_signed_up_data")
 
@@ -90,6 +92,39 @@ def stage_external_app_events(spark: SparkSession, root: str) -> DataFrame:
     return stage_external_app_events_job(spark, root, job_dir(spark, "stage_external_app_events")).good
 
 
+def refresh_external_events_job(spark: SparkSession, root: str, out_dir: str, full_refresh: bool = False) -> AppEventTable:
+    """Bring the external table of landed app events under ``out_dir`` up to date, month by month.
+
+    A full refresh builds the table anew in a folder of its own and points the
+    catalog to it; the former files stay.
+    """
+    lines = read_raw(spark, root, "landing_lines")
+    generation = 1
+    while path_exists(spark, os.path.join(out_dir, f"generation={generation + 1}")):
+        generation += 1
+    name = "app_events_" + re.sub(r"[^0-9A-Za-z_]", "_", os.path.basename(out_dir.rstrip("/")))
+    if full_refresh:
+        generation += 1
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    table = AppEventTable(spark, os.path.join(out_dir, f"generation={generation}"), name)
+    first = lines.groupBy("source_file").agg(F.min("landed_at").alias("first"))
+    month = lambda t, n: F.date_format(F.add_months(F.trunc(t, "month"), n), "yyyy-MM-dd")
+    runs = first.where("first IS NOT NULL").select(month(F.col("first"), 0), month(F.col("first"), 1)).distinct().collect()
+    for start, end in sorted(map(tuple, runs)):
+        table.refresh(lines, dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end))
+    return table
+
+
+def refresh_external_events(spark: SparkSession, root: str) -> DataFrame:
+    """What each monthly run added to the external table of landed app events, by partition."""
+    table = refresh_external_events_job(spark, root, job_dir(spark, "refresh_external_events"))
+    part = landing.PARTITION_COLUMNS
+    added = table.loaded().where("n_lines > 0").groupBy(F.to_date(F.substring("run", 1, 8), "yyyyMMdd").alias("run_month"), *part).agg(
+        F.count_distinct("source_file").alias("files_added"), F.sum("n_lines").alias("rows_added"))
+    first = F.min("run_month").over(Window.partitionBy(*part))  # one row for each run of a partition
+    return added.withColumn("new_partition", F.col("run_month") == first)
+
+
 def app_events(spark: SparkSession, root: str) -> DataFrame:
     """Good landed records as a lazy plan (nothing written)."""
     lines = landing.first_landings(read_raw(spark, root, "landing_lines"))

@@ -97,3 +97,10 @@ SELECT unique_id, anonymous_customer_id, customer, signedup_at, hash_email, sign
   FROM (SELECT *, {SIGNUP_TS_SQL} AS signedup_ts FROM signed_up_data))
 WHERE rn = 1
 """
+
+REFRESH_EXTERNAL_EVENTS_SQL = LANDED_GOOD_CTE + """
+SELECT CAST(date_trunc('month', landed_at) AS DATE) AS run_month, year, month, day,
+       count(DISTINCT source_file) AS files_added, count(*) AS rows_added,
+       row_number() OVER (PARTITION BY year, month, day ORDER BY CAST(date_trunc('month', landed_at) AS DATE)) = 1 AS new_partition
+FROM good GROUP BY 1, 2, 3, 4
+"""

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from cadence.functions import calendar as cal
 from cadence.functions.numeric import log_natural, safe_add, safe_divide, safe_subtract
 from cadence.operators import reshape, series
+from cadence.operators.quantiles import with_quantiles
 from cadence.plans.staging import staged
+from cadence.runtime import materialize
 from cadence.sources.raw import read_raw
 
 # Model names the product sells, exactly as they should be written.
@@ -66,6 +68,14 @@ def token_percentiles(spark: SparkSession, root: str) -> DataFrame:
         .select("model", F.col("n").cast("bigint"), "median_prompt_tokens", "p90_prompt_tokens")
 
 
+def prompt_token_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Model calls whose prompts are longer than the 99th percentile of their own model."""
+    calls = materialize(staged(spark, root, "stage_model_usage").where("feature_prompt_tokens IS NOT NULL").select(
+        "activity_id", "feature_model", "feature_prompt_tokens"), "prompts")
+    marked = with_quantiles(calls, ["feature_model"], "feature_prompt_tokens", {"model_p99": 0.99, "model_median": 0.5})
+    return marked.where(F.col("feature_prompt_tokens") > F.col("model_p99"))
+
+
 def prompt_token_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Ten equal-width prompt-token buckets over 0..10,000 plus underflow and overflow."""
     mu = read_raw(spark, root, "model_usage").distinct()

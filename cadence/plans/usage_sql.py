@@ -129,3 +129,12 @@ daily AS (SELECT CAST(CAST(ts AS DATE) AS TIMESTAMP) AS date_day, count(*) AS n,
 SELECT days.date_day, coalesce(daily.n, 0) AS payments, CAST(coalesce(daily.r, 0) AS DECIMAL(28,2)) AS revenue
 FROM days LEFT JOIN daily ON days.date_day = daily.date_day
 """
+
+PROMPT_TOKEN_OUTLIERS_SQL = STAGED_CTES + """
+SELECT activity_id, feature_model, feature_prompt_tokens, model_p99, model_median
+FROM (SELECT activity_id, feature_model, feature_prompt_tokens,
+             quantile_cont(CAST(feature_prompt_tokens AS DOUBLE), 0.99) OVER w AS model_p99,
+             quantile_cont(CAST(feature_prompt_tokens AS DOUBLE), 0.5) OVER w AS model_median
+      FROM stg_usage WHERE feature_prompt_tokens IS NOT NULL WINDOW w AS (PARTITION BY feature_model))
+WHERE feature_prompt_tokens > model_p99
+"""

@@ -57,6 +57,9 @@ CASES = {
     "local_hour_usage": (usage.local_hour_usage, usage_sql.LOCAL_HOUR_USAGE_SQL),
     "relative_period_usage": (usage.relative_period_usage, usage_sql.RELATIVE_PERIOD_USAGE_SQL),
     "recent_daily_payments": (usage.recent_daily_payments, usage_sql.RECENT_DAILY_PAYMENTS_SQL),
+    "prompt_token_outliers": (usage.prompt_token_outliers, usage_sql.PROMPT_TOKEN_OUTLIERS_SQL),
+    "refresh_external_events": (loads.refresh_external_events, loads_sql.REFRESH_EXTERNAL_EVENTS_SQL),
+    "identity_stitching_audit": (incremental.identity_stitching_audit, identity_sql.IDENTITY_STITCHING_AUDIT_SQL),
     "device_page_occurrence": (events.device_page_occurrence, events_sql.DEVICE_PAGE_OCCURRENCE_SQL),
     "session_page_summary": (events.session_page_summary, events_sql.SESSION_PAGE_SUMMARY_SQL),
     "device_travel_distance": (events.device_travel_distance, events_sql.DEVICE_TRAVEL_DISTANCE_SQL),
