@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from cadence.llm.batches import slices
 from cadence.llm.ordering import numbered
 from cadence.llm.tokens import encoder
+from cadence.runtime import materialize
 
 REPEATS = 20
 """How often a pattern should come on average: fewer texts get fewer patterns, or rounding would leave most of them over."""
@@ -130,7 +131,7 @@ def pack_by_patterns(docs: DataFrame, tokenizer: str, size: int = 2048, end: int
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(row), piece.cast(pa.int32()), *rest], names=names)
 
     pieces = docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {key}, piece int, start long, length long, ids_crc32 long")
-    rows, _ = numbered(pieces, "length", "doc_id", "piece", "ids_crc32")
+    rows, _ = numbered(materialize(pieces, "pieces"), "length", "doc_id", "piece", "ids_crc32")
     counts = np.zeros(size + 1, np.int64)
     for length, n in rows.groupBy("length").count().collect():  # at most as many as a sequence has places
         counts[length] = n
