@@ -60,6 +60,7 @@ def ordered_sequence(
     following: Mapping[str, str] | None = None,
     running: Mapping[str, str] | None = None,
     carry: Mapping[str, str] | None = None,
+    carry_back: Mapping[str, str] | None = None,
     bucket_width: int | None = None,
     descending: bool = False,
 ) -> DataFrame:
@@ -74,6 +75,8 @@ def ordered_sequence(
       included) where it is not NULL: an exact as-of lookup.  Union probe rows
       (``src`` NULL) with reference rows (``src`` set) and each probe carries the
       latest reference row ordered before it.
+    * ``carry_back``: ``{out: src}`` - the same towards later rows: ``src`` of the
+      earliest row from this one on where it is not NULL.
 
     With ``descending`` the sequence runs from the latest row to the earliest
     (``order`` and every ``tiebreak`` column descending); "previous" and
@@ -88,9 +91,10 @@ def ordered_sequence(
     following = dict(following or {})
     running = dict(running or {})
     carry = dict(carry or {})
+    back = dict(carry_back or {})
     keys = list(keys)
     tiebreak = list(tiebreak)
-    added = ([number] if number else []) + list(previous) + list(following) + list(running) + list(carry)
+    added = ([number] if number else []) + list(previous) + list(following) + list(running) + list(carry) + list(back)
     df = df.drop(*[c for c in added if c in df.columns])
 
     B, RN, N, OFF, OK = "__sq_b", "__sq_rn", "__sq_n", "__sq_off", "__sq_ok"
@@ -108,13 +112,15 @@ def ordered_sequence(
     w = Window.partitionBy(*part).orderBy(direction(order), *[direction(c) for c in tiebreak])
     last_by, first_by = (F.min_by, F.max_by) if descending else (F.max_by, F.min_by)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    onwards = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     inner = base.select(
         "*", F.row_number().over(w).alias(RN),
         *[F.lag(src).over(w).alias(f"__sq_lag_{out}") for out, src in previous.items()],
         *[F.lead(src).over(w).alias(f"__sq_lead_{out}") for out, src in following.items()],
         *[F.sum(F.coalesce(F.col(src), F.lit(0))).over(upto).alias(f"__sq_run_{out}")
           for out, src in running.items()],
-        *[F.last(src, ignorenulls=True).over(upto).alias(f"__sq_car_{out}") for out, src in carry.items()])
+        *[F.last(src, ignorenulls=True).over(upto).alias(f"__sq_car_{out}") for out, src in carry.items()],
+        *[F.first(src, ignorenulls=True).over(onwards).alias(f"__sq_bck_{out}") for out, src in back.items()])
 
     okey = F.struct(F.col(order), *[F.col(c) for c in tiebreak])
     aggs = [F.count(F.lit(1)).alias(N)]
@@ -126,23 +132,27 @@ def ordered_sequence(
         aggs.append(F.sum(F.coalesce(F.col(src), F.lit(0))).alias(f"__sq_tot_{out}"))
     for out, src in carry.items():
         aggs.append(last_by(F.col(src), F.when(F.col(src).isNotNull(), okey)).alias(f"__sq_cl_{out}"))
+    for out, src in back.items():
+        aggs.append(first_by(F.col(src), F.when(F.col(src).isNotNull(), okey)).alias(f"__sq_cf_{out}"))
     # Aggregating the windowed rows reuses their (key, bucket) clustering: no extra shuffle.
     summary = inner.where(F.col(OK)).groupBy(*part).agg(*aggs)
 
     ws = Window.partitionBy(*keys).orderBy(B) if keys else Window.orderBy(B)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
+    after = ws.rowsBetween(1, Window.unboundedFollowing)
     summary = summary.select(
         "*", F.coalesce(F.sum(N).over(before), F.lit(0)).alias(OFF),
         *([F.lag("__sq_last").over(ws).alias("__sq_prev")] if previous else []),
         *([F.lead("__sq_first").over(ws).alias("__sq_next")] if following else []),
         *[F.coalesce(F.sum(f"__sq_tot_{out}").over(before), F.lit(0)).alias(f"__sq_roff_{out}")
           for out in running],
-        *[F.last(f"__sq_cl_{out}", ignorenulls=True).over(before).alias(f"__sq_cp_{out}") for out in carry])
+        *[F.last(f"__sq_cl_{out}", ignorenulls=True).over(before).alias(f"__sq_cp_{out}") for out in carry],
+        *[F.first(f"__sq_cf_{out}", ignorenulls=True).over(after).alias(f"__sq_cn_{out}") for out in back])
     summary = summary.select(*part, N, OFF,
                              *(["__sq_prev"] if previous else []),
                              *(["__sq_next"] if following else []),
                              *[f"__sq_roff_{o}" for o in running],
-                             *[f"__sq_cp_{o}" for o in carry])
+                             *[f"__sq_cp_{o}" for o in carry], *[f"__sq_cn_{o}" for o in back])
 
     res = inner.join(summary, part, "left")
     valid = F.col(OK)
@@ -159,4 +169,6 @@ def ordered_sequence(
         outs.append(F.when(valid, F.col(f"__sq_roff_{out}") + F.col(f"__sq_run_{out}")).alias(out))
     for out in carry:
         outs.append(F.when(valid, F.coalesce(F.col(f"__sq_car_{out}"), F.col(f"__sq_cp_{out}"))).alias(out))
+    for out in back:
+        outs.append(F.when(valid, F.coalesce(F.col(f"__sq_bck_{out}"), F.col(f"__sq_cn_{out}"))).alias(out))
     return res.select(*df.columns, *outs)

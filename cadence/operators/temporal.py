@@ -7,19 +7,19 @@ between the person's consecutive cohort rows.
 
 Plan.  A range join "then rank" pairs every cohort row with every target of
 the person, which is quadratic for heavy users.  Instead every question is
-reduced to *counting targets before a probe time*:
-
-* targets and probe rows (one or two per cohort row) go through one
-  skew-safe ordered sequence per person (``ordered_sequence``); a target's
-  running count is its rank, a probe's running count is the number of targets
-  before it (probes sort before targets at equal time for strict bounds,
-  after them for inclusive bounds);
-* the picked target is then fetched by an equi-join on (person, rank), and
-  aggregates come from rank differences and running revenue sums;
-* picks need no count at all: cohort rows ride through the sequence as
-  probes and carry the latest target before them, or - with the sequence run
-  from the latest row down - the earliest target after them (an as-of
-  lookup), so they are never joined back.
+reduced to *what lies before and after a probe time*:
+
+* targets and probe rows go through one skew-safe ordered sequence per person
+  (``ordered_sequence``), in which a probe sorts before targets at equal time
+  for a strict bound and after them for an inclusive one;
+* an aggregate has a probe at each end of its range.  Both know the number and
+  revenue of the targets before them, the first one also the next target and the
+  last one the latest.  Differences give the result, and nothing is joined back;
+* several joins on one cohort share a single sequence: each has targets and
+  probes of its own in it;
+* a pick needs one probe only: cohort rows ride through the sequence and carry the
+  latest target before them, or - with the sequence run from the latest row
+  down - the earliest target after them (an as-of lookup).
 
 "Ever" joins need no order at all and use a per-person aggregate, which Spark
 combines map-side before the shuffle.  Bounds: comparisons with the cohort
@@ -47,6 +47,7 @@ JOIN_TYPES = (
     "first_after", "last_after", "aggregate_after",
     "first_in_between", "last_in_between", "aggregate_in_between",
 )
+_MIN_TS = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
 _MAX_TS = "TIMESTAMP_NTZ'9999-12-31 23:59:59.999999'"
 _UNITS = {"second": "SECOND", "minute": "MINUTE", "hour": "HOUR", "day": "DAY",
           "week": "WEEK", "month": "MONTH", "quarter": "QUARTER", "year": "YEAR"}
@@ -98,37 +99,56 @@ def _ever_summary(c: DataFrame, t: DataFrame) -> DataFrame:
     return c.join(s, "join_key", "left")
 
 
-def _probe_counts(c: DataFrame, t: DataFrame, probes: Mapping[str, tuple[Column, Column]]):
-    """Per cohort row, the number of targets before each probe time.
+def _bounds(join_type: str, w) -> tuple[tuple[Column, Column], tuple[Column, Column]]:
+    """(time, inclusive) of both ends of the range in which ``join_type`` looks for targets.
 
-    Returns (cohort with one count column per probe, ranked targets).
+    Targets up to the first end are outside, those up to the second inside; an
+    inclusive end counts targets at its very time.  ``first_before`` looks at all
+    targets, as it takes the person's first one or none.
     """
-    keyed = c.where(F.col("join_key").isNotNull())
-    rows = []
-    for name, (time, inclusive) in probes.items():
-        rows.append(keyed.select(
-            "join_key", time.alias("__time"),
-            F.when(inclusive, F.lit(2)).otherwise(F.lit(0)).alias("__kind"),
-            F.col("activity_id").alias("__tie"), F.lit(name).alias("__probe"),
-            F.lit(0).alias("__w"), F.lit(0).cast("decimal(18,2)").alias("__rev"),
-            *[F.lit(None).cast(dt).alias(col) for col, dt in t.select(*_PAYLOAD).dtypes]))
-    rows.append(t.select(
-        "join_key", F.col("t_ts").alias("__time"), F.lit(1).alias("__kind"),
-        F.col("t_id").alias("__tie"), F.lit(None).cast("string").alias("__probe"),
-        F.lit(1).alias("__w"), F.col("t_rev").alias("__rev"), *_PAYLOAD))
-    union = rows[0]
-    for r in rows[1:]:
-        union = union.unionByName(r)
-    seq = ordered_sequence(union, ["join_key"], "__time", ["__kind", "__tie"],
-                           running={"__n": "__w", "__cum": "__rev"})
-    ranked = seq.where(F.col("__kind") == 1).select(
-        "join_key", F.col("__n").cast("bigint").alias("t_rank"), *_PAYLOAD,
-        F.col("__cum").cast(_SUM_TYPE).alias("t_cum"),
-        (F.col("__cum") - F.col("__rev")).cast(_SUM_TYPE).alias("t_prevcum"))
-    counts = (seq.where(F.col("__kind") != 1).groupBy(F.col("__tie").alias("activity_id"))
-              .agg(*[F.max(F.when(F.col("__probe") == n, F.col("__n"))).cast("bigint").alias(f"__p_{n}")
-                     for n in probes]))
-    return c.join(counts, "activity_id", "left"), ranked
+    ts, strict, incl = F.col("ts"), F.lit(False), F.lit(True)
+    start, end = (F.expr(_MIN_TS), strict), (F.expr(_MAX_TS), incl)
+    if join_type.endswith("_before") and join_type != "first_before":
+        return (_shift(ts, w, -1), strict) if w else start, (ts, strict)
+    if join_type.endswith("_after"):
+        return (ts, incl), (_shift(ts, w, 1), incl) if w else end
+    if join_type.endswith("_in_between"):
+        return (ts, incl), (F.coalesce("next_cohort_ts", F.expr(_MAX_TS)), F.isnull("next_cohort_ts"))
+    return start, end
+
+
+def _spans(c: DataFrame, joins: Sequence[tuple[DataFrame, str, tuple[int, str] | None]]) -> DataFrame:
+    """``c`` with ``__s0``, ``__s1``, ...: for each of ``joins`` (targets, join type, window) what its range holds.
+
+    A span has the number ``n`` and ``revenue`` of the targets, and the ``first``
+    and ``last`` one; it is NULL for a row without a person.  All joins go through
+    one sequence, keyed by person and join.
+    """
+    kind_of = joins[0][0].select(F.struct(*_PAYLOAD).alias("p")).schema["p"].dataType.simpleString()
+    keyed, own = c.where(F.col("join_key").isNotNull()), F.struct(*c.columns)
+    row_of = c.select(own.alias("r")).schema["r"].dataType.simpleString()
+    zero, parts = F.lit(0).cast("decimal(18,2)"), []
+    for i, (t, join_type, w) in enumerate(joins):
+        for high, (time, inclusive) in enumerate(_bounds(join_type, w)):
+            parts.append(keyed.select(
+                "join_key", F.lit(i).alias("__join"), time.alias("__time"), F.when(inclusive, F.lit(2)).otherwise(F.lit(0)).alias("__kind"),
+                F.col("activity_id").alias("__tie"), F.lit(high).alias("__high"), F.lit(0).alias("__w"), zero.alias("__rev"),
+                F.lit(None).cast(kind_of).alias("__t"), (F.lit(None).cast(row_of) if i or high else own).alias("__row")))
+        parts.append(t.select(
+            "join_key", F.lit(i).alias("__join"), F.col("t_ts").alias("__time"), F.lit(1).alias("__kind"), F.col("t_id").alias("__tie"),
+            F.lit(None).cast("int").alias("__high"), F.lit(1).alias("__w"), F.col("t_rev").alias("__rev"),
+            F.struct(*_PAYLOAD).cast(kind_of).alias("__t"), F.lit(None).cast(row_of).alias("__row")))
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    seq = ordered_sequence(union, ["join_key", "__join"], "__time", ["__kind", "__tie", "__high"], running={"__n": "__w", "__cum": "__rev"},
+                           carry={"__last": "__t"}, carry_back={"__next": "__t"}).where(F.col("__kind") != 1)
+    at = lambda i, high, value: F.first(F.when((F.col("__join") == i) & (F.col("__high") == high), F.col(value)), ignorenulls=True)
+    ends = seq.groupBy("join_key", "__tie").agg(F.first("__row", ignorenulls=True).alias("__row"), *(
+        F.struct((at(i, 1, "__n") - at(i, 0, "__n")).alias("n"), (at(i, 1, "__cum") - at(i, 0, "__cum")).cast(_SUM_TYPE).alias("revenue"),
+                 at(i, 0, "__next").alias("first"), at(i, 1, "__last").alias("last")).alias(f"__s{i}") for i in range(len(joins))))
+    found = ends.select("__row.*", *(f"__s{i}" for i in range(len(joins))))
+    return found.unionByName(c.where(F.col("join_key").isNull()), allowMissingColumns=True)
 
 
 def _carry_latest(c: DataFrame, t: DataFrame, time: Column, inclusive: Column, forward: bool = False) -> DataFrame:
@@ -160,13 +180,20 @@ def _carry_latest(c: DataFrame, t: DataFrame, time: Column, inclusive: Column, f
     return found.unionByName(unkeyed)
 
 
-def _fetch(c: DataFrame, ranked: DataFrame, rank: Column, prefix: str) -> DataFrame:
-    """Attach the target at ``rank`` of the row's person, columns prefixed."""
-    want = f"{prefix}want"
-    c = c.withColumn(want, rank)
-    r = ranked.select(*[F.col(x).alias(prefix + x) for x in ranked.columns])
-    cond = (F.col("join_key") == F.col(prefix + "join_key")) & (F.col(want) == F.col(prefix + "t_rank"))
-    return c.join(r, cond, "left").drop(prefix + "join_key", want)
+def _aggregated(span: Column) -> list[Column]:
+    has, zero = span["n"] > 0, F.lit(0).cast(_SUM_TYPE)
+    return [F.when(has, span["n"]).otherwise(F.lit(0)).cast("bigint").alias("__count"), F.when(has, span["first"]["t_ts"]).alias("__fts"),
+            F.when(has, span["last"]["t_ts"]).alias("__lts"), F.when(has, span["last"]["t_occ"]).alias("__maxocc"),
+            F.when(has, span["revenue"]).otherwise(zero).alias("__revsum")]
+
+
+def _picked(span: Column, join_type: str, w) -> list[Column]:
+    """The first or last target of a span; ``first_before`` only takes the person's first one, if it is early and late enough."""
+    pick, ts = span["first" if join_type.startswith("first_") else "last"], F.col("ts")
+    match = span["n"] > 0
+    if join_type == "first_before":
+        match = match & (pick["t_ts"] < ts) & (pick["t_ts"] >= _shift(ts, w, -1) if w else F.lit(True))
+    return [pick.alias("__t"), F.coalesce(match, F.lit(False)).alias("__m")]
 
 
 def _match(c: DataFrame, t: DataFrame, join_type: str, w) -> DataFrame:
@@ -193,28 +220,7 @@ def _match(c: DataFrame, t: DataFrame, join_type: str, w) -> DataFrame:
         return j.select(*c.columns, pick.alias("__t"), F.coalesce(m, F.lit(False)).alias("__m"))
 
     if join_type.startswith("aggregate_"):
-        if join_type == "aggregate_before":
-            probes = {"hi": (ts, strict)}
-            if w is not None:
-                probes["lo"] = (_shift(ts, w, -1), strict)
-        elif join_type == "aggregate_after":
-            probes = {"lo": (ts, incl),
-                      "hi": (_shift(ts, w, 1), incl) if w is not None else (F.expr(_MAX_TS), incl)}
-        else:
-            probes = {"lo": (ts, incl), "hi": (F.coalesce(nxt, F.expr(_MAX_TS)), nxt.isNull())}
-        j, ranked = _probe_counts(c, t, probes)
-        lo = F.coalesce(F.col("__p_lo"), F.lit(0)) if "lo" in probes else F.lit(0)
-        hi = F.col("__p_hi")
-        j = j.withColumn("__lo", lo).withColumn("__count", F.greatest(hi - F.col("__lo"), F.lit(0)))
-        j = _fetch(j, ranked, F.col("__lo") + 1, "f_")
-        j = _fetch(j, ranked, hi, "l_")
-        has = F.col("__count") > 0
-        return j.select(*c.columns, F.coalesce(F.col("__count"), F.lit(0)).cast("bigint").alias("__count"),
-                        F.when(has, F.col("f_t_ts")).alias("__fts"),
-                        F.when(has, F.col("l_t_ts")).alias("__lts"),
-                        F.when(has, F.col("l_t_occ")).alias("__maxocc"),
-                        F.when(has, (F.col("l_t_cum") - F.col("f_t_prevcum")).cast(_SUM_TYPE))
-                        .otherwise(F.lit(0).cast(_SUM_TYPE)).alias("__revsum"))
+        return _spans(c, [(t, join_type, w)]).select(*c.columns, *_aggregated(F.col("__s0")))
 
     # "Latest target before a bound": carried through one sequence, no joins.
     if join_type in ("last_before", "last_after", "last_in_between"):
@@ -257,29 +263,45 @@ _DAYS = {
 }
 
 
-def _shape(j: DataFrame, join_type: str) -> DataFrame:
-    lead = [F.col(c) for c in STREAM_COLUMNS] + [F.col("join_key")]
-    in_between = join_type.endswith("_in_between")
+_MULTI_NAMES = {
+    "target_count": "{n}_count", "first_target_timestamp": "{n}_first_timestamp", "last_target_timestamp": "{n}_last_timestamp",
+    "total_target_revenue": "{n}_total_revenue",
+    "target_activity_id": "{n}_activity_id", "target_timestamp": "{n}_timestamp", "target_features": "{n}_features",
+    "target_occurrence": "{n}_occurrence", "target_occurred": "{n}_occurred", "max_target_occurrence": "{n}_max_occurrence",
+    "days_since_target": "days_since_{n}", "days_to_target": "days_to_{n}",
+    "days_since_cohort_start": "{n}_days_since_start", "days_to_cohort_end": "{n}_days_to_end",
+}
+"""What each result is called, and in which order it comes, where several joins share a row."""
+
+
+def _results(join_type: str) -> dict[str, Column]:
+    """The result columns of a join by name, from its count and sums or its pick."""
     if join_type.startswith("aggregate_"):
-        return j.select(
-            *lead, *([F.col("next_cohort_ts")] if in_between else []),
-            F.col("__count").cast("bigint").alias("target_count"),
-            F.col("__fts").alias("first_target_timestamp"),
-            F.col("__lts").alias("last_target_timestamp"),
-            F.col("__maxocc").cast("bigint").alias("max_target_occurrence"),
-            F.col("__revsum").cast(_SUM_TYPE).alias("total_target_revenue"),
-            (F.col("__count") > 0).cast("int").alias("target_occurred"))
+        return {"target_count": F.col("__count").cast("bigint"), "first_target_timestamp": F.col("__fts"), "last_target_timestamp": F.col("__lts"),
+                "max_target_occurrence": F.col("__maxocc").cast("bigint"), "total_target_revenue": F.col("__revsum").cast(_SUM_TYPE),
+                "target_occurred": (F.col("__count") > 0).cast("int")}
     m = F.col("__m")
-    tts = F.when(m, F.col("__t.t_ts"))
-    return j.select(
-        *lead,
-        F.when(m, F.col("__t.t_id")).alias("target_activity_id"),
-        tts.alias("target_timestamp"),
-        F.when(m, F.col("__t.t_features")).alias("target_features"),
-        F.when(m, F.col("__t.t_occ")).cast("bigint").alias("target_occurrence"),
-        *([F.col("next_cohort_ts")] if in_between else []),
-        *[fn(tts).cast("int").alias(name) for name, fn in _DAYS.get(join_type, [])],
-        m.cast("int").alias("target_occurred"))
+    time = F.when(m, F.col("__t.t_ts"))
+    return {"target_activity_id": F.when(m, F.col("__t.t_id")), "target_timestamp": time, "target_features": F.when(m, F.col("__t.t_features")),
+            "target_occurrence": F.when(m, F.col("__t.t_occ")).cast("bigint"),
+            **{name: days(time).cast("int") for name, days in _DAYS.get(join_type, [])}, "target_occurred": m.cast("int")}
+
+
+def _shape(j: DataFrame, join_type: str) -> DataFrame:
+    results = {name: column.alias(name) for name, column in _results(join_type).items()}
+    lead = [*STREAM_COLUMNS, "join_key"]
+    if join_type.endswith("_in_between"):  # the cohort's next time stands before what is measured from it
+        early = [] if join_type.startswith("aggregate_") else ["target_activity_id", "target_timestamp", "target_features", "target_occurrence"]
+        return j.select(*lead, *(results.pop(name) for name in early), "next_cohort_ts", *results.values())
+    return j.select(*lead, *results.values())
+
+
+def _checked(join_type: str, window) -> tuple[str, tuple[int, str] | None]:
+    """A valid join type, and the window if the type heeds one."""
+    if join_type not in JOIN_TYPES:
+        raise ValueError(f"unknown join type {join_type!r}; use one of {JOIN_TYPES}")
+    w = parse_window(window)
+    return join_type, None if join_type.endswith(("_ever", "_in_between")) else w
 
 
 def temporal_join(cohort: DataFrame, target: DataFrame, join_type: str, window=None,
@@ -292,11 +314,7 @@ def temporal_join(cohort: DataFrame, target: DataFrame, join_type: str, window=N
     (default: customer, else device).  Cohort ``activity_id`` must be unique.
     A NULL person matches nothing.
     """
-    if join_type not in JOIN_TYPES:
-        raise ValueError(f"unknown join type {join_type!r}; use one of {JOIN_TYPES}")
-    w = parse_window(window)
-    if join_type.endswith("_ever") or join_type.endswith("_in_between"):
-        w = None
+    join_type, w = _checked(join_type, window)
     key = person if person is not None else person_key()
     c = filter_cohort(cohort, cohort_filter, nth_occurrence).select(*STREAM_COLUMNS).withColumn("join_key", key)
     if join_type.endswith("_in_between"):
@@ -318,22 +336,20 @@ def multi_temporal_analysis(cohort: DataFrame, join_configs: Sequence[Mapping],
     give ``n_count, n_first_timestamp, n_last_timestamp, n_total_revenue,
     n_occurred, n_max_occurrence``.
     """
-    base = filter_cohort(cohort, cohort_filter, nth_occurrence).select(*STREAM_COLUMNS)
-    out = base
-    for cfg in join_configs:
-        n, jt = cfg["name"], cfg["join_type"]
-        r = temporal_join(base, cfg["target"], jt, cfg.get("window"), "all", person=person)
-        if jt.startswith("aggregate_"):
-            cols = [("target_count", f"{n}_count"), ("first_target_timestamp", f"{n}_first_timestamp"),
-                    ("last_target_timestamp", f"{n}_last_timestamp"),
-                    ("total_target_revenue", f"{n}_total_revenue"), ("target_occurred", f"{n}_occurred"),
-                    ("max_target_occurrence", f"{n}_max_occurrence")]
-        else:
-            cols = [("target_activity_id", f"{n}_activity_id"), ("target_timestamp", f"{n}_timestamp"),
-                    ("target_features", f"{n}_features"), ("target_occurrence", f"{n}_occurrence"),
-                    ("target_occurred", f"{n}_occurred"), ("days_since_target", f"days_since_{n}"),
-                    ("days_to_target", f"days_to_{n}"), ("days_since_cohort_start", f"{n}_days_since_start"),
-                    ("days_to_cohort_end", f"{n}_days_to_end")]
-        cols = [(a, b) for a, b in cols if a in r.columns]
-        out = out.join(r.select("activity_id", *[F.col(a).alias(b) for a, b in cols]), "activity_id", "left")
-    return out.select(*STREAM_COLUMNS, *[c for c in out.columns if c not in STREAM_COLUMNS])
+    if not join_configs:
+        return filter_cohort(cohort, cohort_filter, nth_occurrence).select(*STREAM_COLUMNS)
+    key = person if person is not None else person_key()
+    c = filter_cohort(cohort, cohort_filter, nth_occurrence).select(*STREAM_COLUMNS).withColumn("join_key", key)
+    types = [_checked(cfg["join_type"], cfg.get("window")) for cfg in join_configs]
+    if any(join_type.endswith("_in_between") for join_type, _ in types):
+        c = ordered_sequence(c, ["join_key"], "ts", ["activity_id"], following={"next_cohort_ts": "ts"})
+    spans = _spans(c, [(_targets(cfg["target"], key), *how) for cfg, how in zip(join_configs, types)])
+    out, added = spans, []
+    for i, (cfg, (join_type, w)) in enumerate(zip(join_configs, types)):
+        span, n = F.col(f"__s{i}"), cfg["name"]
+        found = _aggregated(span) if join_type.startswith("aggregate_") else _picked(span, join_type, w)
+        results = _results(join_type)
+        names = {result: name.format(n=n) for result, name in _MULTI_NAMES.items() if result in results}
+        out = out.select("*", *found).select(*out.columns, *(results[result].alias(name) for result, name in names.items()))
+        added += names.values()
+    return out.select(*STREAM_COLUMNS, *added)
