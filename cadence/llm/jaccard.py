@@ -30,9 +30,12 @@ from cadence.llm.components import connected_components
 from cadence.llm.shingles import STEP, mix, shingles
 from cadence.runtime import materialize
 
-ROWS_PER_BLOCK = 1000
-"""Texts in one block of rows; a task multiplies two such blocks."""
-GRAMS_PER_BLOCK = 2_000_000
+ROWS_PER_BLOCK = 4000
+"""Texts in one block of rows; a task takes two such blocks."""
+GRAMS_PER_BLOCK = 4_000_000
+ROWS_AT_ONCE = 1000
+GRAMS_AT_ONCE = 2_000_000
+"""What a task takes from its texts to multiply with as many others."""
 COLUMNS_PER_BLOCK = 8192
 
 
@@ -153,17 +156,35 @@ def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
     return found
 
 
+def group_links(sets: list[np.ndarray], percent: int, rows: int = ROWS_AT_ONCE, grams: int = GRAMS_AT_ONCE) -> list[tuple[int, int]]:
+    """Links that connect all of ``sets`` that links connect.
+
+    Slices of the sets are multiplied two at a time.  Once their sets are all
+    connected through earlier ones, two slices can add nothing and are left out.
+    So copies of one text take time in proportion to their number.
+    """
+    size = np.array([len(s) for s in sets])
+    part = np.maximum(np.arange(len(sets)) // rows, np.cumsum(size) // grams)
+    slices_ = np.split(np.arange(len(sets)), np.flatnonzero(np.diff(part)) + 1)
+    label, found = np.arange(len(sets)), []
+    for i, one in enumerate(slices_):
+        for other in slices_[i + 1 :] or ([one[:0]] if len(slices_) == 1 else []):
+            both = np.concatenate([one, other])
+            if (label[both] == label[both[0]]).all():
+                continue
+            shared, n = overlaps([sets[k] for k in both]).astype(np.int64), size[both]
+            for a, b in both[np.array(spanning_links(100 * shared >= percent * (n[:, None] + n - shared)), int).reshape(-1, 2)].tolist():
+                found.append((a, b))
+                label[label == label[b]] = label[a]
+    return found
+
+
 def _multiplied(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in sorted_groups(batches, "task"):
             ids, first = np.unique(np.asarray(rows.column("set_id")), return_index=True)
-            if len(ids) < 2:
-                continue
             texts = rows.column("text")
-            sets = [shingles(texts[int(i)].as_py(), words) for i in first]
-            size, shared = np.array([len(s) for s in sets]), overlaps(sets).astype(np.int64)
-            linked = 100 * shared >= percent * (size[:, None] + size - shared)
-            if pairs := spanning_links(linked):
+            if pairs := group_links([shingles(texts[int(i)].as_py(), words) for i in first], percent):
                 a, b = np.array(pairs).T
                 yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
     return run

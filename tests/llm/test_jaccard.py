@@ -82,3 +82,28 @@ def test_sets_of_any_size_are_cut_few_times():
         for n in (1, 2, 3, 5, 8, 13, 100, 1000, 5000, 20_000):
             grams = np.unique(rng.integers(0, 2**63, n).astype(np.uint64))
             assert len(jaccard.block_keys(grams, percent)) < 2 * n + 20
+
+
+def test_slices_connect_what_all_pairs_connect():
+    rng = np.random.default_rng(3)
+    bases = [rng.integers(0, 2**63, 60).astype(np.uint64) for _ in range(6)]
+    sets = [np.unique(np.concatenate([base[rng.integers(0, 14):], rng.integers(0, 2**63, rng.integers(0, 5)).astype(np.uint64)]))
+            for base in bases for _ in range(12)]
+    sets = [sets[i] for i in rng.permutation(len(sets))]
+
+    def components(links):
+        name = np.arange(len(sets))
+        for a, b in links:
+            name[name == name[b]] = name[a]
+        return {frozenset(np.flatnonzero(name == n).tolist()) for n in name}
+
+    similar = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
+    want = components([(i, j) for i in range(len(sets)) for j in range(i) if similar(sets[i], sets[j])])
+    for rows, grams in ((5, 10**6), (1000, 300), (1000, 10**6), (1, 10**6)):
+        assert components(jaccard.group_links(sets, 80, rows, grams)) == want
+
+
+def test_large_sets_at_the_very_threshold_are_linked():
+    """Products of such counts don't fit 32-bit floats."""
+    shared = np.arange(671_121, dtype=np.uint64)
+    assert jaccard.group_links([np.append(shared, np.uint64(10**9) + np.arange(74_569, dtype=np.uint64)), shared], 90) == [(0, 1)]
