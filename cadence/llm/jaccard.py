@@ -36,6 +36,8 @@ GRAMS_PER_BLOCK = 4_000_000
 ROWS_AT_ONCE = 1000
 GRAMS_AT_ONCE = 2_000_000
 """What a task takes from its texts to multiply with as many others."""
+SINGLE_ROWS = 500
+"""Rows of a group's product that are worked out one by one before whole slices are."""
 COLUMNS_PER_BLOCK = 8192
 
 
@@ -156,21 +158,37 @@ def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
     return found
 
 
-def group_links(sets: list[np.ndarray], percent: int, rows: int = ROWS_AT_ONCE, grams: int = GRAMS_AT_ONCE) -> list[tuple[int, int]]:
+def group_links(sets: list[np.ndarray], percent: int, singles: int = SINGLE_ROWS, rows: int = ROWS_AT_ONCE, grams: int = GRAMS_AT_ONCE) -> list[tuple[int, int]]:
     """Links that connect all of ``sets`` that links connect.
 
-    Slices of the sets are multiplied two at a time.  Once their sets are all
-    connected through earlier ones, two slices can add nothing and are left out.
-    So copies of one text take time in proportion to their number.
+    First come single rows of the product, each one set with all others.  Nothing
+    is left to find once every set outside the largest component has had its row,
+    so copies of one text need few.  If ``singles`` rows aren't enough, slices of the
+    other sets are multiplied two at a time, unless all in them are connected.
     """
-    size = np.array([len(s) for s in sets])
-    part = np.maximum(np.arange(len(sets)) // rows, np.cumsum(size) // grams)
-    slices_ = np.split(np.arange(len(sets)), np.flatnonzero(np.diff(part)) + 1)
-    label, found = np.arange(len(sets)), []
+    size, label, open_, found = np.array([len(s) for s in sets]), np.arange(len(sets)), np.ones(len(sets), bool), []
+    starts = np.cumsum(size) - size
+    names, column = np.unique(np.concatenate(sets), return_inverse=True)
+    for _ in range(singles):
+        left = np.flatnonzero(open_ & (label != np.bincount(label).argmax()))
+        if not len(left):
+            return found
+        one = left[0]
+        own = np.zeros(len(names), bool)
+        own[column[starts[one] : starts[one] + size[one]]] = True
+        shared = np.add.reduceat(own[column], starts, dtype=np.int64)
+        new = np.flatnonzero((100 * shared >= percent * (size + size[one] - shared)) & (label != label[one]))
+        found += [(int(one), other) for other in new.tolist()]
+        label[np.isin(label, label[new])] = label[one]
+        open_[one] = False
+
+    left = np.flatnonzero(open_)
+    part = np.maximum(np.arange(len(left)) // rows, np.cumsum(size[left]) // grams)
+    slices_ = np.split(left, np.flatnonzero(np.diff(part)) + 1)
     for i, one in enumerate(slices_):
         for other in slices_[i + 1 :] or ([one[:0]] if len(slices_) == 1 else []):
             both = np.concatenate([one, other])
-            if (label[both] == label[both[0]]).all():
+            if (label[both] == label[both[:1]]).all():
                 continue
             shared, n = overlaps([sets[k] for k in both]).astype(np.int64), size[both]
             for a, b in both[np.array(spanning_links(100 * shared >= percent * (n[:, None] + n - shared)), int).reshape(-1, 2)].tolist():

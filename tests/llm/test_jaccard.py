@@ -99,11 +99,13 @@ def test_slices_connect_what_all_pairs_connect():
 
     similar = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
     want = components([(i, j) for i in range(len(sets)) for j in range(i) if similar(sets[i], sets[j])])
-    for rows, grams in ((5, 10**6), (1000, 300), (1000, 10**6), (1, 10**6)):
-        assert components(jaccard.group_links(sets, 80, rows, grams)) == want
+    for singles, rows, grams in ((0, 5, 10**6), (0, 1000, 300), (3, 1000, 10**6), (9, 1, 10**6), (500, 1000, 10**6)):
+        assert components(jaccard.group_links(sets, 80, singles, rows, grams)) == want
 
 
 def test_large_sets_at_the_very_threshold_are_linked():
     """Products of such counts don't fit 32-bit floats."""
     shared = np.arange(671_121, dtype=np.uint64)
-    assert jaccard.group_links([np.append(shared, np.uint64(10**9) + np.arange(74_569, dtype=np.uint64)), shared], 90) == [(0, 1)]
+    longer = np.append(shared, np.uint64(10**9) + np.arange(74_569, dtype=np.uint64))
+    for singles in (0, 9):
+        assert len(jaccard.group_links([longer, shared], 90, singles)) == 1
