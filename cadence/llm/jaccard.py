@@ -7,9 +7,9 @@ a few of its cells can reach the threshold, and those are found in two steps:
 1. The columns are cut into blocks by hash.  Two similar texts differ in few
    columns, so with more blocks than differences they agree on a whole block.
    Texts that agree on a block fall into one group.
-2. Each group's part of the product is computed block by block.  Overlap counts
-   add up over blocks of columns, and pairs below the bound that follows from
-   their sizes are discarded.
+2. Each group's part of the product is computed by blocks of rows.  Pairs that
+   sizes and rare columns rule out are discarded, and overlap counts of the rest
+   add up column by column.
 
 Both steps are exact: no link is missed, and none is found below the threshold.
 """
@@ -33,12 +33,8 @@ from cadence.runtime import materialize
 ROWS_PER_BLOCK = 4000
 """Texts in one block of rows; a task takes two such blocks."""
 GRAMS_PER_BLOCK = 4_000_000
-ROWS_AT_ONCE = 1000
 GRAMS_AT_ONCE = 2_000_000
-"""What a task takes from its texts to multiply with as many others."""
-SINGLE_ROWS = 500
-"""Rows of a group's product that are worked out one by one before whole slices are."""
-COLUMNS_PER_BLOCK = 8192
+"""Cells of the incidence matrix that are added up at a time."""
 
 
 @lru_cache
@@ -126,74 +122,48 @@ def _described(words: int, percent: int):
     return run
 
 
-def overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """Shared grams of every pair of sets: the incidence matrix times its transpose, by blocks of columns."""
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = count > 1  # a gram of one set alone adds to no pair
-    column, row = (np.cumsum(shared) - 1)[column[shared[column]]], row[shared[column]]
-    order = np.argsort(column, kind="stable")
-    column, row = column[order], row[order]
-    total = np.zeros((len(sets), len(sets)), np.float32)
-    for first in range(0, int(shared.sum()), COLUMNS_PER_BLOCK):
-        a, b = np.searchsorted(column, [first, first + COLUMNS_PER_BLOCK])
-        block = np.zeros((len(sets), COLUMNS_PER_BLOCK), np.float32)
-        block[row[a:b], column[a:b] - first] = 1
-        total += block @ block.T
-    return total
-
-
-def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect what ``linked``, a square truth table, connects: one for each row joined to a component."""
-    found, open_ = [], np.ones(len(linked), bool)
-    for start in range(len(linked)):
-        if not open_[start]:
-            continue
-        open_[start], todo = False, [start]
-        while todo:
-            new = np.flatnonzero(linked[todo.pop()] & open_)
-            open_[new] = False
-            todo += new.tolist()
-            found += [(start, other) for other in new.tolist()]
-    return found
-
-
-def group_links(sets: list[np.ndarray], percent: int, singles: int = SINGLE_ROWS, rows: int = ROWS_AT_ONCE, grams: int = GRAMS_AT_ONCE) -> list[tuple[int, int]]:
+def group_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all of ``sets`` that links connect.
 
-    First come single rows of the product, each one set with all others.  Nothing
-    is left to find once every set outside the largest component has had its row,
-    so copies of one text need few.  If ``singles`` rows aren't enough, slices of the
-    other sets are multiplied two at a time, unless all in them are connected.
+    Works out the product of the sparse incidence matrix row by row.  Two linked
+    sets share so many columns that even the rarest of each have one in common, so
+    a row meets only sets that have one of its rarest columns among their own.
+    Of those, the ones of another size or already connected are left out, and
+    the overlaps with the rest are added up.  A passage that many sets share is
+    common and costs nothing, and copies of one text are connected by one row.
     """
-    size, label, open_, found = np.array([len(s) for s in sets]), np.arange(len(sets)), np.ones(len(sets), bool), []
+    size, label, found = np.array([len(s) for s in sets]), np.arange(len(sets)), []
     starts = np.cumsum(size) - size
-    names, column = np.unique(np.concatenate(sets), return_inverse=True)
-    for _ in range(singles):
-        left = np.flatnonzero(open_ & (label != np.bincount(label).argmax()))
-        if not len(left):
-            return found
-        one = left[0]
-        own = np.zeros(len(names), bool)
-        own[column[starts[one] : starts[one] + size[one]]] = True
-        shared = np.add.reduceat(own[column], starts, dtype=np.int64)
-        new = np.flatnonzero((100 * shared >= percent * (size + size[one] - shared)) & (label != label[one]))
-        found += [(int(one), other) for other in new.tolist()]
-        label[np.isin(label, label[new])] = label[one]
-        open_[one] = False
-
-    left = np.flatnonzero(open_)
-    part = np.maximum(np.arange(len(left)) // rows, np.cumsum(size[left]) // grams)
-    slices_ = np.split(left, np.flatnonzero(np.diff(part)) + 1)
-    for i, one in enumerate(slices_):
-        for other in slices_[i + 1 :] or ([one[:0]] if len(slices_) == 1 else []):
-            both = np.concatenate([one, other])
-            if (label[both] == label[both[:1]]).all():
-                continue
-            shared, n = overlaps([sets[k] for k in both]).astype(np.int64), size[both]
-            for a, b in both[np.array(spanning_links(100 * shared >= percent * (n[:, None] + n - shared)), int).reshape(-1, 2)].tolist():
-                found.append((a, b))
-                label[label == label[b]] = label[a]
+    names, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), size)
+    order = np.lexsort((column, count[column], row))  # each row's columns, the rarest first
+    early = order[np.arange(len(order)) - starts[row] <= (size - -(-size * percent // 100))[row]]
+    early = early[count[column[early]] > 1]
+    rare, holder = column[early], row[early]
+    first = np.searchsorted(holder, np.arange(len(sets) + 1))
+    by_column = np.argsort(rare, kind="stable")
+    holders, ends = holder[by_column], np.searchsorted(rare[by_column], np.arange(len(names) + 1))
+
+    own = np.zeros(len(names), bool)
+    for one in range(len(sets)):
+        met = [holders[ends[c] : ends[c + 1]] for c in rare[first[one] : first[one + 1]].tolist()]
+        if not met:
+            continue
+        near = np.concatenate(met)
+        near = np.unique(near[(near > one) & (label[near] != label[one])])
+        near = near[percent * np.maximum(size[near], size[one]) <= 100 * np.minimum(size[near], size[one])]
+        if not len(near):
+            continue
+        mine = column[starts[one] : starts[one] + size[one]]
+        own[mine] = True
+        for some in np.split(near, np.flatnonzero(np.diff(np.cumsum(size[near]) // GRAMS_AT_ONCE)) + 1):
+            begin = np.cumsum(size[some]) - size[some]
+            cells = np.arange(size[some].sum()) + np.repeat(starts[some] - begin, size[some])
+            shared = np.add.reduceat(own[column[cells]], begin, dtype=np.int64)
+            new = some[100 * shared >= percent * (size[some] + size[one] - shared)]
+            found += [(one, other) for other in new.tolist()]
+            label[np.isin(label, label[new])] = label[one]
+        own[mine] = False
     return found
 
 

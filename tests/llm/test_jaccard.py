@@ -84,7 +84,7 @@ def test_sets_of_any_size_are_cut_few_times():
             assert len(jaccard.block_keys(grams, percent)) < 2 * n + 20
 
 
-def test_slices_connect_what_all_pairs_connect():
+def test_rows_connect_what_all_pairs_connect(monkeypatch):
     rng = np.random.default_rng(3)
     bases = [rng.integers(0, 2**63, 60).astype(np.uint64) for _ in range(6)]
     sets = [np.unique(np.concatenate([base[rng.integers(0, 14):], rng.integers(0, 2**63, rng.integers(0, 5)).astype(np.uint64)]))
@@ -99,13 +99,20 @@ def test_slices_connect_what_all_pairs_connect():
 
     similar = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
     want = components([(i, j) for i in range(len(sets)) for j in range(i) if similar(sets[i], sets[j])])
-    for singles, rows, grams in ((0, 5, 10**6), (0, 1000, 300), (3, 1000, 10**6), (9, 1, 10**6), (500, 1000, 10**6)):
-        assert components(jaccard.group_links(sets, 80, singles, rows, grams)) == want
+    for grams in (100, 10**6):
+        monkeypatch.setattr(jaccard, "GRAMS_AT_ONCE", grams)
+        assert components(jaccard.group_links(sets, 80)) == want
 
 
 def test_large_sets_at_the_very_threshold_are_linked():
     """Products of such counts don't fit 32-bit floats."""
     shared = np.arange(671_121, dtype=np.uint64)
     longer = np.append(shared, np.uint64(10**9) + np.arange(74_569, dtype=np.uint64))
-    for singles in (0, 9):
-        assert len(jaccard.group_links([longer, shared], 90, singles)) == 1
+    assert len(jaccard.group_links([longer, shared], 90)) == 1
+
+
+def test_a_passage_in_many_texts_links_none_of_them():
+    rng = np.random.default_rng(4)
+    passage = rng.integers(0, 2**63, 150).astype(np.uint64)
+    sets = [np.unique(np.append(passage, rng.integers(0, 2**63, 50).astype(np.uint64))) for _ in range(300)]
+    assert jaccard.group_links(sets + [sets[7][:-9]], 80) == [(7, 300)]
