@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from cadence.llm.batches import lists, sorted_groups
 from cadence.llm.components import connected_components
-from cadence.llm.jaccard import spanning_links
 from cadence.runtime import materialize
 
 TABLES = 12
@@ -29,6 +28,21 @@ ROWS_PER_BLOCK = 1000
 """Vectors in one block of a bucket; a task compares two such blocks."""
 
 
+def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect what ``linked``, a square truth table, connects: one for each row joined to a component."""
+    found, open_ = [], np.ones(len(linked), bool)
+    for start in range(len(linked)):
+        if not open_[start]:
+            continue
+        open_[start], todo = False, [start]
+        while todo:
+            new = np.flatnonzero(linked[todo.pop()] & open_)
+            open_[new] = False
+            todo += new.tolist()
+            found += [(start, other) for other in new.tolist()]
+    return found
+
+
 def hadamard(x: np.ndarray) -> np.ndarray:
     """The fast Walsh-Hadamard transform of each row; the width is a power of two."""
     half = 1
