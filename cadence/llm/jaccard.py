@@ -130,7 +130,8 @@ def group_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     a row meets only sets that have one of its rarest columns among their own.
     Of those, the ones of another size or already connected are left out, and
     the overlaps with the rest are added up.  A passage that many sets share is
-    common and costs nothing, and copies of one text are connected by one row.
+    common and costs nothing.  Nothing is left to find once every set outside the
+    largest component has had its row, so copies of one text need few.
     """
     size, label, found = np.array([len(s) for s in sets]), np.arange(len(sets)), []
     starts = np.cumsum(size) - size
@@ -144,13 +145,12 @@ def group_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     by_column = np.argsort(rare, kind="stable")
     holders, ends = holder[by_column], np.searchsorted(rare[by_column], np.arange(len(names) + 1))
 
-    own = np.zeros(len(names), bool)
-    for one in range(len(sets)):
-        met = [holders[ends[c] : ends[c + 1]] for c in rare[first[one] : first[one + 1]].tolist()]
-        if not met:
-            continue
-        near = np.concatenate(met)
-        near = np.unique(near[(near > one) & (label[near] != label[one])])
+    own, open_ = np.zeros(len(names), bool), np.diff(first) > 0
+    while len(left := np.flatnonzero(open_ & (label != np.bincount(label).argmax()))):
+        one = left[0]
+        open_[one] = False
+        near = np.concatenate([holders[ends[c] : ends[c + 1]] for c in rare[first[one] : first[one + 1]].tolist()])
+        near = np.unique(near[label[near] != label[one]])
         near = near[percent * np.maximum(size[near], size[one]) <= 100 * np.minimum(size[near], size[one])]
         if not len(near):
             continue
@@ -161,7 +161,7 @@ def group_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
             cells = np.arange(size[some].sum()) + np.repeat(starts[some] - begin, size[some])
             shared = np.add.reduceat(own[column[cells]], begin, dtype=np.int64)
             new = some[100 * shared >= percent * (size[some] + size[one] - shared)]
-            found += [(one, other) for other in new.tolist()]
+            found += [(int(one), other) for other in new.tolist()]
             label[np.isin(label, label[new])] = label[one]
         own[mine] = False
     return found

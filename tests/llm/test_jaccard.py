@@ -115,4 +115,4 @@ def test_a_passage_in_many_texts_links_none_of_them():
     rng = np.random.default_rng(4)
     passage = rng.integers(0, 2**63, 150).astype(np.uint64)
     sets = [np.unique(np.append(passage, rng.integers(0, 2**63, 50).astype(np.uint64))) for _ in range(300)]
-    assert jaccard.group_links(sets + [sets[7][:-9]], 80) == [(7, 300)]
+    assert {frozenset(link) for link in jaccard.group_links(sets + [sets[7][:-9]], 80)} == {frozenset((7, 300))}
