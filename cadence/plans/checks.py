@@ -311,3 +311,25 @@ def staging_table_audit(spark: SparkSession, root: str) -> DataFrame:
     tables = {n: staged(spark, root, n) for n in STAGING_RULES}
     rules = [(t, c, r) for t, rs in STAGING_RULES.items() for c, r in rs]
     return audit(tables, rules)
+
+
+# E-mail addresses, customer hashes and user ids.
+CONTACT_PATTERNS = [
+    r"[A-Za-z0-9._%+-]+(@|%40)[A-Za-z0-9.-]+[.][A-Za-z]{2,}",
+    r"(^|[^0-9a-f])[0-9a-f]{32}([^0-9a-f]|$)",
+    r"[?&]uid=[^&#]",
+]
+
+
+def check_contact_data_in_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Events whose URL carries personal identifiers, which then leak into logs and referrers."""
+    matched = sum((F.col("current_url").rlike(p).cast("int") for p in CONTACT_PATTERNS), F.lit(0))
+    return _ev(spark, root).select("uuid", "current_url").withColumn("patterns_matched", matched).where("patterns_matched > 0").distinct()
+
+
+def check_landing_days_consecutive(spark: SparkSession, root: str) -> DataFrame:
+    """Landed days that don't follow the day before, each with the last day that has files."""
+    day = F.concat_ws("-", "year", "month", "day").try_cast("date")  # NULL where there is no such day
+    days = app_events(spark, root).select(F.unix_date(day).alias("day")).where("day IS NOT NULL").distinct()
+    return ck.sequential_values(days, "day", previous_name="previous_day").select(
+        F.date_from_unix_date("day").alias("date_day"), F.date_from_unix_date("previous_day").alias("previous_date_day"))

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB) for the data checks: each statement returns the violations."""
 
+from cadence.plans.loads_sql import LANDED_GOOD_CTE
 from cadence.plans.staging_sql import PAYMENT_TS_SQL, STAGED_CTES
 from cadence.plans.temporal_sql import WEEKLY_RETENTION_SQL
 
@@ -281,3 +282,19 @@ SELECT source_file, len(got) AS column_count, len(list_filter(want, lambda c: NO
        len(list_filter(got, lambda c: NOT list_contains(want, c))) AS unexpected_columns, got = want AS schema_matches, mistyped_lines
 FROM d
 """
+
+CHECK_CONTACT_DATA_IN_URLS_SQL = """
+WITH m AS (
+  SELECT DISTINCT uuid, current_url,
+         CAST(regexp_matches(current_url, '[A-Za-z0-9._%+-]+(@|%40)[A-Za-z0-9.-]+[.][A-Za-z]{2,}') AS INTEGER)
+         + CAST(regexp_matches(current_url, '(^|[^0-9a-f])[0-9a-f]{32}([^0-9a-f]|$)') AS INTEGER)
+         + CAST(regexp_matches(current_url, '[?&]uid=[^&#]') AS INTEGER) AS patterns_matched
+  FROM event_data)
+SELECT * FROM m WHERE patterns_matched > 0
+"""
+
+CHECK_LANDING_DAYS_CONSECUTIVE_SQL = LANDED_GOOD_CTE + """
+, days AS (SELECT DISTINCT TRY_CAST(year || '-' || month || '-' || day AS DATE) AS d FROM good)
+, o AS (SELECT d, lag(d) OVER (ORDER BY d) AS before FROM days WHERE d IS NOT NULL)
+SELECT d AS date_day, before AS previous_date_day FROM o WHERE d <> before + 1
+"""
