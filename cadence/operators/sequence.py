@@ -112,15 +112,17 @@ def ordered_sequence(
     w = Window.partitionBy(*part).orderBy(direction(order), *[direction(c) for c in tiebreak])
     last_by, first_by = (F.min_by, F.max_by) if descending else (F.max_by, F.min_by)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    onwards = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     inner = base.select(
         "*", F.row_number().over(w).alias(RN),
         *[F.lag(src).over(w).alias(f"__sq_lag_{out}") for out, src in previous.items()],
         *[F.lead(src).over(w).alias(f"__sq_lead_{out}") for out, src in following.items()],
         *[F.sum(F.coalesce(F.col(src), F.lit(0))).over(upto).alias(f"__sq_run_{out}")
           for out, src in running.items()],
-        *[F.last(src, ignorenulls=True).over(upto).alias(f"__sq_car_{out}") for out, src in carry.items()],
-        *[F.first(src, ignorenulls=True).over(onwards).alias(f"__sq_bck_{out}") for out, src in back.items()])
+        *[F.last(src, ignorenulls=True).over(upto).alias(f"__sq_car_{out}") for out, src in carry.items()])
+    if back:
+        # Read from the last row up: a frame that ends with the group is worked out anew for every row.
+        onwards = Window.partitionBy(*part).orderBy(F.col(RN).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        inner = inner.select("*", *[F.last(src, ignorenulls=True).over(onwards).alias(f"__sq_bck_{out}") for out, src in back.items()])
 
     okey = F.struct(F.col(order), *[F.col(c) for c in tiebreak])
     aggs = [F.count(F.lit(1)).alias(N)]
@@ -139,7 +141,7 @@ def ordered_sequence(
 
     ws = Window.partitionBy(*keys).orderBy(B) if keys else Window.orderBy(B)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
-    after = ws.rowsBetween(1, Window.unboundedFollowing)
+    after = (Window.partitionBy(*keys) if keys else Window).orderBy(F.col(B).desc()).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
         "*", F.coalesce(F.sum(N).over(before), F.lit(0)).alias(OFF),
         *([F.lag("__sq_last").over(ws).alias("__sq_prev")] if previous else []),
@@ -147,7 +149,7 @@ def ordered_sequence(
         *[F.coalesce(F.sum(f"__sq_tot_{out}").over(before), F.lit(0)).alias(f"__sq_roff_{out}")
           for out in running],
         *[F.last(f"__sq_cl_{out}", ignorenulls=True).over(before).alias(f"__sq_cp_{out}") for out in carry],
-        *[F.first(f"__sq_cf_{out}", ignorenulls=True).over(after).alias(f"__sq_cn_{out}") for out in back])
+        *[F.last(f"__sq_cf_{out}", ignorenulls=True).over(after).alias(f"__sq_cn_{out}") for out in back])
     summary = summary.select(*part, N, OFF,
                              *(["__sq_prev"] if previous else []),
                              *(["__sq_next"] if following else []),

@@ -89,3 +89,16 @@ def test_busy_day_is_split(spark):
     want = df.select("id", F.row_number().over(w).alias("n"), F.lag("id").over(w).alias("prev_id"),
                      F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"))
     assert {tuple(r) for r in got.select("id", "n", "prev_id", "cum").collect()} == {tuple(r) for r in want.collect()}
+
+
+def test_carry_back_finds_the_next_value_without_rereading_the_rest(spark, capsys):
+    rnd = random.Random(5)
+    base = dt.datetime(2024, 1, 1)
+    rows = [(f"k{rnd.randrange(3)}", base + dt.timedelta(minutes=rnd.randrange(900)), f"r{i:04d}", rnd.choice([None, None, f"v{i}"])) for i in range(800)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, id string, ref string")
+    got = ordered_sequence(df, ["k"], "ts", ["id"], carry_back={"next_ref": "ref"}, bucket_width=3600 * 1_000_000)
+    w = Window.partitionBy("k").orderBy("ts", "id").rowsBetween(0, Window.unboundedFollowing)
+    want = df.select("id", F.first("ref", ignorenulls=True).over(w).alias("next_ref"))
+    assert {tuple(r) for r in got.select("id", "next_ref").collect()} == {tuple(r) for r in want.collect()}
+    got.explain()  # a frame up to the last row costs the square of a busy key's rows
+    assert "unboundedfollowing" not in capsys.readouterr().out.lower()
