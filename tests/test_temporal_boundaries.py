@@ -119,3 +119,9 @@ def test_max_occurrence_is_last_match(streams):
     r = {x["activity_id"]: x for x in temporal_join(cohort, targets, "aggregate_before").collect()}
     assert r["c2"]["max_target_occurrence"] == 5 and r["c2"]["last_target_timestamp"] == T(2024, 1, 13, 12)
     assert r["c2"]["first_target_timestamp"] == T(2024, 1, 1, 12)
+
+
+@pytest.mark.parametrize("join_type", ["aggregate_before"])
+def test_aggregates_follow_the_number_of_targets(streams, join_type, capsys):
+    temporal_join(*streams, join_type, "30 days", person=F.col("customer")).explain()
+    assert "unboundedfollowing" not in capsys.readouterr().out.lower()  # such a frame costs the square of a person's targets
