@@ -121,7 +121,7 @@ def test_max_occurrence_is_last_match(streams):
     assert r["c2"]["first_target_timestamp"] == T(2024, 1, 1, 12)
 
 
-@pytest.mark.parametrize("join_type", ["aggregate_before"])
+@pytest.mark.parametrize("join_type", ["aggregate_before", "aggregate_in_between"])
 def test_aggregates_follow_the_number_of_targets(streams, join_type, capsys):
     temporal_join(*streams, join_type, "30 days", person=F.col("customer")).explain()
     assert "unboundedfollowing" not in capsys.readouterr().out.lower()  # such a frame costs the square of a person's targets
