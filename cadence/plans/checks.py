@@ -315,7 +315,7 @@ def staging_table_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # E-mail addresses, customer hashes and user ids.
 CONTACT_PATTERNS = [
-    r"[A-Za-z0-9._%+-]+(@|%40)[A-Za-z0-9.-]+[.][A-Za-z]{2,}",
+    r"[A-Za-z0-9._%+-](@|%40)[A-Za-z0-9.-]+[.][A-Za-z]{2}",  # one character before the sign tells as much as all of them
     r"(^|[^0-9a-f])[0-9a-f]{32}([^0-9a-f]|$)",
     r"[?&]uid=[^&#]",
 ]

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,3 +51,14 @@ def test_seed_and_external_files(spark):
     ext = external_table(spark, os.path.join(folder, "landing", "*", "*", "*", "*.csv"), "csv",
                          "app string, n int", {"sep": "|"}, ("year", "month", "day"))
     assert sorted(tuple(r) for r in ext.collect()) == [("app", 1, 2025, 1, 2), ("web", 2, 2025, 1, 2)]
+
+
+def test_long_urls_are_searched_for_contact_data_in_one_pass(spark, tmp_path):
+    from cadence.plans.checks import check_contact_data_in_urls
+    urls = {"long": "https://a.example/" + "a" * 400_000, "mail": "https://a.example/?q=" + "b" * 400_000 + "%40made-up.example",
+            "both": "https://a.example/?uid=7&to=x@made-up.example", "none": "https://a.example/@/x"}  # made up for the test
+    spark.createDataFrame(list(urls.items()), "uuid string, current_url string").write.parquet(str(tmp_path / "event_data.parquet"))
+    start = time.monotonic()
+    found = {r["uuid"]: r["patterns_matched"] for r in check_contact_data_in_urls(spark, str(tmp_path)).collect()}
+    assert found == {"mail": 1, "both": 2}
+    assert time.monotonic() - start < 30  # starting anew at every character takes minutes
