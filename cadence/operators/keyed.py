@@ -14,14 +14,16 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadence.operators.incremental import VersionLog
-from cadence.sources.sinks import _write_text, upsert, write_table
+from cadence.sources.sinks import _write_text
 
-PART = "__part"
+PART, SHARE, NEW, NEWEST, PLACE = "__part", "__share", "__new", "__newest", "__place"
+SHARES = 8
+"""How many tasks can work on one part."""
 
 
 class KeyedTable(VersionLog):
@@ -60,22 +62,37 @@ class KeyedTable(VersionLog):
         """The parts that ``rows`` fall into, at most as many as the table has."""
         return sorted(r[0] for r in rows.select(self.part()).distinct().collect())
 
-    def upsert(self, n: int, batch: DataFrame, batches: Sequence[str] = ()) -> DataFrame:
+    def _merged(self, before: DataFrame | None, batch: DataFrame, newest_by: str | None) -> DataFrame:
+        """Rows of the next version with their part.
+
+        Old and new rows are dealt out once, by part and a finer hash, which serves
+        the choice of rows as well as the writing.
+        """
+        columns = before.columns if before is not None else [c for c in batch.columns if c != newest_by]
+        rows = batch.select(*columns, *([F.col(newest_by).alias(NEWEST)] if newest_by else []), F.lit(True).alias(NEW))
+        if before is not None:
+            rows = rows.unionByName(before.withColumn(NEW, F.lit(False)), allowMissingColumns=True)
+        rows = rows.withColumn(PART, self.part()).withColumn(SHARE, F.pmod(F.xxhash64(F.lit(1), *self.keys), F.lit(SHARES))).repartition(PART, SHARE)
+        order = Window.partitionBy(PART, SHARE, *self.keys).orderBy(*[F.col(c).desc() for c in ([NEW, NEWEST, *columns] if newest_by else [NEW])])
+        place = F.row_number() if newest_by else F.dense_rank()
+        return rows.withColumn(PLACE, place.over(order)).where(F.col(PLACE) == 1).select(*columns, PART)
+
+    def upsert(self, n: int, batch: DataFrame, batches: Sequence[str] = (), newest_by: str | None = None) -> DataFrame:
         """Version ``n``: the one before it with the rows of ``batch`` replaced or added by key.
 
-        A version that is committed already stays as it is.  An empty batch gives
-        a version with the same folders.
+        With ``newest_by``, a column of the batch that isn't stored, only the latest
+        row of each key counts.  A version that is committed already stays as it is.
+        An empty batch gives a version with the same folders.
         """
         if not self.committed(n):
             touched = self.touched(batch)
-            before = self.read(n - 1, touched)
-            rows = upsert(before, batch, self.keys) if before is not None else batch
+            rows = self._merged(self.read(n - 1, touched), batch, newest_by)
             path = os.path.join(self.root, f"v={n:06d}", f"attempt={uuid.uuid4().hex[:12]}")
             if touched:
-                write_table(rows.withColumn(PART, self.part()), path, partition_by=(PART,))
+                rows.write.option("compression", "zstd").partitionBy(PART).parquet(path)
             folders = self.folders(n - 1) | {part: os.path.join(path, f"{PART}={part}") for part in touched}
             _write_text(self.spark, os.path.join(self.root, "_commits", f"{n:06d}"), json.dumps(
-                {"parts": folders, "count": self.parts, "schema": rows.schema.jsonValue(), "batches": list(batches)}))
+                {"parts": folders, "count": self.parts, "schema": rows.drop(PART).schema.jsonValue(), "batches": list(batches)}))
         return self.read(n)
 
     def changed_parts(self, old: int, new: int) -> list[int]:

@@ -1,5 +1,6 @@
 """Keyed tables rewrite only the parts that a batch touches."""
 
+import tempfile
 import os
 
 from cadence.operators.keyed import KeyedTable
@@ -35,3 +36,13 @@ def test_a_table_that_starts_empty(spark, tmp_path):
     assert table.read(1) is None
     assert table.upsert(1, spark.createDataFrame([], "id long")).count() == 0
     assert table.upsert(2, spark.range(3)).count() == 3
+
+
+def test_the_latest_row_of_a_batch_wins_and_rows_are_dealt_out_once(spark, capsys):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="run-"), ["id"])
+    rows = lambda *r: spark.createDataFrame(r, "id string, v int, day int")
+    table.upsert(1, rows(("a", 9, 1), ("a", 1, 2), ("b", 5, 1), (None, 3, 1)), newest_by="day")
+    after = table.upsert(2, rows(("b", 6, 3), ("c", 7, 3), (None, 4, 3)), newest_by="day")
+    assert {tuple(r) for r in after.collect()} == {("a", 1), ("b", 6), ("c", 7), (None, 4)}
+    table._merged(table.read(1), rows(("b", 6, 3)), "day").explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
