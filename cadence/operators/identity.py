@@ -35,11 +35,11 @@ IDENTITY_COLUMNS = ["activity", "anonymous_customer_id", "customer", "activity_i
 WINDOW_COLUMNS = ["anonymous_customer_id", "customer", "identity_timestamp", "window_start", "window_end"]
 
 
-def identity_rows(staged: DataFrame, activity: str | None = None) -> DataFrame:
-    """Rows of one staged table that identify a device as a customer."""
+def identity_rows(staged: DataFrame, activity: str | None = None, keep: Iterable[str] = ()) -> DataFrame:
+    """Rows of one staged table that identify a device as a customer, with the columns ``keep`` besides the usual ones."""
     df = staged if activity is None else staged.where(F.col("activity") == activity)
     return df.where(F.col("anonymous_customer_id").isNotNull() & F.col("customer").isNotNull()
-                    & F.col("ts").isNotNull()).select(*IDENTITY_COLUMNS)
+                    & F.col("ts").isNotNull()).select(*IDENTITY_COLUMNS, *keep)
 
 
 def identity_union(sources: Iterable[DataFrame]) -> DataFrame:
@@ -133,7 +133,7 @@ def resolve(rows: DataFrame, windows: DataFrame) -> DataFrame:
     """Attributed stream rows with occurrences numbered per (activity, person)."""
     base = rows.select(*[c for c in STREAM_COLUMNS if c in rows.columns and c not in
                          ("activity_occurrence", "activity_repeated_at")])
-    return number_occurrences(attribute(base, windows)).select(*STREAM_COLUMNS)
+    return number_occurrences(materialize(attribute(base, windows), "attributed")).select(*STREAM_COLUMNS)
 
 
 def relabelled(rows: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def relabelled(rows: DataFrame, before: DataFrame, after: DataFrame) -> DataFram
     changed = materialize(differ.where("differs").drop("differs"), "changed_devices")
 
     open_ = rows.where(F.col("customer").isNull()).select("activity_id", device, "customer", "ts").join(changed.select(device), device, "left_semi")
-    once = attribute(open_, before).withColumnRenamed("customer", "was").withColumn("customer", F.lit(None).cast("string"))
+    once = materialize(attribute(open_, before), "attributed").withColumnRenamed("customer", "was").withColumn("customer", F.lit(None).cast("string"))
     moved = attribute(once, after).where(~F.col("customer").eqNullSafe(F.col("was")))
     found = moved.groupBy(device).agg(F.count("*").alias("relabelled_rows"), F.min("ts").alias("relabelled_from"), F.max("ts").alias("relabelled_to"))
     return changed.join(found, device, "left").select(device, "windows_before", "windows_after", F.coalesce("relabelled_rows", F.lit(0)).cast("bigint").alias("relabelled_rows"),

@@ -21,7 +21,7 @@ from cadence.operators.keyed import KeyedTable
 from cadence.operators.staging import IDENTIFY, stage_event_data, stage_payment_data
 from cadence.plans.identity import activity_rows, windows_plan
 from cadence.plans.staging import staged_all
-from cadence.runtime import job_dir
+from cadence.runtime import job_dir, materialize
 from cadence.sources.raw import read_raw
 
 CUTOFF = dt.datetime(2025, 4, 1)
@@ -33,11 +33,10 @@ def identity_rows_with_arrival(spark: SparkSession, root: str) -> DataFrame:
     """Identity rows (payments and ``identify`` events) with an ``arrived_at`` column."""
     ev = stage_event_data(read_raw(spark, root, "event_data"), keep=("received_at",)) \
         .withColumnRenamed("received_at", "arrived_at")
-    pay = stage_payment_data(read_raw(spark, root, "payment_data"))
-    pay = pay.withColumn("arrived_at", F.col("ts"))
-    rows = [idt.identity_rows(pay).join(pay.select("activity_id", "arrived_at"), "activity_id"),
-            idt.identity_rows(ev, IDENTIFY).join(ev.select("activity_id", "arrived_at"), "activity_id")]
-    return rows[0].unionByName(rows[1])
+    pay = stage_payment_data(read_raw(spark, root, "payment_data")).withColumn("arrived_at", F.col("ts"))
+    keep = ("arrived_at",)
+    rows = idt.identity_rows(pay, keep=keep).unionByName(idt.identity_rows(ev, IDENTIFY, keep)).where("activity_id IS NOT NULL")
+    return materialize(rows, "identity_rows")
 
 
 def _split(rows: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
@@ -96,10 +95,10 @@ def identity_stitching_audit(spark: SparkSession, root: str) -> DataFrame:
     """Devices whose identity windows the later rows changed, and how much of their earlier activity got another customer."""
     windows = maintained_windows(spark, root, job_dir(spark, "identity_stitching_audit"))
     parts = windows.changed_parts(1, 2)  # all other devices have the same windows
-    arrived = stage_event_data(read_raw(spark, root, "event_data"), keep=("received_at",)).select(
-        "activity_id", F.col("received_at").alias("arrived_at"))
-    rows = activity_rows(staged_all(spark, root)).join(arrived, "activity_id", "left").where(
-        F.coalesce("arrived_at", "ts") < wall_clock(CUTOFF)).drop("arrived_at")
+    early = {name: rows.where(F.col("ts") < wall_clock(CUTOFF)) for name, rows in staged_all(spark, root).items()}
+    early["stage_event_data"] = stage_event_data(read_raw(spark, root, "event_data"), keep=("received_at",)).where(
+        F.coalesce("received_at", "ts") < wall_clock(CUTOFF))
+    rows = activity_rows(early)
     return idt.relabelled(rows, windows.read(1, parts), windows.read(2, parts))
 
 
