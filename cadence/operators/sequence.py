@@ -2,29 +2,37 @@
 
 ``Window.partitionBy(person).orderBy(ts)`` sends every row of a person to one
 task; a single monitoring device or enterprise customer then becomes one huge
-task.  ``ordered_sequence`` computes the same row numbers, previous/next
-values and running sums in two levels instead:
+task.  ``ordered_sequence`` leaves keys of ordinary size to such a window.  For
+busy keys it computes the same row numbers, previous/next values and running
+sums in two levels:
 
 1. rows are split into (key, order bucket) groups - a minute of time, or a range
    of numbers - and the window runs inside each group in parallel;
-2. a small per-(key, bucket) summary (row count, last row, first row, sums) is
+2. a per-(key, bucket) summary (row count, last row, first row, sums) is
    scanned per key to give each bucket its offset and its neighbours' edge rows;
 3. the summary is joined back on (key, bucket) to finish each row.
 
 The summary has at most one row per non-empty (key, bucket), half a million for
 a key that is busy every minute of a year, so its per-key scan stays small even
-for the hottest key.  Only rows of one key within one minute share a task.  Results are exact, not approximate.
+for the hottest key.  Only rows of one busy key within one minute share a task.  Results are exact, not approximate.
+
+The rows are planned three times: to count keys, for the summary and for the
+result.  Give it a written table if they come from another sequence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MINUTE_MICROS = 60_000_000
+BUSY_ROWS = 100_000
+"""Keys with more rows than this are split into buckets."""
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -83,7 +91,7 @@ def ordered_sequence(
     "carry" then look towards later rows.
 
     ``order`` is a timestamp, date or number; ``bucket_width`` is in its unit
-    (microseconds for timestamps, default one minute).  The ordering should be
+    (microseconds for timestamps, default one minute); if given, all keys are split.  The ordering should be
     total - make ``tiebreak`` end in a unique column.  Rows with a NULL key or
     NULL ``order`` value get NULL in every added column.
     """
@@ -97,15 +105,22 @@ def ordered_sequence(
     added = ([number] if number else []) + list(previous) + list(following) + list(running) + list(carry) + list(back)
     df = df.drop(*[c for c in added if c in df.columns])
 
-    B, RN, N, OFF, OK = "__sq_b", "__sq_rn", "__sq_n", "__sq_off", "__sq_ok"
+    B, RN, N, OFF, OK, BUSY = "__sq_b", "__sq_rn", "__sq_n", "__sq_off", "__sq_ok", "__sq_busy"
     ok = F.col(order).isNotNull()
     for k in keys:
         ok = ok & F.col(k).isNotNull()
     # Rows that cannot be sequenced (NULL key or order) get NULL outputs; they
     # are spread over negative buckets by a hash so they never pile into one task.
     spread = F.lit(-1) - F.pmod(F.xxhash64(*[F.col(c) for c in [order, *tiebreak, *keys]]), F.lit(4096))
-    base = df.select("*", ok.alias(OK),
-                     F.when(ok, _bucket(df, order, bucket_width, descending)).otherwise(spread).alias(B))
+    bucket, marked = _bucket(df, order, bucket_width, descending), df.withColumn(BUSY, F.lit(True))
+    if keys and bucket_width is None:
+        names = [f"__sq_k{i}" for i in range(len(keys))]
+        busy = df.where(ok).groupBy(*[F.col(k).alias(name) for k, name in zip(keys, names)]).agg(F.count(F.lit(1)).alias(N)).where(
+            F.col(N) > BUSY_ROWS).select(*names, F.lit(True).alias(BUSY))
+        same = reduce(and_, [F.col(k) == F.col(name) for k, name in zip(keys, names)])
+        marked = df.join(F.broadcast(busy), same, "left").drop(*names)  # few keys can have that many rows
+        bucket = F.when(F.col(BUSY), bucket).otherwise(F.lit(0))
+    base = marked.select("*", ok.alias(OK), F.when(ok, bucket).otherwise(spread).alias(B))
     part = keys + [B]
 
     direction = (lambda c: F.col(c).desc()) if descending else (lambda c: F.col(c).asc())
@@ -136,8 +151,7 @@ def ordered_sequence(
         aggs.append(last_by(F.col(src), F.when(F.col(src).isNotNull(), okey)).alias(f"__sq_cl_{out}"))
     for out, src in back.items():
         aggs.append(first_by(F.col(src), F.when(F.col(src).isNotNull(), okey)).alias(f"__sq_cf_{out}"))
-    # Aggregating the windowed rows reuses their (key, bucket) clustering: no extra shuffle.
-    summary = inner.where(F.col(OK)).groupBy(*part).agg(*aggs)
+    summary = base.where(F.col(OK) & F.col(BUSY)).groupBy(*part).agg(*aggs)
 
     ws = Window.partitionBy(*keys).orderBy(B) if keys else Window.orderBy(B)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
@@ -160,7 +174,7 @@ def ordered_sequence(
     valid = F.col(OK)
     outs = []
     if number:
-        outs.append(F.when(valid, F.col(OFF) + F.col(RN)).cast("bigint").alias(number))
+        outs.append(F.when(valid, F.coalesce(F.col(OFF), F.lit(0)) + F.col(RN)).cast("bigint").alias(number))
     for out in previous:
         outs.append(F.when(valid, F.when(F.col(RN) == 1, F.col("__sq_prev")[out])
                            .otherwise(F.col(f"__sq_lag_{out}"))).alias(out))
@@ -168,7 +182,7 @@ def ordered_sequence(
         outs.append(F.when(valid, F.when(F.col(RN) == F.col(N), F.col("__sq_next")[out])
                            .otherwise(F.col(f"__sq_lead_{out}"))).alias(out))
     for out in running:
-        outs.append(F.when(valid, F.col(f"__sq_roff_{out}") + F.col(f"__sq_run_{out}")).alias(out))
+        outs.append(F.when(valid, F.coalesce(F.col(f"__sq_roff_{out}"), F.lit(0)) + F.col(f"__sq_run_{out}")).alias(out))
     for out in carry:
         outs.append(F.when(valid, F.coalesce(F.col(f"__sq_car_{out}"), F.col(f"__sq_cp_{out}"))).alias(out))
     for out in back:

@@ -102,3 +102,12 @@ def test_carry_back_finds_the_next_value_without_rereading_the_rest(spark, capsy
     assert {tuple(r) for r in got.select("id", "next_ref").collect()} == {tuple(r) for r in want.collect()}
     got.explain()  # a frame up to the last row costs the square of a busy key's rows
     assert "unboundedfollowing" not in capsys.readouterr().out.lower()
+
+
+def test_only_busy_keys_are_split(spark, monkeypatch):
+    monkeypatch.setattr("cadence.operators.sequence.BUSY_ROWS", 500)  # "hot" has more rows, all others have fewer
+    df = spark.createDataFrame(_rows(), "k string, ts timestamp_ntz, id string, v int")
+    how = dict(number="n", previous={"before": "id"}, following={"after": "id"}, running={"cum": "v"}, carry={"last": "v"}, carry_back={"next": "v"})
+    whole = ordered_sequence(df, ["k"], "ts", ["id"], **how)
+    split = ordered_sequence(df, ["k"], "ts", ["id"], **how, bucket_width=3600 * 1_000_000)
+    assert {tuple(r) for r in whole.collect()} == {tuple(r) for r in split.collect()}
