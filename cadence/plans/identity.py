@@ -12,7 +12,7 @@ from cadence.functions.urls import url_parameter
 from cadence.operators import identity as idt
 from cadence.operators.staging import (IDENTIFY, PURCHASED_CREDITS, SIGNED_UP, USED_MODEL,
                                        VIEWED_PAGE)
-from cadence.operators.streams import STREAM_COLUMNS, to_activity_rows
+from cadence.operators.streams import FEATURE_PREFIX, STREAM_COLUMNS, to_activity_rows
 from cadence.operators.incremental import VersionLog
 from cadence.operators.temporal import temporal_join
 from cadence.plans.staging import run_staging, staged
@@ -85,8 +85,10 @@ def resolve_identity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolved_table(spark: SparkSession, root: str) -> DataFrame:
-    """The resolved stream materialized once, for jobs that read it several times."""
-    return materialize(resolve_identity(spark, root), "resolved_stream")
+    """The resolved stream materialized once, for jobs that read it several times.  ``feature_json`` is left NULL."""
+    stg = {n: s.drop(*(c for c in s.columns if c.startswith(FEATURE_PREFIX) and c != "feature_total_amount"))
+           for n, s in _staged_all(spark, root).items()}
+    return materialize(resolve_from_staged(stg).withColumn("feature_json", F.lit(None).cast("string")), "resolved_stream")
 
 
 def build_person_streams_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
@@ -130,8 +132,9 @@ def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _utm_by_event(spark: SparkSession, root: str) -> DataFrame:
-    ev = read_raw(spark, root, "event_data").select("uuid", "current_url").distinct()
-    return ev.select(F.col("uuid").alias("activity_id"), url_parameter(F.col("current_url"), "utm_source").alias("utm_source"))
+    """The campaign source of each event that has one."""
+    return read_raw(spark, root, "event_data").select(
+        F.col("uuid").alias("activity_id"), url_parameter(F.col("current_url"), "utm_source").alias("utm_source")).where("utm_source IS NOT NULL").distinct()
 
 
 def first_touch_attribution(spark: SparkSession, root: str) -> DataFrame:
@@ -151,13 +154,11 @@ def last_touch_revenue_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Purchase revenue credited to the last tagged page view within 30 days before."""
     s = resolved_table(spark, root)
     purchases = s.where(F.col("activity") == PURCHASED_CREDITS)
-    tagged = (s.where(F.col("activity") == VIEWED_PAGE)
-              .join(_utm_by_event(spark, root), "activity_id", "inner")
-              .where(F.col("utm_source").isNotNull()))
-    j = temporal_join(purchases, tagged.select(*STREAM_COLUMNS), "last_before", "30 days",
+    tagged = (s.where(F.col("activity") == VIEWED_PAGE).join(_utm_by_event(spark, root), "activity_id")
+              .withColumn("feature_json", F.col("utm_source")))  # the join hands a target's features on
+    j = temporal_join(purchases, materialize(tagged.select(*STREAM_COLUMNS), "tagged_views"), "last_before", "30 days",
                       person=F.col("customer"))
-    utm = tagged.select(F.col("activity_id").alias("target_activity_id"), "utm_source")
-    return (j.join(utm, "target_activity_id", "left")
+    return (j.withColumnRenamed("target_features", "utm_source")
             .groupBy("utm_source")
             .agg(F.count(F.lit(1)).cast("bigint").alias("purchases"),
                  F.coalesce(F.sum(F.coalesce("revenue_impact", F.lit(0))), F.lit(0))

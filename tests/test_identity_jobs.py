@@ -32,3 +32,8 @@ def test_relabelled_history(spark, root, capsys):
     assert found == {"d1": 2}
     incremental.identity_rows_with_arrival(spark, root).explain()
     assert "Exchange" not in capsys.readouterr().out  # read from a written table, not worked out for each reader
+
+
+def test_last_touch_reads_only_tagged_events(spark, root):
+    assert [tuple(r)[:2] for r in identity.last_touch_revenue_by_source(spark, root).collect()] == [("news", 1)]
+    assert [tuple(r) for r in identity._utm_by_event(spark, root).collect()] == [("e1", "news")]
