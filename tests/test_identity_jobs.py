@@ -37,3 +37,8 @@ def test_relabelled_history(spark, root, capsys):
 def test_last_touch_reads_only_tagged_events(spark, root):
     assert [tuple(r)[:2] for r in identity.last_touch_revenue_by_source(spark, root).collect()] == [("news", 1)]
     assert [tuple(r) for r in identity._utm_by_event(spark, root).collect()] == [("e1", "news")]
+
+
+def test_first_touch_keeps_no_features(spark, root):
+    assert [r["touch_activity_id"] for r in identity.first_touch_attribution(spark, root).collect()] == ["e1"]
+    assert identity.resolved_table(spark, root).where(F.col("feature_json").isNotNull()).count() == 0
