@@ -5,8 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from cadence.operators.incremental import VersionLog
 from cadence.plans import identity, incremental
 from cadence.sources.raw import RAW_SCHEMAS
+from cadence.streaming import identity as stream
 
 T = dt.datetime
 
@@ -42,3 +44,15 @@ def test_last_touch_reads_only_tagged_events(spark, root):
 def test_first_touch_keeps_no_features(spark, root):
     assert [r["touch_activity_id"] for r in identity.first_touch_attribution(spark, root).collect()] == ["e1"]
     assert identity.resolved_table(spark, root).where(F.col("feature_json").isNotNull()).count() == 0
+
+
+def test_a_micro_batch_attributes_its_rows_once(spark, tmp_path, monkeypatch, capsys):
+    row = "activity_id string, anonymous_customer_id string, customer string, activity string, ts timestamp_ntz, revenue_impact decimal(18,2), link string, feature_json string, is_identity boolean"
+    first = [("e1", "d1", None, "viewed_page", T(2025, 3, 1), None, None, None, False), ("e2", "d2", None, "viewed_page", T(2025, 3, 1), None, None, None, False)]
+    second = [("e3", "d1", "c1", "identify", T(2025, 3, 2), None, None, None, True)]
+    stream.apply_micro_batch(spark.createDataFrame(first, row), 0, str(tmp_path))
+    commit = VersionLog.commit
+    monkeypatch.setattr(VersionLog, "commit", lambda log, n, df, *a, **k: (df.explain(), commit(log, n, df, *a, **k))[1])
+    stream.apply_micro_batch(spark.createDataFrame(second, row), 1, str(tmp_path))
+    assert "__win" not in capsys.readouterr().out  # stored rows come from a written table, not from the lookup of windows
+    assert {r["activity_id"]: r["customer"] for r in stream.read_resolved(spark, str(tmp_path)).collect()} == {"e1": "c1", "e2": None, "e3": "c1"}
