@@ -6,7 +6,9 @@ a few of its cells can reach the threshold, and those are found in two steps:
 
 1. The columns are cut into blocks by hash.  Two similar texts differ in few
    columns, so with more blocks than differences they agree on a whole block.
-   Texts that agree on a block fall into one group.
+   Texts that agree on a block, and whose profiles are close enough for a link,
+   fall into one group.  A passage that many texts share makes them agree on
+   blocks, but it doesn't bring them into a group.
 2. Each group's part of the product is computed by blocks of rows.  Pairs that
    sizes and rare columns rule out are discarded, and overlap counts of the rest
    add up column by column.
@@ -25,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.batches import lists, slices, sorted_groups
+from cadence.llm.batches import lists, slices, sorted_groups, whole_groups
 from cadence.llm.components import connected_components
 from cadence.llm.shingles import STEP, mix, shingles
 from cadence.runtime import materialize
@@ -36,6 +38,11 @@ GRAMS_PER_BLOCK = 4_000_000
 GRAMS_AT_ONCE = 2_000_000
 """Cells of the incidence matrix that are added up at a time."""
 
+BINS = 256
+"""Length of a set's profile."""
+FEW_ROWS = 8
+"""Blocks with more sets than this are compared row by row."""
+
 
 @lru_cache
 def size_classes(percent: int) -> list[int]:
@@ -97,6 +104,11 @@ def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else grams[:0]
 
 
+def profile(grams: np.ndarray) -> bytes:
+    """How many grams fall into each of ``BINS`` bins; sets differ in at least as many grams as their profiles do."""
+    return np.minimum(np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=BINS), 255).astype(np.uint8).tobytes()
+
+
 def _signed(values) -> np.ndarray:
     return np.asarray(values, np.uint64).view(np.int64)
 
@@ -108,17 +120,14 @@ def _described(words: int, percent: int):
             sizes = np.array([len(grams) for grams in sets])
             keys = [block_keys(grams, percent) for grams in sets]
             whole = _signed(mix(np.array([np.add.reduce(mix(grams + STEP)) for grams in sets], np.uint64)))
-            # Texts that agree on a block here are linked at once, and only the first of them carries the block on.
-            row = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-            found, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-            met = np.unique(np.stack([row, row[first][which]], 1)[np.not_equal(whole[row], whole[row[first][which]])], axis=0)
-            order = np.argsort(first)
+            # Equal sets have equal blocks, so the first of them carries them for all.
+            first = set(np.unique(whole, return_index=True)[1].tolist())
+            keys = [k if i in first else k[:0] for i, k in enumerate(keys)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()),
                  pa.array(np.searchsorted(size_classes(percent), sizes, "right"), pa.int32()), pa.array(whole),
-                 lists(_signed(found[order]), np.bincount(row[first], minlength=len(keys))),
-                 lists(whole[met[:, 1]], np.bincount(met[:, 0], minlength=len(keys)))],
-                names=["doc_id", "text_hash", "n_shingles", "size_class", "set_id", "blocks", "near"])
+                 lists(_signed(np.concatenate(keys)), np.array([len(k) for k in keys])), pa.array([profile(grams) for grams in sets], pa.binary())],
+                names=["doc_id", "text_hash", "n_shingles", "size_class", "set_id", "blocks", "profile"])
     return run
 
 
@@ -167,6 +176,51 @@ def group_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return found
 
 
+def resembling(size: np.ndarray, profiles: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets ``a`` and ``b`` (row numbers) can be linked, as far as sizes and profiles tell; never false for linked ones."""
+    can = percent * np.maximum(size[a], size[b]) <= 100 * np.minimum(size[a], size[b])
+    a, b = np.broadcast_arrays(a, b)
+    for some in np.array_split(np.flatnonzero(can), can.sum() // ROWS_PER_BLOCK + 1):
+        one, other = profiles[a[some]], profiles[b[some]]
+        apart = (np.maximum(one, other) - np.minimum(one, other)).sum(1, dtype=np.int64)
+        can[some] = (100 + percent) * apart <= (100 - percent) * (size[a[some]] + size[b[some]])
+    return can
+
+
+def candidates(block: np.ndarray, size: np.ndarray, profiles: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows that connect all rows of a block that links can connect; the rows come sorted by block.
+
+    Blocks of few rows are compared at once, all rows with all.  In a larger one
+    rows are taken one by one, and none needs a turn in the largest component.
+    """
+    starts = np.flatnonzero(np.diff(block, prepend=~block[:1]))
+    lengths = np.diff(starts, append=len(block))
+    left = np.repeat(np.where(lengths <= FEW_ROWS, lengths, 0), lengths) - (np.arange(len(block)) - np.repeat(starts, lengths))
+    for step in range(1, FEW_ROWS):
+        a = np.flatnonzero(left > step)
+        can = resembling(size, profiles, a, a + step, percent)
+        yield a[can], a[can] + step
+    for start, length in zip(starts[lengths > FEW_ROWS], lengths[lengths > FEW_ROWS]):
+        label, open_ = np.arange(length), np.ones(length, bool)
+        while len(rest := np.flatnonzero(open_ & (label != np.bincount(label).argmax()))):
+            one = rest[0]
+            open_[one] = False
+            near = np.flatnonzero(label != label[one])
+            new = near[resembling(size, profiles, start + near, start + one, percent)]
+            yield np.full(len(new), start + one), start + new
+            label[np.isin(label, label[new])] = label[one]
+
+
+def _compared(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, "block"):
+            ids, profiles = np.asarray(rows.column("set_id")), np.frombuffer(b"".join(rows.column("profile").to_pylist()), np.uint8).reshape(-1, BINS)
+            pairs = list(candidates(np.asarray(rows.column("block")), np.asarray(rows.column("n_shingles")), profiles, percent))
+            a, b = (np.concatenate(side) for side in zip(*pairs))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
+    return run
+
+
 def _multiplied(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in sorted_groups(batches, "task"):
@@ -218,12 +272,15 @@ def link_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     sets = materialize(texts.select("doc_id", "text_hash", F.col("text").cast("binary").alias("text")).mapInArrow(
         _described(words, percent),
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, n_shingles long, size_class int, set_id long, blocks array<long>, near array<long>"), "sets")
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, n_shingles long, size_class int, set_id long, blocks array<long>, profile binary"), "sets")
     keyed = sets.select("set_id", F.explode("blocks").alias("block")).where(
         "set_id IS NOT NULL AND block IS NOT NULL").repartition("block")  # both readers then need the same filter and share one exchange
-    shared = keyed.groupBy("block").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b").select("block", "a")
-    grouped = connected_components(keyed.join(shared, "block").select("a", F.col("set_id").alias("b")).union(
-        sets.select("set_id", F.explode("near"))))
+    # Similar sets meet in many blocks; of blocks with the same members one is enough.
+    shared = keyed.groupBy("block").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.count("*").alias("n"), F.sum(
+        F.shiftright(F.xxhash64("set_id"), 24)).alias("sum")).where("a <> b").groupBy("a", "b", "n", "sum").agg(F.min("block").alias("block")).select("block")
+    profiles = sets.where("size(blocks) > 0").select("set_id", "n_shingles", "profile").distinct()
+    met = keyed.join(shared, "block").join(profiles, "set_id")
+    grouped = connected_components(met.repartition("block").sortWithinPartitions("block").mapInArrow(_compared(percent), "a long, b long"))
 
     one = F.min(F.struct("doc_id", "text_hash", "n_shingles", "size_class"))  # a text to stand for each set
     members = materialize(sets.join(grouped.withColumnRenamed("id", "set_id"), "set_id").groupBy("set_id", "root")

@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cadence.llm import jaccard
+from cadence.llm.batches import whole_groups
 
 
 def brute(rows, words, percent):
@@ -116,3 +118,52 @@ def test_a_passage_in_many_texts_links_none_of_them():
     passage = rng.integers(0, 2**63, 150).astype(np.uint64)
     sets = [np.unique(np.append(passage, rng.integers(0, 2**63, 50).astype(np.uint64))) for _ in range(300)]
     assert {frozenset(link) for link in jaccard.group_links(sets + [sets[7][:-9]], 80)} == {frozenset((7, 300))}
+
+
+def test_texts_that_only_share_a_passage_are_not_grouped(spark, monkeypatch):
+    """A group's texts are sent around, so groups must not grow with the number of texts that quote the same."""
+    grouped, tasks = [], jaccard._tasks
+
+    def counted(members):
+        grouped.append(members.count())
+        return tasks(members)
+
+    monkeypatch.setattr(jaccard, "_tasks", counted)
+    rng = random.Random(6)
+    passage = " ".join(f"p{i}" for i in range(150))
+    rows = [(i, f"{passage} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(100))) for i in range(60)]
+    rows.append((60, rows[7][1] + " more"))
+    assert found(spark, rows, 5, 80) == brute(rows, 5, 80)
+    assert grouped == [2]
+
+
+@pytest.mark.parametrize("few", [1, 8, 100])
+def test_candidates_of_a_block_connect_all_similar_sets(monkeypatch, few):
+    monkeypatch.setattr(jaccard, "FEW_ROWS", few)
+    rng = np.random.default_rng(5)
+    sets, block = [], []
+    for number, length in enumerate((1, 2, 8, 9, 40)):
+        base = rng.integers(0, 2**63, 900).astype(np.uint64) * np.uint64(2)
+        for _ in range(length):
+            sets.append(np.unique(np.concatenate([base[rng.integers(0, 200):], rng.integers(0, 2**63, rng.integers(0, 60)).astype(np.uint64)])))
+            block.append(number)
+    size, block = np.array([len(s) for s in sets]), np.array(block)
+    profiles = np.frombuffer(b"".join(map(jaccard.profile, sets)), np.uint8).reshape(len(sets), -1)
+    name = np.arange(len(sets))
+    for a, b in jaccard.candidates(block, size, profiles, 80):
+        assert (block[a] == block[b]).all()
+        for one, other in zip(a, b):
+            name[name == name[other]] = name[one]
+    for i in range(len(sets)):
+        for j in range(i):
+            if block[i] == block[j] and 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j])):
+                assert name[i] == name[j]
+
+
+def test_runs_of_equal_keys_stay_whole():
+    keys = [1, 1, 2, 3, 3, 3, 3, 4, 5, 5]
+    for width in range(1, 11):
+        batches = [pa.RecordBatch.from_pydict({"k": keys[i:i + width]}) for i in range(0, len(keys), width)]
+        tables = [t.column("k").to_pylist() for t in whole_groups(batches, "k")]
+        assert sum(tables, []) == keys
+        assert all(a[-1] != b[0] for a, b in zip(tables, tables[1:]))
