@@ -8,7 +8,8 @@ a few of its cells can reach the threshold, and those are found in two steps:
    columns, so with more blocks than differences they agree on a whole block.
    Texts that agree on a block, and whose profiles are close enough for a link,
    fall into one group.  A passage that many texts share makes them agree on
-   blocks, but it doesn't bring them into a group.
+   blocks, but it doesn't bring them into a group.  A few blocks of each text
+   find most groups; the others are compared only where they may join two.
 2. Each group's part of the product is computed by blocks of rows.  Pairs that
    sizes and rare columns rule out are discarded, and overlap counts of the rest
    add up column by column.
@@ -40,6 +41,8 @@ GRAMS_AT_ONCE = 2_000_000
 
 BINS = 256
 """Length of a set's profile."""
+FIRST_BLOCKS = 4
+"""Blocks of each set that are compared before all others."""
 FEW_ROWS = 8
 """Blocks with more sets than this are compared row by row."""
 
@@ -73,7 +76,7 @@ def block_counts(percent: int, size_class: int) -> tuple[int, int]:
 
 
 def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of whole column blocks; two sets at ``percent`` similarity or more, unless equal, share at least one.
+    """Sorted hashes of whole column blocks; two sets at ``percent`` similarity or more, unless equal, share at least one.
 
     Sets of a size class can differ in ``most`` grams.  Of ``most + 1 + spare``
     blocks at least ``1 + spare`` are then equal.  Empty blocks tell nothing and
@@ -101,7 +104,7 @@ def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
             keys.append(mix(sums + STEP * (block[order][starts] + np.uint64(seed << 32))))
             if blocks - len(starts) <= spare:
                 break
-    return np.concatenate(keys) if keys else grams[:0]
+    return np.sort(np.concatenate(keys)) if keys else grams[:0]
 
 
 def profile(grams: np.ndarray) -> bytes:
@@ -187,21 +190,24 @@ def resembling(size: np.ndarray, profiles: np.ndarray, a: np.ndarray, b: np.ndar
     return can
 
 
-def candidates(block: np.ndarray, size: np.ndarray, profiles: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def candidates(block: np.ndarray, size: np.ndarray, profiles: np.ndarray, percent: int,
+               roots: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows that connect all rows of a block that links can connect; the rows come sorted by block.
 
-    Blocks of few rows are compared at once, all rows with all.  In a larger one
+    Rows with equal ``roots`` count as connected.  Blocks of few rows are compared at once, all rows with all.  In a larger one
     rows are taken one by one, and none needs a turn in the largest component.
     """
+    roots = np.arange(len(block)) if roots is None else roots
     starts = np.flatnonzero(np.diff(block, prepend=~block[:1]))
     lengths = np.diff(starts, append=len(block))
     left = np.repeat(np.where(lengths <= FEW_ROWS, lengths, 0), lengths) - (np.arange(len(block)) - np.repeat(starts, lengths))
     for step in range(1, FEW_ROWS):
         a = np.flatnonzero(left > step)
+        a = a[roots[a] != roots[a + step]]
         can = resembling(size, profiles, a, a + step, percent)
         yield a[can], a[can] + step
     for start, length in zip(starts[lengths > FEW_ROWS], lengths[lengths > FEW_ROWS]):
-        label, open_ = np.arange(length), np.ones(length, bool)
+        label, open_ = np.unique(roots[start : start + length], return_inverse=True)[1], np.ones(length, bool)
         while len(rest := np.flatnonzero(open_ & (label != np.bincount(label).argmax()))):
             one = rest[0]
             open_[one] = False
@@ -211,16 +217,54 @@ def candidates(block: np.ndarray, size: np.ndarray, profiles: np.ndarray, percen
             label[np.isin(label, label[new])] = label[one]
 
 
+def fewest_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the ids which ``a`` and ``b`` connect, one less than each component has ids."""
+    names, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    one, other = at[: len(a)], at[len(a) :]
+    label = np.arange(len(names))
+    while (label[one] != label[other]).any():
+        least = np.minimum(label[one], label[other])
+        for end in (one, other):
+            np.minimum.at(label, label[end], least)
+        while (label != label[label]).any():
+            label = label[label]
+    rest = np.flatnonzero(label != np.arange(len(names)))
+    return names[rest], names[label[rest]]
+
+
 def _compared(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "block"):
-            ids, profiles = np.asarray(rows.column("set_id")), np.frombuffer(b"".join(rows.column("profile").to_pylist()), np.uint8).reshape(-1, BINS)
-            pairs = list(candidates(np.asarray(rows.column("block")), np.asarray(rows.column("n_shingles")), profiles, percent))
-            a, b = (np.concatenate(side) for side in zip(*pairs))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
+            roots, profiles = np.asarray(rows.column("root")), np.frombuffer(b"".join(rows.column("profile").to_pylist()), np.uint8).reshape(-1, BINS)
+            pairs = list(candidates(np.asarray(rows.column("block")), np.asarray(rows.column("n_shingles")), profiles, percent, roots))
+            a, b = fewest_links(*(roots[np.concatenate(side)] for side in zip(*pairs)))
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
     return run
 
 
+def _groups(sets: DataFrame, percent: int) -> DataFrame:
+    """(id, root) for every set that may have links; linked sets have the same root.
+
+    Similar sets agree on most blocks, so their lowest ones already connect
+    nearly all of a group.  Of all blocks, only those with sets of different
+    groups are then left to compare, and each group takes part under one name.
+    """
+    compared = lambda rows: rows.repartition("block").sortWithinPartitions("block").mapInArrow(_compared(percent), "a long, b long")
+    profiles = sets.where("size(blocks) > 0").select("set_id", "n_shingles", "profile")
+    first = connected_components(compared(sets.select(F.col("set_id").alias("root"), "n_shingles", "profile", F.explode(
+        F.slice("blocks", 1, FIRST_BLOCKS)).alias("block"))))
+    first = materialize(first, "first")
+
+    keyed = sets.join(first.withColumnRenamed("id", "set_id"), "set_id", "left").select(
+        "set_id", F.coalesce("root", "set_id").alias("root"), F.explode("blocks").alias("block")).where(
+        "set_id IS NOT NULL AND block IS NOT NULL").repartition("block")  # both readers then need the same filter and share one exchange
+    # Similar sets meet in many blocks; of blocks with the same members one is enough.
+    shared = keyed.groupBy("block").agg(F.min("root").alias("a"), F.max("root").alias("b"), F.count("*").alias("n"), F.sum(
+        F.shiftright(F.xxhash64("set_id"), 24)).alias("sum")).where("a <> b").groupBy("a", "b", "n", "sum").agg(F.min("block").alias("block")).select("block")
+    links = compared(keyed.join(shared, "block").join(profiles.distinct(), "set_id"))
+    return connected_components(links.union(first.select("id", "root")))
+
+
 def _multiplied(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in sorted_groups(batches, "task"):
@@ -273,17 +317,8 @@ def link_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     sets = materialize(texts.select("doc_id", "text_hash", F.col("text").cast("binary").alias("text")).mapInArrow(
         _described(words, percent),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, n_shingles long, size_class int, set_id long, blocks array<long>, profile binary"), "sets")
-    keyed = sets.select("set_id", F.explode("blocks").alias("block")).where(
-        "set_id IS NOT NULL AND block IS NOT NULL").repartition("block")  # both readers then need the same filter and share one exchange
-    # Similar sets meet in many blocks; of blocks with the same members one is enough.
-    shared = keyed.groupBy("block").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.count("*").alias("n"), F.sum(
-        F.shiftright(F.xxhash64("set_id"), 24)).alias("sum")).where("a <> b").groupBy("a", "b", "n", "sum").agg(F.min("block").alias("block")).select("block")
-    profiles = sets.where("size(blocks) > 0").select("set_id", "n_shingles", "profile").distinct()
-    met = keyed.join(shared, "block").join(profiles, "set_id")
-    grouped = connected_components(met.repartition("block").sortWithinPartitions("block").mapInArrow(_compared(percent), "a long, b long"))
-
     one = F.min(F.struct("doc_id", "text_hash", "n_shingles", "size_class"))  # a text to stand for each set
-    members = materialize(sets.join(grouped.withColumnRenamed("id", "set_id"), "set_id").groupBy("set_id", "root")
+    members = materialize(sets.join(_groups(sets, percent).withColumnRenamed("id", "set_id"), "set_id").groupBy("set_id", "root")
                           .agg(one.alias("one")).select("set_id", "root", "one.*"), "members")
     wanted = _tasks(members).withColumnRenamed("doc_id", "id").withColumnRenamed("text_hash", "hash")
     links = wanted.join(texts, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))).select(

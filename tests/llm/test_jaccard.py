@@ -137,6 +137,36 @@ def test_texts_that_only_share_a_passage_are_not_grouped(spark, monkeypatch):
     assert grouped == [2]
 
 
+def test_links_of_a_group_grow_with_its_texts(spark, monkeypatch):
+    """Copies with different edits agree on many blocks, each time other ones of them."""
+    links, components = [], jaccard.connected_components
+
+    def counted(found):
+        links.append(found.count())
+        return components(found)
+
+    monkeypatch.setattr(jaccard, "connected_components", counted)
+    rows = list(enumerate(copies(random.Random(7), 200, 150, 4)))
+    assert found(spark, rows, 3, 90) == brute(rows, 3, 90)
+    assert sum(links) < 10 * len(rows)
+
+
+def test_fewest_links_connect_the_same_ids():
+    rng = np.random.default_rng(6)
+    for n in (0, 1, 30, 60, 200):
+        a, b = rng.integers(-50, 50, (2, n))
+        name = {i: i for i in range(-50, 50)}
+        for one, other in zip(a.tolist(), b.tolist()):
+            old, new = name[one], name[other]
+            name = {i: new if m == old else m for i, m in name.items()}
+        low, again = len(set(name.values())), {i: i for i in name}
+        for one, other in zip(*(side.tolist() for side in jaccard.fewest_links(a, b))):
+            assert name[one] == name[other] and again[one] != again[other]
+            old, new = again[one], again[other]
+            again = {i: new if m == old else m for i, m in again.items()}
+        assert len(set(again.values())) == low
+
+
 @pytest.mark.parametrize("few", [1, 8, 100])
 def test_candidates_of_a_block_connect_all_similar_sets(monkeypatch, few):
     monkeypatch.setattr(jaccard, "FEW_ROWS", few)
